@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from curbside.functions.frames import with_scalars
+
 from curbside.functions.expressions import round_half_even
 from curbside.operators.clean import named_located
 
@@ -65,7 +67,7 @@ def with_share_of_max(df: DataFrame, col: str, out: str, scale: float = 100.0, d
     v = F.when(F.col("_mx") > 0, F.lit(scale) * F.col(col) / F.col("_mx")).otherwise(F.lit(0.0))
     if decimals is not None:
         v = round_half_even(v, decimals)
-    return df.crossJoin(F.broadcast(mx)).withColumn(out, v).drop("_mx")
+    return with_scalars(df, mx).withColumn(out, v).drop("_mx")
 
 
 def junction_hotspots(clean: DataFrame, min_count: int = MIN_HOTSPOT_ROWS) -> DataFrame:
@@ -114,7 +116,7 @@ _PROFILE_VALUES = [
 def coverage_divergence(hotspots: DataFrame, margin: float = 0.2) -> DataFrame:
     """Violation load against policing presence, each scaled by its maximum."""
     mx = hotspots.agg(F.max("violation_count").alias("_mv"), F.max("center_count_mean").alias("_mc"))
-    h = hotspots.crossJoin(F.broadcast(mx))
+    h = with_scalars(hotspots, mx)
     dn = F.when(F.col("_mv") > 0, F.col("violation_count") / F.col("_mv")).otherwise(F.lit(0.0))
     cn = F.when(F.col("_mc") > 0, F.col("center_count_mean") / F.col("_mc")).otherwise(F.lit(0.0))
     out = h.withColumn("density_norm", dn).withColumn("center_norm", cn)
@@ -137,7 +139,7 @@ def hotspot_markers(hotspots: DataFrame, k: int = 15) -> DataFrame:
     radius = F.lit(8.0) + F.lit(17.0) * F.col("violation_count") / F.col("_mv")
     radius = F.least(F.greatest(radius, F.lit(8.0)), F.lit(25.0))
     color = F.when(F.col("risk_score") > 70, "red").when(F.col("risk_score") >= 40, "orange").otherwise("yellow")
-    return top.crossJoin(F.broadcast(mx)).select(
+    return with_scalars(top, mx).select(
         "cluster_id", "top_junction", "centroid_lat", "centroid_lon", "violation_count", "risk_score",
         color.alias("color"), radius.alias("radius"),
     )

@@ -21,6 +21,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from curbside.functions.frames import with_scalars
+
 from curbside.functions.expressions import EARTH_RADIUS_KM, haversine_km
 from curbside.operators.graph import connected_components
 
@@ -226,11 +228,24 @@ def radius_neighbor_counts(points: DataFrame, eps_km: float = EPS_KM, id_col: st
     total = nw.join(
         points.groupBy("latitude", "longitude").agg(F.count(F.lit(1)).alias("w")), ["latitude", "longitude"]
     ).agg(F.coalesce(F.sum(F.col("w") * F.col("neighbors")), F.lit(0)).cast("long").alias("total_pairs"))
-    return per_point.crossJoin(F.broadcast(total)).select(id_col, "latitude", "longitude", "neighbors", "total_pairs")
+    return with_scalars(per_point, total).select(id_col, "latitude", "longitude", "neighbors", "total_pairs")
 
 
 def dbscan(points: DataFrame, eps_km: float = EPS_KM, min_samples: int = MIN_SAMPLES, id_col: str = "id") -> DataFrame:
-    """Label each input point: (id, latitude, longitude, label, is_core).
+    """Label each input point: (id, latitude, longitude, label, is_core); see ``dbscan_coordinates``."""
+    labels = dbscan_coordinates(points, eps_km, min_samples, id_col)
+    return points.select(id_col, "latitude", "longitude").join(labels, ["latitude", "longitude"]).select(
+        id_col, "latitude", "longitude", "label", "is_core"
+    )
+
+
+def dbscan_coordinates(
+    points: DataFrame, eps_km: float = EPS_KM, min_samples: int = MIN_SAMPLES, id_col: str = "id"
+) -> DataFrame:
+    """Density clusters of lat/lon points, one row per distinct coordinate.
+
+    Returns (latitude, longitude, label, is_core) for every distinct
+    coordinate of ``points``; repeated points share their coordinate's row.
 
     A core point has at least ``min_samples`` points (itself included) within
     ``eps_km``; cores within reach share a cluster, transitively; a non-core
@@ -314,10 +329,10 @@ def dbscan(points: DataFrame, eps_km: float = EPS_KM, min_samples: int = MIN_SAM
     )
     labels = core_labelled.unionByName(border)
     return (
-        points.select(id_col, "latitude", "longitude")
+        wp.select("latitude", "longitude")
         .join(labels, ["latitude", "longitude"], "left")
         .select(
-            id_col, "latitude", "longitude",
+            "latitude", "longitude",
             F.coalesce("label", F.lit(-1)).cast("int").alias("label"),
             F.coalesce("is_core", F.lit(False)).alias("is_core"),
         )

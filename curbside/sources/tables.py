@@ -103,7 +103,7 @@ def write_violations_csv(df: DataFrame, path: str) -> None:
 def format_e4(e4: F.Column) -> F.Column:
     """Print degrees*10,000 as the lookup writes them: no zero padding, '13.0' style."""
     a = F.abs(e4)
-    frac = F.rtrim(F.lpad((a % 10000).cast("string"), 4, "0"), "0")
+    frac = F.rtrim(F.lpad((a % 10000).cast("string"), 4, "0"), F.lit("0"))
     body = F.concat((a / 10000).cast("long").cast("string"), F.lit("."), F.when(frac == "", "0").otherwise(frac))
     return F.when(e4 < 0, F.concat(F.lit("-"), body)).otherwise(body)
 
