@@ -44,16 +44,17 @@ def fit_forecaster(train: DataFrame, params: dict | None = None, early_stop: boo
     """Fit the feature assembler and boosted trees on training rows (label ``violations``)."""
     p = {**MODEL_PARAMS, **(params or {})}
     data = train.withColumn("label", F.col("violations").cast("double"))
+    extra = {}
+    if early_stop:
+        data = data.withColumn("_is_val", _validation_flag(int(p["seed"])))
+        extra = {"validationIndicatorCol": "_is_val", "validationTol": VALIDATION_TOL}
     gbt = GBTRegressor(
         featuresCol="features", labelCol="label", predictionCol="prediction",
         maxIter=int(p["trees"]), maxDepth=int(p["max_depth"]), stepSize=float(p["step"]),
         subsamplingRate=float(p["row_sample"]), featureSubsetStrategy=str(p["feature_sample"]),
         minInstancesPerNode=MIN_ROWS_PER_LEAF, seed=int(p["seed"]), lossType="squared", maxBins=64,
-        cacheNodeIds=True, checkpointInterval=10,
+        cacheNodeIds=True, checkpointInterval=10, **extra,
     )
-    if early_stop:
-        data = data.withColumn("_is_val", _validation_flag(int(p["seed"])))
-        gbt = gbt.setValidationIndicatorCol("_is_val").setValidationTol(VALIDATION_TOL)
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features", handleInvalid="keep")
     return Pipeline(stages=[assembler, gbt]).fit(data)
 

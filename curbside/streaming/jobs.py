@@ -42,12 +42,27 @@ INGEST_COLUMNS = [
 ]
 
 
-def violation_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
-    """The violation export as a stream of Parquet files, with the declared schema."""
+def violation_stream(
+    spark: SparkSession, folder: str, file_glob: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
+    """Parquet export files landing in ``folder`` (optionally matching ``file_glob``) as a stream.
+
+    The schema is declared, and each new file is picked up once; the set of
+    files already processed is part of the checkpoint.
+    """
     r = spark.readStream.schema(VIOLATIONS_SCHEMA)
+    if file_glob:
+        r = r.option("pathGlobFilter", file_glob)
     if files_per_batch:
         r = r.option("maxFilesPerTrigger", files_per_batch)
-    return r.parquet(path)
+    return r.parquet(folder)
+
+
+def _source(spark: SparkSession, data_dir: str, source: str | None) -> DataFrame:
+    """The stream of an explicit landing folder, else the violations table file of ``data_dir``."""
+    if source:
+        return violation_stream(spark, source)
+    return violation_stream(spark, data_dir.rstrip("/"), file_glob="violations.parquet")
 
 
 def _locations(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str]:
@@ -62,9 +77,8 @@ def ingest_clean(stream: DataFrame, sink: str, checkpoint: str) -> None:
 
 def violations_stream_ingest(spark: SparkSession, data_dir: str, source: str | None = None) -> DataFrame:
     """Keep the clean table current from the violation stream (append, exactly once)."""
-    src = source or f"{data_dir.rstrip('/')}/violations.parquet"
     sink, ckpt = _locations(spark, data_dir, "clean")
-    stream = violation_stream(spark, src)
+    stream = _source(spark, data_dir, source)
     ingest_clean(stream, sink, ckpt)
     schema = clean_violations(spark.createDataFrame([], VIOLATIONS_SCHEMA)).schema
     return read_appended(spark, sink, schema).select(*INGEST_COLUMNS)
@@ -80,9 +94,8 @@ def junction_hour_counts(stream: DataFrame) -> DataFrame:
 
 def streaming_junction_hour_counts(spark: SparkSession, data_dir: str, source: str | None = None) -> DataFrame:
     """Hourly counts per junction from event-time windows, late rows included."""
-    src = source or f"{data_dir.rstrip('/')}/violations.parquet"
     sink, ckpt = _locations(spark, data_dir, "junction_hour")
-    run_to_end(junction_hour_counts(violation_stream(spark, src)), sink, ckpt, mode="update")
+    run_to_end(junction_hour_counts(_source(spark, data_dir, source)), sink, ckpt, mode="update")
     schema = StructType([
         StructField("junction_name", StringType()), StructField("window_start", TimestampType()),
         StructField("violations", LongType()),
@@ -103,9 +116,8 @@ def station_running_stats(stream: DataFrame) -> DataFrame:
 
 def streaming_station_running_stats(spark: SparkSession, data_dir: str, source: str | None = None) -> DataFrame:
     """Running caseload totals per station (update mode, upserted)."""
-    src = source or f"{data_dir.rstrip('/')}/violations.parquet"
     sink, ckpt = _locations(spark, data_dir, "station_stats")
-    run_to_end(station_running_stats(violation_stream(spark, src)), sink, ckpt, mode="update")
+    run_to_end(station_running_stats(_source(spark, data_dir, source)), sink, ckpt, mode="update")
     schema = StructType([
         StructField("police_station", StringType()), StructField("violations", LongType()),
         StructField("unactioned", LongType()), StructField("lag_sum", DoubleType()),
@@ -125,9 +137,8 @@ def daily_counts(stream: DataFrame) -> DataFrame:
 
 def streaming_daily_trend(spark: SparkSession, data_dir: str, source: str | None = None) -> DataFrame:
     """Daily approved counts from one-day event-time windows, late rows in their own day."""
-    src = source or f"{data_dir.rstrip('/')}/violations.parquet"
     sink, ckpt = _locations(spark, data_dir, "daily")
-    run_to_end(daily_counts(violation_stream(spark, src)), sink, ckpt, mode="update")
+    run_to_end(daily_counts(_source(spark, data_dir, source)), sink, ckpt, mode="update")
     schema = StructType([StructField("date", DateType()),
                          StructField("violations", LongType())])
     return read_latest(spark, sink, schema, ["date"])
@@ -140,40 +151,44 @@ _CROSS_OUT = StructType([
 _CROSS_STATE = StructType([StructField("earliest", StringType()), StructField("total", LongType())])
 
 
-def _track_threshold(key, batches, state: GroupState):
-    """Keep a junction's k earliest creation times and its row count (bounded state)."""
-    (name,) = key
-    if state.exists:
-        kept_txt, total = state.get
-        kept = pd.to_datetime(pd.Series(kept_txt.split(",") if kept_txt else [], dtype="object"))
-    else:
-        kept, total = pd.Series([], dtype="datetime64[us]"), 0
-    parts = [kept]
-    for b in batches:
-        total += len(b)
-        parts.append(b["created_datetime"].nsmallest(HOTSPOT_THRESHOLD))
-    merged = pd.concat(parts, ignore_index=True).sort_values().head(HOTSPOT_THRESHOLD)
-    state.update((",".join(t.isoformat() for t in merged), int(total)))
-    if total >= HOTSPOT_THRESHOLD:
-        yield pd.DataFrame({"junction_name": [name], "crossed_at": [merged.iloc[HOTSPOT_THRESHOLD - 1]],
-                            "total_rows": [int(total)]})
-
-
-def threshold_crossings(stream: DataFrame) -> DataFrame:
+def threshold_crossings(stream: DataFrame, k: int = HOTSPOT_THRESHOLD) -> DataFrame:
+    """Per named junction, its k-th earliest located violation once it has k of them.
+
+    State per junction is bounded: the k earliest creation times and a count.
+    The state function is defined here so it ships to workers by value.
+    """
+
+    def track(key, batches, state: GroupState):
+        """Keep a junction's k earliest creation times and its row count (bounded state)."""
+        (name,) = key
+        if state.exists:
+            kept_txt, total = state.get
+            kept = pd.to_datetime(pd.Series(kept_txt.split(",") if kept_txt else [], dtype="object"))
+        else:
+            kept, total = pd.Series([], dtype="datetime64[us]"), 0
+        parts = [kept]
+        for b in batches:
+            total += len(b)
+            parts.append(b["created_datetime"].nsmallest(k))
+        merged = pd.concat(parts, ignore_index=True).sort_values().head(k)
+        state.update((",".join(t.isoformat() for t in merged), int(total)))
+        if total >= k:
+            yield pd.DataFrame({"junction_name": [name], "crossed_at": [merged.iloc[k - 1]],
+                                "total_rows": [int(total)]})
+
     c = clean_violations(stream).filter(
         F.col("latitude").isNotNull() & F.col("longitude").isNotNull() & F.col("created_datetime").isNotNull()
         & F.col("junction_name").isNotNull() & (F.col("junction_name") != NO_JUNCTION)
     ).select("junction_name", "created_datetime")
     return c.groupBy("junction_name").applyInPandasWithState(
-        _track_threshold, _CROSS_OUT, _CROSS_STATE, "update", GroupStateTimeout.NoTimeout
+        track, _CROSS_OUT, _CROSS_STATE, "update", GroupStateTimeout.NoTimeout
     )
 
 
 def streaming_hotspot_threshold_crossings(spark: SparkSession, data_dir: str, source: str | None = None) -> DataFrame:
     """When each named junction reached ten located violations (the 10th earliest creation time)."""
-    src = source or f"{data_dir.rstrip('/')}/violations.parquet"
     sink, ckpt = _locations(spark, data_dir, "crossings")
-    run_to_end(threshold_crossings(violation_stream(spark, src)), sink, ckpt, mode="update")
+    run_to_end(threshold_crossings(_source(spark, data_dir, source)), sink, ckpt, mode="update")
     return read_latest(spark, sink, _CROSS_OUT, ["junction_name"])
 
 
@@ -186,10 +201,9 @@ _QUARANTINE_SCHEMA = StructType([
 
 def streaming_quarantine(spark: SparkSession, data_dir: str, source: str | None = None) -> DataFrame:
     """Split the stream: quarantined rows (with reasons) to their table, valid rows on to cleaning."""
-    src = source or f"{data_dir.rstrip('/')}/violations.parquet"
     q_sink, q_ckpt = _locations(spark, data_dir, "quarantine")
     v_sink, v_ckpt = _locations(spark, data_dir, "quarantine_passed")
-    bad, good = split_quarantine(violation_stream(spark, src))
+    bad, good = split_quarantine(_source(spark, data_dir, source))
     run_to_end(bad.select("id", "created_datetime", "validation_status", "reasons"), q_sink, q_ckpt)
     run_to_end(good, v_sink, v_ckpt)
     return read_appended(spark, q_sink, _QUARANTINE_SCHEMA)
