@@ -3,9 +3,9 @@
 Alternating large-star and small-star rounds (Kiveris et al., "Connected
 Components in MapReduce and Beyond", SoCC 2014).  Each round is a couple of
 grouped aggregates and joins over the edge table; the edge table is
-checkpointed every round so lineage stays flat, and the loop stops when a
-round leaves the edge set unchanged.  It raises if that does not happen
-within ``max_rounds``.
+checkpointed every round so lineage stays flat, and the loop stops when the
+edges form a forest of stars (each component linked to its smallest node).
+It raises if that does not happen within ``max_rounds``.
 """
 
 from __future__ import annotations
@@ -39,6 +39,16 @@ def _small_star(e: DataFrame) -> DataFrame:
     return _normalise(spokes.unionByName(centre))
 
 
+def _is_star_forest(e: DataFrame) -> bool:
+    """True when every edge points to a root: no edge's target is another edge's source.
+
+    Edges are oriented u > v, so each star's centre is its smallest node and
+    the stars are exactly the connected components.
+    """
+    centres_with_parent = e.select(F.col("v").alias("u")).distinct().join(e.select("u"), "u", "left_semi")
+    return centres_with_parent.limit(1).count() == 0
+
+
 def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 60) -> DataFrame:
     """Component of every node: (node, component) with component = smallest node id.
 
@@ -47,16 +57,14 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 6
     """
     ensure_checkpoint_dir(nodes.sparkSession)
     e = _normalise(edges.select(F.col("src").alias("u"), F.col("dst").alias("v"))).checkpoint()
-    converged = False
-    for _ in range(max_rounds):
-        nxt = _small_star(_large_star(e)).checkpoint()
-        changed = nxt.exceptAll(e).limit(1).count() + e.exceptAll(nxt).limit(1).count()
-        e = nxt
-        if changed == 0:
-            converged = True
-            break
-    if not converged:
-        raise RuntimeError(f"connected components did not converge within {max_rounds} rounds")
+    converged = _is_star_forest(e)
+    rounds = 0
+    while not converged:
+        if rounds == max_rounds:
+            raise RuntimeError(f"connected components did not converge within {max_rounds} rounds")
+        e = _small_star(_large_star(e)).checkpoint()
+        rounds += 1
+        converged = _is_star_forest(e)
     # Converged edges form stars (u -> smallest id of its component).
     comp = e.select(F.col("u").alias("node"), F.col("v").alias("component"))
     return (

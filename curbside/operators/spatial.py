@@ -25,6 +25,7 @@ from curbside.functions.frames import with_scalars
 
 from curbside.functions.expressions import EARTH_RADIUS_KM, haversine_km
 from curbside.operators.graph import connected_components
+from curbside.sources.stages import ensure_checkpoint_dir
 
 EPS_KM = 0.5
 MIN_SAMPLES = 10
@@ -254,9 +255,12 @@ def dbscan_coordinates(
     core id.  The result depends on neither row order nor partitioning.
     """
     grid = CellGrid(eps_km)
-    wp = weighted_points(points, grid, id_col)
-    cells = cell_table(wp)
-    pairs = _classified_pairs(neighbour_cells(cells, grid), cells, cells, eps_km)
+    ensure_checkpoint_dir(points.sparkSession)
+    # Checkpoints cut the lineage at each reused intermediate, so the later
+    # joins and the component loop start from stored tables.
+    wp = weighted_points(points, grid, id_col).checkpoint()
+    cells = cell_table(wp).checkpoint()
+    pairs = _classified_pairs(neighbour_cells(cells, grid), cells, cells, eps_km).checkpoint()
 
     # Core points: a cell with min_samples points makes all its points core;
     # points of lighter cells count their neighbours exactly.
@@ -270,7 +274,7 @@ def dbscan_coordinates(
         .unionByName(light_core)
         .join(wp, ["latitude", "longitude"])
     )
-    core = core.select("latitude", "longitude", "cell", "min_id")
+    core = core.select("latitude", "longitude", "cell", "min_id").checkpoint()
 
     # Cells holding cores, linked when some pair of their cores is within eps.
     core_cells = core.groupBy("cell").agg(
@@ -292,6 +296,7 @@ def dbscan_coordinates(
         .select(F.col("cell").alias("src"), F.col("ncell").alias("dst"))
         .distinct()
     )
+    core_cells = core_cells.checkpoint()
     comps = connected_components(core_cells.select(F.col("cell").alias("node")), full_links.unionByName(partial_links))
 
     # Number clusters by their smallest core id.
@@ -301,7 +306,7 @@ def dbscan_coordinates(
     from pyspark.sql import Window
 
     numbered = comp_min.withColumn("label", (F.row_number().over(Window.orderBy("first_id")) - 1).cast("int"))
-    cell_label = comps.join(numbered, "component").select(F.col("node").alias("cell"), "label")
+    cell_label = comps.join(numbered, "component").select(F.col("node").alias("cell"), "label").checkpoint()
 
     core_labelled = core.join(cell_label, "cell").select("latitude", "longitude", "label", F.lit(True).alias("is_core"))
 
