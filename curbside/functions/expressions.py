@@ -36,10 +36,16 @@ DEFAULT_CAPACITY_LOSS = 0.5
 # Hours of day counted as traffic peaks.
 PEAK_HOURS = (8, 9, 10, 17, 18, 19, 20)
 
-# Python's str.strip() removes Unicode white space plus the ASCII separators
-# 0x1c-0x1f; Java's \s alone would leave tabs-like separators and NBSP behind.
+# The characters Python's str.strip() removes: ASCII white space, the separators
+# 0x1c-0x1f, and the Unicode space characters.
+PY_WHITESPACE = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
+    + "    　"
+)
 _WS = r"[\s\x1c-\x1f]"
-_STRIP_RE = rf"(?U)^{_WS}+|{_WS}+$"
 
 # A Python string literal in either quote style, with backslash escapes.
 _STR_LIT = r"""(?:"(?:[^"\\\r\n]|\\.)*"|'(?:[^'\\\r\n]|\\.)*')"""
@@ -66,7 +72,7 @@ def round_half_even(c: Column | str, decimals: int) -> Column:
 
 def strip_ws(c: Column) -> Column:
     """Remove leading and trailing white space the way Python's strip() does."""
-    return F.regexp_replace(c, _STRIP_RE, "")
+    return F.trim(c, F.lit(PY_WHITESPACE))
 
 
 def parse_utc_timestamp(c: Column | str) -> Column:

@@ -33,6 +33,19 @@ SCHEDULE_TOP = 5
 RUN_CONF = "spark.curbside.run"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a scan over all cores when it yields fewer partitions than cores.
+
+    A large export arrives as many files and row groups and is left alone; a
+    small one stored as a single row group would otherwise run every
+    CPU-heavy parse in one task.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 class Pipeline:
     """Memoised stage tables of one input folder."""
 
@@ -55,7 +68,7 @@ class Pipeline:
 
     # -- inputs -------------------------------------------------------------
     def raw(self) -> DataFrame:
-        return self.stage("raw", lambda: read_violations(self.spark, self.path("violations")), persist=False)
+        return self.stage("raw", lambda: spread(read_violations(self.spark, self.path("violations"))), persist=False)
 
     def geo_stored(self) -> DataFrame:
         return self.stage(
