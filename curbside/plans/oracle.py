@@ -33,6 +33,10 @@ def oracle_queries() -> dict[str, str]:
 
 def _with_clean(clean: str, body: str) -> str:
     """Prefix ``clean_violations`` as a CTE, merging with the body's own WITH list."""
-    if body[:4].upper() == "WITH":
-        return f"WITH clean_violations AS ({clean}),\n{body[4:].lstrip()}"
-    return f"WITH clean_violations AS ({clean})\n{body}"
+    lines = body.splitlines()
+    head = [ln for ln in lines if ln.startswith("--")]
+    rest = "\n".join(ln for ln in lines if not ln.startswith("--")).lstrip()
+    comment = "\n".join(head)
+    if rest[:4].upper() == "WITH":
+        return f"{comment}\nWITH clean_violations AS (\n{clean}\n),\n{rest[4:].lstrip()}"
+    return f"{comment}\nWITH clean_violations AS (\n{clean}\n)\n{rest}"
