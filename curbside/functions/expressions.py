@@ -68,6 +68,32 @@ def round_half_even(c: Column | str, decimals: int) -> Column:
     return F.rint(c * F.lit(scale)) / F.lit(scale)
 
 
+def round_ratio(num: Column, den: Column, decimals: int) -> Column:
+    """num / den rounded half-even to ``decimals``, exactly, for integer num >= 0 and den > 0.
+
+    Integer quotient and remainder decide the rounding, so a result that is
+    exactly half-way (12.25 -> 12.2) is never misjudged by binary floating
+    point.  Null when den is not positive.
+    """
+    scaled = num.cast("long") * F.lit(10**decimals)
+    d = den.cast("long")
+    r = F.pmod(scaled, d)
+    q = ((scaled - r) / d).cast("long")
+    up = (F.lit(2) * r > d) | ((F.lit(2) * r == d) & (F.pmod(q, F.lit(2)) == 1))
+    value = (q + F.when(up, 1).otherwise(0)).cast("double") / F.lit(float(10**decimals))
+    return F.when(d > 0, value)
+
+
+def exact(c: Column, decimals: int) -> Column:
+    """A value known to carry at most ``decimals`` decimals, as an exact DECIMAL."""
+    return c.cast(f"decimal(24,{decimals})")
+
+
+def decimal_round(c: Column, decimals: int) -> Column:
+    """Half-even rounding of a DECIMAL expression, exact, returned as double."""
+    return F.bround(c, decimals).cast("double")
+
+
 def strip_ws(c: Column) -> Column:
     """Remove leading and trailing white space the way Python's strip() does."""
     return F.trim(c, F.lit(PY_WHITESPACE))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from curbside.functions.frames import with_scalars
 
-from curbside.functions.expressions import round_half_even
+from curbside.functions.expressions import decimal_round, round_ratio
 from curbside.operators.clean import named_located
 
 MIN_HOTSPOT_ROWS = 10
@@ -36,7 +36,7 @@ def profile(rows: DataFrame, key: str, min_count: int = MIN_HOTSPOT_ROWS) -> Dat
         F.avg(F.col("latitude").cast("decimal(20,10)")).alias("_lat"),
         F.avg(F.col("longitude").cast("decimal(20,10)")).alias("_lon"),
         F.count(F.lit(1)).alias("violation_count"),
-        F.avg("center_count").alias("_cc"),
+        F.avg(F.col("center_count").cast("decimal(20,6)")).alias("_cc"),
         F.mode("police_station", True).alias("top_police_station"),
         F.mode("vehicle_type", True).alias("top_vehicle_type"),
         F.mode("primary_violation", True).alias("top_violation"),
@@ -45,10 +45,10 @@ def profile(rows: DataFrame, key: str, min_count: int = MIN_HOTSPOT_ROWS) -> Dat
     )
     return agg.filter(F.col("violation_count") >= min_count).select(
         key,
-        round_half_even(F.col("_lat").cast("double"), 6).alias("centroid_lat"),
-        round_half_even(F.col("_lon").cast("double"), 6).alias("centroid_lon"),
+        decimal_round(F.col("_lat"), 6).alias("centroid_lat"),
+        decimal_round(F.col("_lon"), 6).alias("centroid_lon"),
         F.col("violation_count").cast("long"),
-        F.coalesce(round_half_even(F.col("_cc"), 2), F.lit(0.0)).alias("center_count_mean"),
+        F.coalesce(decimal_round(F.col("_cc"), 2), F.lit(0.0)).alias("center_count_mean"),
         F.coalesce("top_police_station", F.lit("Unknown")).alias("top_police_station"),
         F.coalesce("top_vehicle_type", F.lit("Unknown")).alias("top_vehicle_type"),
         F.coalesce("top_violation", F.lit("Unknown")).alias("top_violation"),
@@ -57,16 +57,14 @@ def profile(rows: DataFrame, key: str, min_count: int = MIN_HOTSPOT_ROWS) -> Dat
     )
 
 
-def with_share_of_max(df: DataFrame, col: str, out: str, scale: float = 100.0, decimals: int | None = 1) -> DataFrame:
-    """out = scale * col / max(col) over the whole table, rounded half-even.
+def with_share_of_max(df: DataFrame, col: str, out: str, scale: int = 100, decimals: int = 1) -> DataFrame:
+    """out = scale * col / max(col) over the whole table for an integer column, rounded half-even.
 
     The maximum is a one-row aggregate joined back by broadcast, so the
     table is never funnelled through a single-partition window.
     """
     mx = df.agg(F.max(col).alias("_mx"))
-    v = F.when(F.col("_mx") > 0, F.lit(scale) * F.col(col) / F.col("_mx")).otherwise(F.lit(0.0))
-    if decimals is not None:
-        v = round_half_even(v, decimals)
+    v = F.coalesce(round_ratio(F.lit(scale) * F.col(col), F.col("_mx"), decimals), F.lit(0.0))
     return with_scalars(df, mx).withColumn(out, v).drop("_mx")
 
 

@@ -12,7 +12,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from curbside.functions.expressions import is_peak_hour, officers_for, round_half_even, strip_ws
+from curbside.functions.expressions import (
+    decimal_round,
+    exact,
+    is_peak_hour,
+    officers_for,
+    round_half_even,
+    round_ratio,
+    strip_ws,
+)
 from curbside.functions.frames import with_scalars
 
 # Congestion Impact Index weights: density, junction type, peak share, severity, road capacity, choke.
@@ -34,6 +42,11 @@ EPI_COLUMNS = [
 ]
 
 
+def _dec(v: float) -> F.Column:
+    """A literal weight as an exact DECIMAL."""
+    return F.lit(str(v)).cast("decimal(10,4)")
+
+
 def junction_multiplier(name: F.Column) -> F.Column:
     """1.0 for mid-block or unknown locations (lane loss), 1.8 for junctions (turning block)."""
     n = F.lower(strip_ws(name))
@@ -46,6 +59,7 @@ def junction_activity(clean: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("_rows"),
         F.count_if(is_peak_hour(F.col("hour"))).alias("_peak"),
         F.avg("violation_severity_score").alias("_sev"),
+        F.sum(F.round(F.col("violation_severity_score") * 10).cast("long")).alias("_sev10"),
     )
 
 
@@ -54,13 +68,10 @@ def congestion_index(enriched: DataFrame, clean: DataFrame) -> DataFrame:
     mx = enriched.agg(F.max("violation_count").alias("_mv"))
     act = junction_activity(clean).withColumnRenamed("junction_name", "top_junction")
     h = with_scalars(enriched, mx).join(act, "top_junction", "left")
-    density = round_half_even(
-        F.when(F.col("_mv") > 0, F.lit(100.0) * F.col("violation_count") / F.col("_mv")).otherwise(F.lit(0.0)), 1
-    )
-    peak = F.when(F.col("_rows") > 0, round_half_even(F.lit(100.0) * F.col("_peak") / F.col("_rows"), 1)).otherwise(
-        F.lit(0.0)
-    )
-    sev = F.when(F.col("_rows") > 0, round_half_even(F.col("_sev"), 2)).otherwise(F.lit(1.2))
+    density = F.coalesce(round_ratio(F.lit(100) * F.col("violation_count"), F.col("_mv"), 1), F.lit(0.0))
+    peak = F.coalesce(round_ratio(F.lit(100) * F.col("_peak"), F.col("_rows"), 1), F.lit(0.0))
+    # Severity scores are sums of one-decimal weights, so the mean is a ratio of integers.
+    sev = F.coalesce(round_ratio(F.col("_sev10"), F.lit(10) * F.col("_rows"), 2), F.lit(1.2))
     h = (
         h.withColumn("junction_name", F.col("top_junction"))
         .withColumn("density_score", density)
@@ -70,16 +81,18 @@ def congestion_index(enriched: DataFrame, clean: DataFrame) -> DataFrame:
         .withColumn("road_capacity_score", F.lit(100.0) * F.col("road_capacity_loss_factor"))
         .withColumn("choke_score", F.lit(100.0) * F.col("choke_proximity_score"))
     )
-    a, b, c, d, e, f = CII_WEIGHTS
+    # Every term is a rounded decimal, so the index is summed exactly in DECIMAL
+    # and a half-way total (e.g. 45.65) rounds half-even without binary error.
+    a, b, c, d, e, f = (_dec(w) for w in CII_WEIGHTS)
     raw = (
-        F.lit(a) * F.col("density_score")
-        + F.lit(b) * (F.lit(20.0) * F.col("junction_multiplier"))
-        + F.lit(c) * F.col("peak_hour_concentration")
-        + F.lit(d) * (F.lit(20.0) * F.col("vehicle_severity_avg"))
-        + F.lit(e) * F.col("road_capacity_score")
-        + F.lit(f) * F.col("choke_score")
+        a * exact(F.col("density_score"), 1)
+        + b * (_dec(20) * exact(F.col("junction_multiplier"), 1))
+        + c * exact(F.col("peak_hour_concentration"), 1)
+        + d * (_dec(20) * exact(F.col("vehicle_severity_avg"), 2))
+        + e * (_dec(100) * exact(F.col("road_capacity_loss_factor"), 2))
+        + f * (_dec(100) * exact(F.col("choke_proximity_score"), 3))
     )
-    cii = round_half_even(F.least(F.greatest(raw, F.lit(0.0)), F.lit(100.0)), 1)
+    cii = decimal_round(F.least(F.greatest(raw, _dec(0)), _dec(100)), 1)
     h = h.withColumn("CII", cii)
     band = (
         F.when(F.col("CII") <= 20, "Low").when(F.col("CII") <= 40, "Medium").when(F.col("CII") <= 70, "High")
@@ -107,13 +120,9 @@ def priority_index(cii: DataFrame, enriched: DataFrame, forecast: DataFrame | No
         F.max("violation_count").alias("_mv")
     )
     h = with_scalars(h, mx)
-    vd = round_half_even(
-        F.when(F.col("_mv") > 0, F.lit(100.0) * F.col("violation_count") / F.col("_mv")).otherwise(F.lit(0.0)), 1
-    )
+    vd = F.coalesce(round_ratio(F.lit(100) * F.col("violation_count"), F.col("_mv"), 1), F.lit(0.0))
     if forecast is not None:
-        fv = F.when(F.col("_mf") > 0, round_half_even(F.lit(100.0) * F.col("_fsum") / F.col("_mf"), 1)).otherwise(
-            F.lit(0.0)
-        )
+        fv = F.coalesce(round_ratio(F.lit(100) * F.col("_fsum"), F.col("_mf"), 1), F.lit(0.0))
     else:
         fv = F.lit(50.0)
     h = (
@@ -122,11 +131,11 @@ def priority_index(cii: DataFrame, enriched: DataFrame, forecast: DataFrame | No
         .withColumn("forecasted_violations_norm", fv)
     )
     epi = (
-        F.lit(EPI_WEIGHTS["VD"]) * F.col("violation_density_norm")
-        + F.lit(EPI_WEIGHTS["CI"]) * F.col("congestion_impact_norm")
-        + F.lit(EPI_WEIGHTS["FV"]) * F.col("forecasted_violations_norm")
+        _dec(EPI_WEIGHTS["VD"]) * exact(F.col("violation_density_norm"), 1)
+        + _dec(EPI_WEIGHTS["CI"]) * exact(F.col("congestion_impact_norm"), 1)
+        + _dec(EPI_WEIGHTS["FV"]) * exact(F.col("forecasted_violations_norm"), 1)
     )
-    h = h.withColumn("EPI", round_half_even(epi, 1))
+    h = h.withColumn("EPI", decimal_round(epi, 1))
     h = h.withColumn("rank", F.row_number().over(Window.orderBy(F.desc("EPI"), F.asc("cluster_id"))).cast("int"))
     n = officers_for(F.col("violation_count"), 2000, 1, 6)
     action = F.format_string(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from curbside.functions.frames import with_scalars
 
-from curbside.functions.expressions import officers_for, round_half_even, safe_ratio
+from curbside.functions.expressions import officers_for, round_half_even, round_ratio, safe_ratio
 
 NIGHT_HOURS = (22, 23, 0, 1, 2, 3, 4, 5)
 
@@ -45,12 +45,10 @@ def station_stats(clean: DataFrame) -> DataFrame:
         F.col("unique_junctions").cast("long"),
         F.col("peak_hour").cast("int"),
         "peak_day",
-        round_half_even(F.lit(100.0) * F.col("unactioned_count") / total, 1).alias("unactioned_pct"),
-        round_half_even(
-            F.when(F.col("unique_officers") > 0, total / F.col("unique_officers")), 1
-        ).alias("violations_per_officer"),
-        round_half_even(F.col("_wk") / total, 3).alias("weekend_ratio"),
-        round_half_even(F.col("_nt") / total, 3).alias("night_ratio"),
+        round_ratio(F.lit(100) * F.col("unactioned_count"), total, 1).alias("unactioned_pct"),
+        round_ratio(total, F.col("unique_officers"), 1).alias("violations_per_officer"),
+        round_ratio(F.col("_wk"), total, 3).alias("weekend_ratio"),
+        round_ratio(F.col("_nt"), total, 3).alias("night_ratio"),
     )
 
 
@@ -89,7 +87,7 @@ def station_hour_profile(clean: DataFrame) -> DataFrame:
     )
     return agg.select(
         "police_station", "hour", F.col("violations").cast("long"), F.col("unactioned").cast("long"),
-        round_half_even(F.lit(100.0) * F.col("unactioned") / F.col("violations"), 1).alias("unactioned_pct"),
+        round_ratio(F.lit(100) * F.col("unactioned"), F.col("violations"), 1).alias("unactioned_pct"),
     )
 
 

@@ -6,11 +6,11 @@ s AS (
     round_even(avg(enforcement_lag_hours) * 10, 0) / 10 AS avg_lag_hours,
     count(DISTINCT created_by_id) AS unique_officers,
     count(DISTINCT junction_name) AS unique_junctions,
-    round_even(100.0 * count(*) FILTER (WHERE unactioned_violation) / count(*) * 10, 0) / 10 AS unactioned_pct,
+    ((((100 * count(*) FILTER (WHERE unactioned_violation)) * 10) // (count(*)) + CASE WHEN 2 * (((100 * count(*) FILTER (WHERE unactioned_violation)) * 10) % (count(*))) > (count(*)) OR (2 * (((100 * count(*) FILTER (WHERE unactioned_violation)) * 10) % (count(*))) = (count(*)) AND (((100 * count(*) FILTER (WHERE unactioned_violation)) * 10) // (count(*))) % 2 = 1) THEN 1 ELSE 0 END) / 10.0) AS unactioned_pct,
     CASE WHEN count(DISTINCT created_by_id) > 0
-         THEN round_even(count(*) / count(DISTINCT created_by_id) * 10, 0) / 10 END AS violations_per_officer,
-    round_even(count(*) FILTER (WHERE day_num IN (5, 6)) / count(*) * 1000, 0) / 1000 AS weekend_ratio,
-    round_even(count(*) FILTER (WHERE hour IN (22, 23, 0, 1, 2, 3, 4, 5)) / count(*) * 1000, 0) / 1000 AS night_ratio
+         THEN ((((count(*)) * 10) // (count(DISTINCT created_by_id)) + CASE WHEN 2 * (((count(*)) * 10) % (count(DISTINCT created_by_id))) > (count(DISTINCT created_by_id)) OR (2 * (((count(*)) * 10) % (count(DISTINCT created_by_id))) = (count(DISTINCT created_by_id)) AND (((count(*)) * 10) // (count(DISTINCT created_by_id))) % 2 = 1) THEN 1 ELSE 0 END) / 10.0) END AS violations_per_officer,
+    ((((count(*) FILTER (WHERE day_num IN (5, 6))) * 1000) // (count(*)) + CASE WHEN 2 * (((count(*) FILTER (WHERE day_num IN (5, 6))) * 1000) % (count(*))) > (count(*)) OR (2 * (((count(*) FILTER (WHERE day_num IN (5, 6))) * 1000) % (count(*))) = (count(*)) AND (((count(*) FILTER (WHERE day_num IN (5, 6))) * 1000) // (count(*))) % 2 = 1) THEN 1 ELSE 0 END) / 1000.0) AS weekend_ratio,
+    ((((count(*) FILTER (WHERE hour IN (22, 23, 0, 1, 2, 3, 4, 5))) * 1000) // (count(*)) + CASE WHEN 2 * (((count(*) FILTER (WHERE hour IN (22, 23, 0, 1, 2, 3, 4, 5))) * 1000) % (count(*))) > (count(*)) OR (2 * (((count(*) FILTER (WHERE hour IN (22, 23, 0, 1, 2, 3, 4, 5))) * 1000) % (count(*))) = (count(*)) AND (((count(*) FILTER (WHERE hour IN (22, 23, 0, 1, 2, 3, 4, 5))) * 1000) // (count(*))) % 2 = 1) THEN 1 ELSE 0 END) / 1000.0) AS night_ratio
   FROM base GROUP BY police_station
 ), hr AS (SELECT police_station, first(v ORDER BY c DESC, v) AS v FROM (
     SELECT police_station, hour AS v, count(*) AS c FROM base WHERE hour IS NOT NULL GROUP BY 1, 2) GROUP BY 1

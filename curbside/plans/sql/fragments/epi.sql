@@ -2,16 +2,17 @@
 WITH f AS (SELECT junction_name, sum(predicted_violations) AS fsum FROM stand_in_forecast GROUP BY 1),
 h AS (
   SELECT c.*, coalesce(f.fsum, 0) AS fsum,
-    round_even(100.0 * c.violation_count / max(c.violation_count) OVER () * 10, 0) / 10 AS violation_density_norm
+    ((((100 * c.violation_count) * 10) // (max(c.violation_count) OVER ()) + CASE WHEN 2 * (((100 * c.violation_count) * 10) % (max(c.violation_count) OVER ())) > (max(c.violation_count) OVER ()) OR (2 * (((100 * c.violation_count) * 10) % (max(c.violation_count) OVER ())) = (max(c.violation_count) OVER ()) AND (((100 * c.violation_count) * 10) // (max(c.violation_count) OVER ())) % 2 = 1) THEN 1 ELSE 0 END) / 10.0) AS violation_density_norm
   FROM cii c LEFT JOIN f USING (junction_name)
 ), s AS (
   SELECT *, CII AS congestion_impact_norm,
-    CASE WHEN max(fsum) OVER () > 0 THEN round_even(100.0 * fsum / max(fsum) OVER () * 10, 0) / 10 ELSE 0.0 END
+    CASE WHEN max(fsum) OVER () > 0 THEN ((((100 * fsum) * 10) // (max(fsum) OVER ()) + CASE WHEN 2 * (((100 * fsum) * 10) % (max(fsum) OVER ())) > (max(fsum) OVER ()) OR (2 * (((100 * fsum) * 10) % (max(fsum) OVER ())) = (max(fsum) OVER ()) AND (((100 * fsum) * 10) // (max(fsum) OVER ())) % 2 = 1) THEN 1 ELSE 0 END) / 10.0) ELSE 0.0 END
       AS forecasted_violations_norm
   FROM h
 ), e AS (
-  SELECT *, round_even((0.50 * violation_density_norm + 0.35 * congestion_impact_norm
-    + 0.15 * forecasted_violations_norm) * 10, 0) / 10 AS EPI
+  SELECT *, CAST(round_even(0.50 * CAST(violation_density_norm AS DECIMAL(18,1))
+    + 0.35 * CAST(congestion_impact_norm AS DECIMAL(18,1))
+    + 0.15 * CAST(forecasted_violations_norm AS DECIMAL(18,1)), 1) AS DOUBLE) AS EPI
   FROM s
 )
 SELECT cluster_id, CAST(row_number() OVER (ORDER BY EPI DESC, cluster_id) AS INTEGER) AS rank, junction_name, EPI,

@@ -29,7 +29,7 @@ SELECT g.junction_name,
   coalesce(pv.v, 'Unknown') AS top_violation,
   coalesce(hr.v, 0) AS peak_hour,
   coalesce(dy.v, 'Unknown') AS peak_day,
-  round_even(100.0 * g.n / max(g.n) OVER () * 10, 0) / 10 AS risk_score
+  ((((100 * g.n) * 10) // (max(g.n) OVER ()) + CASE WHEN 2 * (((100 * g.n) * 10) % (max(g.n) OVER ())) > (max(g.n) OVER ()) OR (2 * (((100 * g.n) * 10) % (max(g.n) OVER ())) = (max(g.n) OVER ()) AND (((100 * g.n) * 10) // (max(g.n) OVER ())) % 2 = 1) THEN 1 ELSE 0 END) / 10.0) AS risk_score
 FROM g
 LEFT JOIN st USING (junction_name) LEFT JOIN vt USING (junction_name) LEFT JOIN pv USING (junction_name)
 LEFT JOIN hr USING (junction_name) LEFT JOIN dy USING (junction_name)
