@@ -11,6 +11,15 @@ and aggregates.
 
 Equal coordinates are collapsed into one weighted point first, so repeated
 records and exact duplicates cost nothing extra.
+
+Cell pairs that straddle ``eps`` are never compared whole when they are
+dense.  Each cell's points are split into a quadtree (``QUAD_LEVELS``
+halvings per axis), and node boxes are compared before points: a node wholly
+within reach adds its weight (or proves a cluster link) at once, a node wholly
+out of reach is dropped, and only the nodes that straddle the radius are
+split further.  Points are compared one by one only inside small nodes near
+the boundary, so the work grows with the boundary, not with the product of
+two dense cells.
 """
 
 from __future__ import annotations
@@ -30,6 +39,12 @@ from curbside.sources.stages import ensure_checkpoint_dir
 EPS_KM = 0.5
 MIN_SAMPLES = 10
 _BAND_BITS = 1 << 32
+# Quadtree depth inside a cell (64 x 64 leaves, a few metres at eps = 0.5 km).
+QUAD_LEVELS = 6
+# Largest node (distinct points) compared point by point with one query point.
+POINT_BUDGET = 64
+# Largest product of distinct cores compared point by point between two nodes.
+PAIR_BUDGET = 4096
 
 
 @dataclass(frozen=True)
@@ -135,9 +150,10 @@ def weighted_points(points: DataFrame, grid: CellGrid, id_col: str = "id") -> Da
 
 
 def cell_table(wp: DataFrame) -> DataFrame:
-    """One row per occupied cell: weight and bounding box."""
+    """One row per occupied cell: weight, distinct coordinates and bounding box."""
     return wp.groupBy("cell", "band", "cx").agg(
         F.sum("w").alias("W"),
+        F.count(F.lit(1)).alias("n"),
         F.min("latitude").alias("lat_min"),
         F.max("latitude").alias("lat_max"),
         F.min("longitude").alias("lon_min"),
@@ -166,36 +182,99 @@ def neighbour_cells(cells: DataFrame, grid: CellGrid) -> DataFrame:
 
 def _classified_pairs(pairs: DataFrame, boxes_a: DataFrame, boxes_b: DataFrame, eps_km: float) -> DataFrame:
     """Tag cell pairs 'full' (all point pairs within eps), 'none' or 'partial' by bounding boxes."""
-    hav_eps = math.sin(eps_km / EARTH_RADIUS_KM / 2) ** 2
     a = boxes_a.select("cell", *[F.col(x).alias("a_" + x) for x in ("lat_min", "lat_max", "lon_min", "lon_max")])
     b = boxes_b.select(
         F.col("cell").alias("ncell"), *[F.col(x).alias("b_" + x) for x in ("lat_min", "lat_max", "lon_min", "lon_max")]
     )
     j = pairs.join(a, "cell").join(b, "ncell")
     lower, upper = _box_bounds("a_", "b_")
-    kind = (
+    return j.select("cell", "ncell", _kind(lower, upper, eps_km).alias("kind")).filter(F.col("kind") != "none")
+
+
+def _within(eps_km: float) -> Column:
+    return haversine_km(F.col("latitude"), F.col("longitude"), F.col("n_lat"), F.col("n_lon")) <= F.lit(eps_km)
+
+
+@dataclass(frozen=True)
+class Refinement:
+    """How far dense straddling cells are split before points are compared."""
+
+    levels: int = QUAD_LEVELS
+    point_budget: int = POINT_BUDGET
+    pair_budget: int = PAIR_BUDGET
+
+
+def quadtree_points(pts: DataFrame, grid: CellGrid, levels: int) -> DataFrame:
+    """Each point once per level 0..levels, with its quadtree node (qy, qx) inside its cell.
+
+    Leaves are found once from the point's position in its cell; a node at a
+    coarser level is its leaf index halved, so nodes nest exactly.
+    """
+    side = 1 << levels
+    band = grid.band(F.col("latitude"))
+    cx = grid.column(band, F.col("longitude"))
+    fy = F.col("latitude") / F.lit(grid.dlat) - band.cast("double")
+    fx = F.col("longitude") / grid.cell_width(band) - cx.cast("double")
+
+    def leaf(f: Column) -> Column:
+        return F.least(F.greatest(F.floor(f * F.lit(side)), F.lit(0)), F.lit(side - 1)).cast("int")
+
+    t = pts.withColumn("_fy", leaf(fy)).withColumn("_fx", leaf(fx))
+    t = t.withColumn("lvl", F.explode(F.sequence(F.lit(0), F.lit(levels))))
+    scale = F.pow(F.lit(2.0), F.lit(levels) - F.col("lvl"))
+    return t.withColumn("qy", F.floor(F.col("_fy") / scale).cast("int")).withColumn(
+        "qx", F.floor(F.col("_fx") / scale).cast("int")
+    ).drop("_fy", "_fx")
+
+
+def quadtree_nodes(tagged: DataFrame) -> DataFrame:
+    """Occupied quadtree nodes: bounding box, distinct points ``n``, weight ``W`` and parent index."""
+    return tagged.groupBy("cell", "lvl", "qy", "qx").agg(
+        F.min("latitude").alias("lat_min"), F.max("latitude").alias("lat_max"),
+        F.min("longitude").alias("lon_min"), F.max("longitude").alias("lon_max"),
+        F.count(F.lit(1)).alias("n"), F.sum("w").alias("W"),
+    ).withColumn("pqy", F.floor(F.col("qy") / 2).cast("int")).withColumn("pqx", F.floor(F.col("qx") / 2).cast("int"))
+
+
+def _kind(lower: Column, upper: Column, eps_km: float) -> Column:
+    hav_eps = math.sin(eps_km / EARTH_RADIUS_KM / 2) ** 2
+    return (
         F.when(upper <= F.lit(hav_eps * (1 - 1e-9)), "full")
         .when(lower > F.lit(hav_eps * (1 + 1e-9)), "none")
         .otherwise("partial")
     )
-    return j.select("cell", "ncell", kind.alias("kind")).filter(F.col("kind") != "none")
 
 
-def _within(eps_km: float) -> Column:
-    return haversine_km(F.col("latitude"), F.col("longitude"), F.col("n_lat"), F.col("n_lon")) <= F.lit(eps_km)
+def _node_side(nodes: DataFrame, prefix: str, key: str) -> DataFrame:
+    """Nodes renamed for one side of a pair; joined to a parent by (key, lvl, pqy, pqx)."""
+    return nodes.select(
+        F.col("cell").alias(key), "lvl",
+        F.col("pqy").alias(prefix + "pqy"), F.col("pqx").alias(prefix + "pqx"),
+        F.col("qy").alias(prefix + "qy"), F.col("qx").alias(prefix + "qx"),
+        *[F.col(x).alias(prefix + x) for x in ("lat_min", "lat_max", "lon_min", "lon_max", "n", "W")],
+    )
 
 
-def neighbour_weights(points: DataFrame, eps_km: float = EPS_KM, id_col: str = "id") -> DataFrame:
+def neighbour_weights(
+    points: DataFrame, eps_km: float = EPS_KM, id_col: str = "id", refine: Refinement = Refinement()
+) -> DataFrame:
     """Weighted distinct coordinates with ``neighbors``: points within eps, self and repeats included."""
     grid = CellGrid(eps_km)
     wp = weighted_points(points, grid, id_col)
     cells = cell_table(wp)
     pairs = _classified_pairs(neighbour_cells(cells, grid), cells, cells, eps_km)
-    return wp.join(_neighbour_sums(wp, wp, cells, pairs, eps_km), ["latitude", "longitude"])
+    return wp.join(_neighbour_sums(wp, wp, cells, pairs, eps_km, refine), ["latitude", "longitude"])
 
 
-def _neighbour_sums(wp: DataFrame, all_wp: DataFrame, cells: DataFrame, pairs: DataFrame, eps_km: float) -> DataFrame:
-    """Weighted neighbour count of each point of ``wp`` among all points ``all_wp``."""
+def _neighbour_sums(
+    wp: DataFrame, all_wp: DataFrame, cells: DataFrame, pairs: DataFrame, eps_km: float, refine: Refinement
+) -> DataFrame:
+    """Weighted neighbour count of each point of ``wp`` among all points ``all_wp``.
+
+    Wholly reachable neighbour cells add their weight; straddling cells with
+    at most ``point_budget`` distinct points are compared point by point and
+    denser ones go through the quadtree (``_refined_sums``).
+    """
     full = (
         wp.select("latitude", "longitude", "cell")
         .join(pairs.filter(F.col("kind") == "full"), "cell")
@@ -203,28 +282,198 @@ def _neighbour_sums(wp: DataFrame, all_wp: DataFrame, cells: DataFrame, pairs: D
         .groupBy("latitude", "longitude")
         .agg(F.sum("W").alias("nw"))
     )
+    straddling = pairs.filter(F.col("kind") == "partial").join(
+        cells.select(F.col("cell").alias("ncell"), F.col("n").alias("_nn")), "ncell"
+    )
+    small = straddling.filter(F.col("_nn") <= refine.point_budget).select("cell", "ncell")
+    dense = straddling.filter(F.col("_nn") > refine.point_budget).select("cell", "ncell")
     other = all_wp.select(
         F.col("cell").alias("ncell"), F.col("latitude").alias("n_lat"), F.col("longitude").alias("n_lon"),
         F.col("w").alias("n_w"),
     )
-    partial = (
+    direct = (
         wp.select("latitude", "longitude", "cell")
-        .join(pairs.filter(F.col("kind") == "partial"), "cell")
+        .join(small, "cell")
         .join(other, "ncell")
         .filter(_within(eps_km))
         .groupBy("latitude", "longitude")
         .agg(F.sum("n_w").alias("nw"))
     )
-    return (
-        full.unionByName(partial)
-        .groupBy("latitude", "longitude")
-        .agg(F.sum("nw").cast("long").alias("neighbors"))
+    parts = [full, direct]
+    if not dense.isEmpty():
+        parts.append(_refined_sums(wp, all_wp, dense, eps_km, refine))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.groupBy("latitude", "longitude").agg(F.sum("nw").cast("long").alias("neighbors"))
+
+
+def _refined_sums(wp: DataFrame, all_wp: DataFrame, dense: DataFrame, eps_km: float, refine: Refinement) -> DataFrame:
+    """Neighbour weight of query points in dense straddling cells, descending each cell's quadtree.
+
+    A pending row is (query point, neighbour node).  Its children are
+    classified against the point: wholly within eps adds the child's weight,
+    wholly beyond drops it, straddling children are compared point by point
+    when small or at the last level, and split again otherwise.  Each level's
+    pending rows are checkpointed, so lineage stays one level deep.
+    """
+    spark = wp.sparkSession
+    ensure_checkpoint_dir(spark)
+    grid = CellGrid(eps_km)
+    tagged = quadtree_points(all_wp.select("latitude", "longitude", "cell", "w"), grid, refine.levels)
+    tagged = tagged.join(dense.select(F.col("ncell").alias("cell")).distinct(), "cell", "left_semi").checkpoint()
+    nodes = quadtree_nodes(tagged).checkpoint()
+
+    pending = (
+        wp.select("latitude", "longitude", "cell")
+        .join(dense, "cell")
+        .select("latitude", "longitude", "ncell", F.lit(0).alias("b_qy"), F.lit(0).alias("b_qx"))
+    )
+    found, compare = [], []
+    for lvl in range(1, refine.levels + 1):
+        child = _node_side(nodes.filter(F.col("lvl") == lvl), "b_", "ncell").drop("lvl")
+        c = pending.select(
+            "latitude", "longitude", "ncell", F.col("b_qy").alias("b_pqy"), F.col("b_qx").alias("b_pqx")
+        ).join(child, ["ncell", "b_pqy", "b_pqx"])
+        # The query point is a degenerate box.
+        c = c.select(
+            "*", F.col("latitude").alias("a_lat_min"), F.col("latitude").alias("a_lat_max"),
+            F.col("longitude").alias("a_lon_min"), F.col("longitude").alias("a_lon_max"),
+        )
+        lower, upper = _box_bounds("a_", "b_")
+        c = c.withColumn("kind", _kind(lower, upper, eps_km)).filter(F.col("kind") != "none")
+        c = c.select("latitude", "longitude", "ncell", "b_qy", "b_qx", "b_n", "b_W", "kind").checkpoint()
+        found.append(c.filter(F.col("kind") == "full").select("latitude", "longitude", F.col("b_W").alias("nw")))
+        straddle = c.filter(F.col("kind") == "partial")
+        last = lvl == refine.levels
+        near = straddle if last else straddle.filter(F.col("b_n") <= refine.point_budget)
+        compare.append(near.select("latitude", "longitude", "ncell", F.lit(lvl).alias("lvl"), "b_qy", "b_qx"))
+        if last:
+            break
+        pending = straddle.filter(F.col("b_n") > refine.point_budget).select(
+            "latitude", "longitude", "ncell", "b_qy", "b_qx"
+        )
+        if pending.isEmpty():
+            break
+    pts = tagged.select(
+        F.col("cell").alias("ncell"), "lvl", F.col("qy").alias("b_qy"), F.col("qx").alias("b_qx"),
+        F.col("latitude").alias("n_lat"), F.col("longitude").alias("n_lon"), F.col("w").alias("n_w"),
+    )
+    cmp = compare[0]
+    for x in compare[1:]:
+        cmp = cmp.unionByName(x)
+    direct = cmp.join(pts, ["ncell", "lvl", "b_qy", "b_qx"]).filter(_within(eps_km)).select(
+        "latitude", "longitude", F.col("n_w").alias("nw")
     )
+    out = direct
+    for x in found:
+        out = out.unionByName(x)
+    return out
 
 
-def radius_neighbor_counts(points: DataFrame, eps_km: float = EPS_KM, id_col: str = "id") -> DataFrame:
+def _core_links(
+    core: DataFrame, straddling: DataFrame, core_cells: DataFrame, eps_km: float, refine: Refinement
+) -> DataFrame:
+    """Links (src, dst) among straddling core-cell pairs that hold two cores within eps.
+
+    Pairs whose core counts multiply to at most ``pair_budget`` are compared
+    point by point; denser pairs go through both cells' quadtrees
+    (``_refined_links``).
+    """
+    sizes = core_cells.select("cell", F.col("n").alias("_na"))
+    s = straddling.join(sizes, "cell").join(
+        sizes.select(F.col("cell").alias("ncell"), F.col("_na").alias("_nb")), "ncell"
+    )
+    prod = F.col("_na").cast("long") * F.col("_nb")
+    small = s.filter(prod <= refine.pair_budget).select("cell", "ncell")
+    dense = s.filter(prod > refine.pair_budget).select("cell", "ncell")
+    other = core.select(F.col("cell").alias("ncell"), F.col("latitude").alias("n_lat"), F.col("longitude").alias("n_lon"))
+    links = (
+        core.select("latitude", "longitude", "cell")
+        .join(small, "cell")
+        .join(other, "ncell")
+        .filter(_within(eps_km))
+        .select(F.col("cell").alias("src"), F.col("ncell").alias("dst"))
+    )
+    if not dense.isEmpty():
+        links = links.unionByName(_refined_links(core, dense, eps_km, refine))
+    return links.distinct()
+
+
+def _refined_links(core: DataFrame, dense: DataFrame, eps_km: float, refine: Refinement) -> DataFrame:
+    """Core links of dense cell pairs, descending both quadtrees together.
+
+    A pending row is a pair of nodes, one in each cell.  A child pair wholly
+    within eps proves the link and retires its cell pair; a pair wholly beyond
+    is dropped; a straddling pair is compared point by point when its core
+    counts multiply to at most ``pair_budget`` or at the last level, and split
+    again otherwise.
+    """
+    ensure_checkpoint_dir(core.sparkSession)
+    grid = CellGrid(eps_km)
+    involved = dense.select("cell").unionByName(dense.select(F.col("ncell").alias("cell"))).distinct()
+    tagged = quadtree_points(
+        core.select("latitude", "longitude", "cell", F.lit(1).alias("w")).join(involved, "cell", "left_semi"),
+        grid, refine.levels,
+    ).checkpoint()
+    nodes = quadtree_nodes(tagged).checkpoint()
+
+    pending = dense.select(
+        "cell", "ncell", F.lit(0).alias("a_qy"), F.lit(0).alias("a_qx"), F.lit(0).alias("b_qy"), F.lit(0).alias("b_qx")
+    )
+    linked, compare = [], []
+    for lvl in range(1, refine.levels + 1):
+        level = nodes.filter(F.col("lvl") == lvl)
+        c = (
+            pending.select(
+                "cell", "ncell", F.col("a_qy").alias("a_pqy"), F.col("a_qx").alias("a_pqx"),
+                F.col("b_qy").alias("b_pqy"), F.col("b_qx").alias("b_pqx"),
+            )
+            .join(_node_side(level, "a_", "cell").drop("lvl"), ["cell", "a_pqy", "a_pqx"])
+            .join(_node_side(level, "b_", "ncell").drop("lvl"), ["ncell", "b_pqy", "b_pqx"])
+        )
+        lower, upper = _box_bounds("a_", "b_")
+        c = c.withColumn("kind", _kind(lower, upper, eps_km)).filter(F.col("kind") != "none")
+        c = c.select("cell", "ncell", "a_qy", "a_qx", "b_qy", "b_qx", "a_n", "b_n", "kind").checkpoint()
+        done = c.filter(F.col("kind") == "full").select("cell", "ncell").distinct()
+        linked.append(done)
+        straddle = c.filter(F.col("kind") == "partial").join(done, ["cell", "ncell"], "left_anti")
+        last = lvl == refine.levels
+        small = F.col("a_n").cast("long") * F.col("b_n") <= refine.pair_budget
+        near = straddle if last else straddle.filter(small)
+        compare.append(near.select("cell", "ncell", F.lit(lvl).alias("lvl"), "a_qy", "a_qx", "b_qy", "b_qx"))
+        if last:
+            break
+        pending = straddle.filter(~small).select("cell", "ncell", "a_qy", "a_qx", "b_qy", "b_qx")
+        if pending.isEmpty():
+            break
+
+    a_pts = tagged.select(
+        "cell", "lvl", F.col("qy").alias("a_qy"), F.col("qx").alias("a_qx"), "latitude", "longitude"
+    )
+    b_pts = tagged.select(
+        F.col("cell").alias("ncell"), "lvl", F.col("qy").alias("b_qy"), F.col("qx").alias("b_qx"),
+        F.col("latitude").alias("n_lat"), F.col("longitude").alias("n_lon"),
+    )
+    cmp = compare[0]
+    for x in compare[1:]:
+        cmp = cmp.unionByName(x)
+    out = (
+        cmp.join(a_pts, ["cell", "lvl", "a_qy", "a_qx"])
+        .join(b_pts, ["ncell", "lvl", "b_qy", "b_qx"])
+        .filter(_within(eps_km))
+        .select("cell", "ncell")
+    )
+    for x in linked:
+        out = out.unionByName(x)
+    return out.select(F.col("cell").alias("src"), F.col("ncell").alias("dst"))
+
+
+def radius_neighbor_counts(
+    points: DataFrame, eps_km: float = EPS_KM, id_col: str = "id", refine: Refinement = Refinement()
+) -> DataFrame:
     """Per input point: points within eps (itself and repeats included) and the total pair count."""
-    nw = neighbour_weights(points, eps_km, id_col).select("latitude", "longitude", "neighbors")
+    nw = neighbour_weights(points, eps_km, id_col, refine).select("latitude", "longitude", "neighbors")
     per_point = points.select(id_col, "latitude", "longitude").join(nw, ["latitude", "longitude"])
     total = nw.join(
         points.groupBy("latitude", "longitude").agg(F.count(F.lit(1)).alias("w")), ["latitude", "longitude"]
@@ -232,16 +481,20 @@ def radius_neighbor_counts(points: DataFrame, eps_km: float = EPS_KM, id_col: st
     return with_scalars(per_point, total).select(id_col, "latitude", "longitude", "neighbors", "total_pairs")
 
 
-def dbscan(points: DataFrame, eps_km: float = EPS_KM, min_samples: int = MIN_SAMPLES, id_col: str = "id") -> DataFrame:
+def dbscan(
+    points: DataFrame, eps_km: float = EPS_KM, min_samples: int = MIN_SAMPLES, id_col: str = "id",
+    refine: Refinement = Refinement(),
+) -> DataFrame:
     """Label each input point: (id, latitude, longitude, label, is_core); see ``dbscan_coordinates``."""
-    labels = dbscan_coordinates(points, eps_km, min_samples, id_col)
+    labels = dbscan_coordinates(points, eps_km, min_samples, id_col, refine)
     return points.select(id_col, "latitude", "longitude").join(labels, ["latitude", "longitude"]).select(
         id_col, "latitude", "longitude", "label", "is_core"
     )
 
 
 def dbscan_coordinates(
-    points: DataFrame, eps_km: float = EPS_KM, min_samples: int = MIN_SAMPLES, id_col: str = "id"
+    points: DataFrame, eps_km: float = EPS_KM, min_samples: int = MIN_SAMPLES, id_col: str = "id",
+    refine: Refinement = Refinement(),
 ) -> DataFrame:
     """Density clusters of lat/lon points, one row per distinct coordinate.
 
@@ -266,7 +519,7 @@ def dbscan_coordinates(
     # points of lighter cells count their neighbours exactly.
     dense = cells.filter(F.col("W") >= min_samples).select("cell")
     light_wp = wp.join(dense, "cell", "left_anti")
-    light_counts = _neighbour_sums(light_wp, wp, cells, pairs, eps_km)
+    light_counts = _neighbour_sums(light_wp, wp, cells, pairs, eps_km, refine)
     light_core = light_counts.filter(F.col("neighbors") >= min_samples).select("latitude", "longitude")
     core = (
         wp.join(dense, "cell", "left_semi")
@@ -280,23 +533,17 @@ def dbscan_coordinates(
     core_cells = core.groupBy("cell").agg(
         F.min("latitude").alias("lat_min"), F.max("latitude").alias("lat_max"),
         F.min("longitude").alias("lon_min"), F.max("longitude").alias("lon_max"),
-        F.min("min_id").alias("cell_min_id"),
+        F.min("min_id").alias("cell_min_id"), F.count(F.lit(1)).alias("n"),
     )
     # Core boxes lie inside the cell boxes, so the pairs already found cover all core links.
     core_pairs = _classified_pairs(
         pairs.select("cell", "ncell").filter(F.col("cell") < F.col("ncell")), core_cells, core_cells, eps_km
     )
     full_links = core_pairs.filter(F.col("kind") == "full").select(F.col("cell").alias("src"), F.col("ncell").alias("dst"))
-    other = core.select(F.col("cell").alias("ncell"), F.col("latitude").alias("n_lat"), F.col("longitude").alias("n_lon"))
-    partial_links = (
-        core.select("latitude", "longitude", "cell")
-        .join(core_pairs.filter(F.col("kind") == "partial"), "cell")
-        .join(other, "ncell")
-        .filter(_within(eps_km))
-        .select(F.col("cell").alias("src"), F.col("ncell").alias("dst"))
-        .distinct()
-    )
     core_cells = core_cells.checkpoint()
+    partial_links = _core_links(
+        core, core_pairs.filter(F.col("kind") == "partial").select("cell", "ncell"), core_cells, eps_km, refine
+    )
     comps = connected_components(core_cells.select(F.col("cell").alias("node")), full_links.unionByName(partial_links))
 
     # Number clusters by their smallest core id.

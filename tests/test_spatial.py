@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from curbside.operators.clean import midblock_located
-from curbside.operators.spatial import CellGrid, dbscan, radius_neighbor_counts
+from curbside.operators.spatial import CellGrid, Refinement, dbscan, radius_neighbor_counts
 from curbside.plans.context import Pipeline
 
 EPS = 0.5
@@ -50,9 +50,14 @@ def brute_force(points):
     return {ids[i]: (labels[i], bool(core[i]), int(near[i].sum())) for i in range(len(points))}
 
 
-def run(spark, points, partitions=3):
+def run(spark, points, partitions=3, refine=Refinement()):
     df = spark.createDataFrame(points, "id string, latitude double, longitude double").repartition(partitions)
-    return {r.id: (r.label, r.is_core) for r in dbscan(df).collect()}
+    return {r.id: (r.label, r.is_core) for r in dbscan(df, refine=refine).collect()}
+
+
+def counts(spark, points, refine=Refinement()):
+    df = spark.createDataFrame(points, "id string, latitude double, longitude double")
+    return {r.id: r.neighbors for r in radius_neighbor_counts(df, refine=refine).collect()}
 
 
 def offset(lat, lon, north_km, east_km):
@@ -128,3 +133,41 @@ def test_real_midblock_points_match_brute_force(spark, sf_small, odd_dir, which)
         got.setdefault(f"{r.id}|{r.latitude!r}|{r.longitude!r}", set()).add((r.label, r.is_core))
     want = brute_force(keyed)
     assert {k: {v[:2]} for k, v in want.items()} == got
+
+
+def blob(rng, name, lat, lon, n, spread_km):
+    return [(f"{name}{i:04d}", *map(float, offset(lat, lon, *rng.uniform(-spread_km, spread_km, 2)))) for i in range(n)]
+
+
+# Tight budgets send every straddling pair through the quadtree down to its
+# last level; the defaults only refine the dense cells.
+REFINEMENTS = [Refinement(), Refinement(levels=4, point_budget=1, pair_budget=1), Refinement(levels=2, point_budget=3, pair_budget=9)]
+
+
+@pytest.mark.parametrize("refine", REFINEMENTS)
+def test_dense_straddling_cells_match_brute_force(spark, refine):
+    rng = np.random.default_rng(11)
+    pts = blob(rng, "a", 12.9, 77.6, 400, 0.3)
+    pts += blob(rng, "b", *offset(12.9, 77.6, 0.2, 0.7), 300, 0.25)
+    pts += blob(rng, "c", *offset(12.9, 77.6, -0.9, 0.1), 40, 0.05)
+    pts += [(f"n{i:03d}", 12.9 + rng.uniform(-0.02, 0.02), 77.6 + rng.uniform(-0.02, 0.02)) for i in range(80)]
+    pts += [pts[5], pts[5], pts[420]]
+    want = brute_force(pts)
+    assert run(spark, pts, 4, refine) == {k: v[:2] for k, v in want.items()}
+    assert counts(spark, pts, refine) == {k: v[2] for k, v in want.items()}
+
+
+@pytest.mark.parametrize("gap_km", [0.47, 0.53])
+@pytest.mark.parametrize("refine", REFINEMENTS[:2])
+def test_dense_groups_link_only_across_a_gap_within_eps(spark, refine, gap_km):
+    # Two dense lines of points facing each other across a gap just inside or
+    # just outside eps: one cluster or two, decided by the closest pair only.
+    pts = []
+    for i in range(150):
+        north = -0.3 + 0.6 * i / 149
+        pts.append((f"l{i:03d}", *offset(12.9, 77.6, north, 0.0)))
+        pts.append((f"r{i:03d}", *offset(12.9, 77.6, north, gap_km)))
+    want = brute_force(pts)
+    got = run(spark, pts, 3, refine)
+    assert got == {k: v[:2] for k, v in want.items()}
+    assert len({v[0] for v in got.values()}) == (1 if gap_km < EPS else 2)
