@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from curbside.functions.frames import with_scalars
 
-from curbside.functions.expressions import decimal_round, round_ratio
+from curbside.functions.expressions import decimal_round, round_half_even, round_ratio
+from curbside.operators import spatial
 from curbside.operators.clean import named_located
 
 MIN_HOTSPOT_ROWS = 10
@@ -141,3 +142,47 @@ def hotspot_markers(hotspots: DataFrame, k: int = 15) -> DataFrame:
         "cluster_id", "top_junction", "centroid_lat", "centroid_lon", "violation_count", "risk_score",
         color.alias("color"), radius.alias("radius"),
     )
+
+
+OVERLAP_COLUMNS = [
+    "junction_name", "junction_violations", "cluster_label", "cluster_violations",
+    "core_violations_within", "nearest_core_km",
+]
+
+
+def junction_cluster_overlap(
+    junctions: DataFrame, labelled: DataFrame, eps_km: float = spatial.EPS_KM
+) -> DataFrame:
+    """Named junction hotspots that lie inside or next to a density cluster.
+
+    ``junctions`` are junction hotspots (name, centroid, violation count);
+    ``labelled`` are the clustered mid-block violations (latitude, longitude,
+    label, is_core).  A junction overlaps a cluster when its centroid is
+    within ``eps_km`` of one of the cluster's core points: the two views then
+    describe one hotspot and should be merged.  Per (junction, cluster): the
+    junction's and the cluster's violations, the violations at core points
+    within reach and the nearest core distance (km, 3 decimals).
+    """
+    clustered = labelled.filter(F.col("label") >= 0)
+    sizes = clustered.groupBy(F.col("label").alias("cluster_label")).agg(
+        F.count(F.lit(1)).alias("cluster_violations")
+    )
+    cores = clustered.filter(F.col("is_core")).groupBy("latitude", "longitude", "label").agg(
+        F.count(F.lit(1)).alias("w")
+    )
+    centres = junctions.select(
+        "junction_name", F.col("violation_count").alias("junction_violations"),
+        F.col("centroid_lat").alias("latitude"), F.col("centroid_lon").alias("longitude"),
+    )
+    near = spatial.radius_pairs(centres, cores, eps_km)
+    per = near.groupBy("junction_name", "junction_violations", F.col("r_label").alias("cluster_label")).agg(
+        F.sum("r_w").alias("core_violations_within"), F.min("distance_km").alias("_d")
+    )
+    return per.join(sizes, "cluster_label").select(
+        "junction_name",
+        F.col("junction_violations").cast("long"),
+        F.col("cluster_label").cast("int"),
+        F.col("cluster_violations").cast("long"),
+        F.col("core_violations_within").cast("long"),
+        round_half_even(F.col("_d"), 3).alias("nearest_core_km"),
+    )

@@ -161,14 +161,9 @@ def cell_table(wp: DataFrame) -> DataFrame:
     )
 
 
-def neighbour_cells(cells: DataFrame, grid: CellGrid) -> DataFrame:
-    """Pairs (cell, ncell) of occupied cells that may hold points within eps (self included).
-
-    Candidate cells are enumerated from each cell's band and longitude range;
-    the work is proportional to the number of occupied cells, not points.
-    """
+def _candidate_cells(c: DataFrame, grid: CellGrid) -> DataFrame:
+    """Add ``ncell`` (one row each): every cell that may hold a point within eps of cell (band, cx)."""
     k = grid.reach_bands
-    c = cells.select("cell", "band", "cx")
     cand = c.withColumn("band2", F.explode(F.sequence(F.col("band") - k, F.col("band") + k)))
     w1 = grid.cell_width(F.col("band"))
     w2 = grid.cell_width(F.col("band2"))
@@ -176,10 +171,38 @@ def neighbour_cells(cells: DataFrame, grid: CellGrid) -> DataFrame:
     lo = F.floor((F.col("cx").cast("double") * w1 - reach) / w2).cast("long")
     hi = F.floor(((F.col("cx") + 1).cast("double") * w1 + reach) / w2).cast("long")
     cand = cand.withColumn("cx2", F.explode(F.sequence(lo, hi)))
-    cand = cand.select("cell", _cell_id(F.col("band2"), F.col("cx2")).alias("ncell"))
+    return cand.withColumn("ncell", _cell_id(F.col("band2"), F.col("cx2"))).drop("band2", "cx2")
+
+
+def neighbour_cells(cells: DataFrame, grid: CellGrid) -> DataFrame:
+    """Pairs (cell, ncell) of occupied cells that may hold points within eps (self included).
+
+    Candidate cells are enumerated from each cell's band and longitude range;
+    the work is proportional to the number of occupied cells, not points.
+    """
+    cand = _candidate_cells(cells.select("cell", "band", "cx"), grid).select("cell", "ncell")
     return cand.join(cells.select(F.col("cell").alias("ncell")), "ncell").select("cell", "ncell")
 
 
+def radius_pairs(left: DataFrame, right: DataFrame, eps_km: float = EPS_KM) -> DataFrame:
+    """Every (left row, right row) pair within ``eps_km``, with ``distance_km``.
+
+    Both sides carry ``latitude`` and ``longitude`` (other column names must
+    differ); right columns come back prefixed ``r_``.  Each left row is matched
+    by equi-join to the few grid cells that can reach it, never to the whole
+    right side.
+    """
+    grid = CellGrid(eps_km)
+    band = grid.band(F.col("latitude"))
+    lq = left.withColumn("band", band).withColumn("cx", grid.column(F.col("band"), F.col("longitude")))
+    lq = _candidate_cells(lq, grid).drop("band", "cx")
+    rb = grid.band(F.col("latitude"))
+    r = right.withColumn("ncell", _cell_id(rb, grid.column(rb, F.col("longitude"))))
+    r = r.select("ncell", *[F.col(c).alias("r_" + c) for c in right.columns])
+    d = haversine_km(F.col("latitude"), F.col("longitude"), F.col("r_latitude"), F.col("r_longitude"))
+    return lq.join(r, "ncell").withColumn("distance_km", d).filter(F.col("distance_km") <= F.lit(eps_km)).drop("ncell")
+
+
 def _classified_pairs(pairs: DataFrame, boxes_a: DataFrame, boxes_b: DataFrame, eps_km: float) -> DataFrame:
     """Tag cell pairs 'full' (all point pairs within eps), 'none' or 'partial' by bounding boxes."""
     a = boxes_a.select("cell", *[F.col(x).alias("a_" + x) for x in ("lat_min", "lat_max", "lon_min", "lon_max")])

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from curbside.functions.frames import with_scalars
 
 from curbside.functions.expressions import officers_for, round_half_even, round_ratio, safe_ratio
+from curbside.operators.clean import NO_JUNCTION
 
 NIGHT_HOURS = (22, 23, 0, 1, 2, 3, 4, 5)
 
@@ -152,3 +153,71 @@ def weekly_station_trend(clean: DataFrame) -> DataFrame:
     )
     w = Window.partitionBy("police_station").orderBy("iso_year", "week")
     return wk.withColumn("change", (F.col("violations") - F.lag("violations").over(w)).cast("long"))
+
+
+COVERAGE_COLUMNS = [
+    "police_station", "owned_junctions", "violations_at_owned", "filed_by_self", "filed_by_others",
+    "self_share", "filed_elsewhere", "top_other_station", "top_other_violations",
+]
+
+
+def station_junction_coverage(clean: DataFrame) -> DataFrame:
+    """Per station: how much of the load at the junctions it owns it files itself.
+
+    A named junction is owned by the station that files most of its
+    violations (ties go to the alphabetically first station).  For each
+    station: junctions owned, violations at them, the part it filed itself
+    and its share (half-even, 3 decimals), violations it filed at junctions
+    owned by others, and the other station that files most at its junctions.
+    Reassignment planning starts from stations with a low share.
+
+    Everything after the first aggregate runs on one row per (junction,
+    station), so a very busy junction costs one partial row per task.
+    """
+    named = clean.filter(
+        F.col("junction_name").isNotNull() & (F.col("junction_name") != NO_JUNCTION) & F.col("police_station").isNotNull()
+    )
+    js = named.groupBy("junction_name", "police_station").agg(F.count(F.lit(1)).alias("n"))
+    by_junction = Window.partitionBy("junction_name")
+    ranked = js.withColumn(
+        "_r", F.row_number().over(by_junction.orderBy(F.desc("n"), F.asc("police_station")))
+    ).withColumn("_total", F.sum("n").over(by_junction))
+    owners = ranked.filter(F.col("_r") == 1).select(
+        "junction_name", F.col("police_station").alias("owner"), F.col("n").alias("_self"), "_total"
+    )
+    owned = owners.groupBy(F.col("owner").alias("police_station")).agg(
+        F.count(F.lit(1)).alias("owned_junctions"),
+        F.sum("_total").alias("violations_at_owned"),
+        F.sum("_self").alias("filed_by_self"),
+    )
+    others = ranked.filter(F.col("_r") > 1).join(owners.select("junction_name", "owner"), "junction_name")
+    elsewhere = others.groupBy("police_station").agg(F.sum("n").alias("filed_elsewhere"))
+    rivals = others.groupBy("owner", "police_station").agg(F.sum("n").alias("_m"))
+    top_rival = (
+        rivals.withColumn(
+            "_r", F.row_number().over(Window.partitionBy("owner").orderBy(F.desc("_m"), F.asc("police_station")))
+        )
+        .filter(F.col("_r") == 1)
+        .select(
+            F.col("owner").alias("police_station"),
+            F.col("police_station").alias("top_other_station"),
+            F.col("_m").alias("top_other_violations"),
+        )
+    )
+    stations = js.select("police_station").distinct()
+    out = stations.join(owned, "police_station", "left").join(elsewhere, "police_station", "left").join(
+        top_rival, "police_station", "left"
+    )
+    at_owned = F.coalesce("violations_at_owned", F.lit(0)).cast("long")
+    self_n = F.coalesce("filed_by_self", F.lit(0)).cast("long")
+    return out.select(
+        "police_station",
+        F.coalesce("owned_junctions", F.lit(0)).cast("long").alias("owned_junctions"),
+        at_owned.alias("violations_at_owned"),
+        self_n.alias("filed_by_self"),
+        (at_owned - self_n).alias("filed_by_others"),
+        round_ratio(self_n, at_owned, 3).alias("self_share"),
+        F.coalesce("filed_elsewhere", F.lit(0)).cast("long").alias("filed_elsewhere"),
+        "top_other_station",
+        F.col("top_other_violations").cast("long").alias("top_other_violations"),
+    )

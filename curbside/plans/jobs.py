@@ -119,6 +119,13 @@ def center_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return p.stage("center_validation", lambda: hotspots.coverage_divergence(p.hotspots()))
 
 
+def junction_cluster_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Named junction hotspots within 500 m of a density cluster's core points (duplicate hotspots to merge)."""
+    p = Pipeline(spark, data_dir)
+    named = hotspots.profile(clean_ops.named_located(p.clean()), "junction_name")
+    return hotspots.junction_cluster_overlap(named, p.dbscan_labels())
+
+
 def hotspot_markers(spark: SparkSession, data_dir: str) -> DataFrame:
     return hotspots.hotspot_markers(Pipeline(spark, data_dir).hotspots())
 
@@ -186,6 +193,11 @@ def station_leaderboard(spark: SparkSession, data_dir: str, k: int = 20) -> Data
     )
 
 
+def station_junction_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per station, the share of the load at the junctions it owns that it files itself."""
+    return stations.station_junction_coverage(Pipeline(spark, data_dir).clean())
+
+
 def junction_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     p = Pipeline(spark, data_dir)
     return p.stage("junction_hourly", lambda: profiles.junction_hourly(p.clean()))
