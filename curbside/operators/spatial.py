@@ -42,9 +42,9 @@ _BAND_BITS = 1 << 32
 # Quadtree depth inside a cell (64 x 64 leaves, a few metres at eps = 0.5 km).
 QUAD_LEVELS = 6
 # Largest node (distinct points) compared point by point with one query point.
-POINT_BUDGET = 64
+POINT_BUDGET = 1024
 # Largest product of distinct cores compared point by point between two nodes.
-PAIR_BUDGET = 4096
+PAIR_BUDGET = 1 << 20
 
 
 @dataclass(frozen=True)
