@@ -151,13 +151,40 @@ _CROSS_OUT = StructType([
 _CROSS_STATE = StructType([StructField("earliest", StringType()), StructField("total", LongType())])
 
 
+_PARTIAL = StructType([
+    StructField("junction_name", StringType()), StructField("created_datetime", TimestampType()),
+    StructField("n", LongType()),
+])
+
+
 def threshold_crossings(stream: DataFrame, k: int = HOTSPOT_THRESHOLD) -> DataFrame:
     """Per named junction, its k-th earliest located violation once it has k of them.
 
-    State per junction is bounded: the k earliest creation times and a count.
-    The state function is defined here so it ships to workers by value.
+    Each input partition first reduces its rows to at most k per junction (the
+    earliest ones, carrying the row count), so a busy junction ships k rows
+    per task to the state shuffle instead of all of its rows.  State per
+    junction is bounded: the k earliest creation times and a count.  The
+    functions are defined here so they ship to workers by value.
     """
 
+    def _k_earliest(df: pd.DataFrame, k: int) -> pd.DataFrame:
+        """Per junction: its k earliest rows, with the junction's summed ``n`` on the first and 0 on the rest."""
+        df = df.sort_values(["junction_name", "created_datetime"], kind="stable")
+        totals = df.groupby("junction_name", sort=False)["n"].sum()
+        top = df.groupby("junction_name", sort=False).head(k).copy()
+        first = ~top["junction_name"].duplicated()
+        top["n"] = 0
+        top.loc[first, "n"] = top.loc[first, "junction_name"].map(totals).to_numpy()
+        return top
+
+    def reduce_partition(batches):
+        acc = None
+        for b in batches:
+            b = b.assign(n=1)
+            acc = _k_earliest(b if acc is None else pd.concat([acc, b], ignore_index=True), k)
+        if acc is not None and len(acc):
+            yield acc[["junction_name", "created_datetime", "n"]]
+
     def track(key, batches, state: GroupState):
         """Keep a junction's k earliest creation times and its row count (bounded state)."""
         (name,) = key
@@ -168,7 +195,7 @@ def threshold_crossings(stream: DataFrame, k: int = HOTSPOT_THRESHOLD) -> DataFr
             kept, total = pd.Series([], dtype="datetime64[us]"), 0
         parts = [kept]
         for b in batches:
-            total += len(b)
+            total += int(b["n"].sum())
             parts.append(b["created_datetime"].nsmallest(k))
         merged = pd.concat(parts, ignore_index=True).sort_values().head(k)
         state.update((",".join(t.isoformat() for t in merged), int(total)))
@@ -180,7 +207,8 @@ def threshold_crossings(stream: DataFrame, k: int = HOTSPOT_THRESHOLD) -> DataFr
         F.col("latitude").isNotNull() & F.col("longitude").isNotNull() & F.col("created_datetime").isNotNull()
         & F.col("junction_name").isNotNull() & (F.col("junction_name") != NO_JUNCTION)
     ).select("junction_name", "created_datetime")
-    return c.groupBy("junction_name").applyInPandasWithState(
+    partial = c.mapInPandas(reduce_partition, _PARTIAL)
+    return partial.groupBy("junction_name").applyInPandasWithState(
         track, _CROSS_OUT, _CROSS_STATE, "update", GroupStateTimeout.NoTimeout
     )
 
