@@ -127,10 +127,12 @@ def junction_cluster_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hotspot_markers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fifteen riskiest hotspots with map marker colour and size."""
     return hotspots.hotspot_markers(Pipeline(spark, data_dir).hotspots())
 
 
 def heat_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Located violations counted per grid square (floor of degrees / cell size), for the density map."""
     return profiles.heat_grid(Pipeline(spark, data_dir).clean())
 
 
@@ -152,6 +154,7 @@ def geo_cache_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hotspots_geo_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hotspots with road class, capacity loss, nearby POI type and choke proximity from the stored lookup."""
     return Pipeline(spark, data_dir).enriched()
 
 
@@ -169,6 +172,7 @@ def hotspot_geo_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_risk_hotspots(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The k hotspots with the highest risk score, ranked, with their peak times and road context."""
     e = Pipeline(spark, data_dir).enriched()
     top = e.orderBy(F.desc("risk_score"), F.asc("cluster_id")).limit(k)
     from pyspark.sql import Window
@@ -182,10 +186,12 @@ def top_risk_hotspots(spark: SparkSession, data_dir: str, k: int = 10) -> DataFr
 
 # -- stations and profiles ---------------------------------------------------------
 def enforcement_priority(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per police station: caseload statistics, weighted priority score and rank, and recommended officers."""
     return Pipeline(spark, data_dir).station_priority()
 
 
 def station_leaderboard(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+    """The k stations with the best priority rank, with score, caseload and recommended officers."""
     ep = Pipeline(spark, data_dir).station_priority()
     return ep.filter(F.col("priority_rank") <= k).select(
         "police_station", "priority_rank", "priority_score", "total_violations", "violations_per_officer",
@@ -199,98 +205,121 @@ def station_junction_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def junction_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Violations per hour of day at the ten busiest junctions (stage table for hourly patterns)."""
     p = Pipeline(spark, data_dir)
     return p.stage("junction_hourly", lambda: profiles.junction_hourly(p.clean()))
 
 
 def station_hour_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per station and hour of day: violations, unactioned ones and their share (half-even, 1 decimal)."""
     return stations.station_hour_profile(Pipeline(spark, data_dir).clean())
 
 
 def station_lag_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact median and 90th percentile of enforcement lag (hours) per station."""
     return stations.station_lag_percentiles(Pipeline(spark, data_dir).clean())
 
 
 def approx_lag_quantiles_by_station(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median and 90th percentile of enforcement lag per station from a bounded-size quantile sketch."""
     return stations.approx_lag_quantiles(Pipeline(spark, data_dir).clean())
 
 
 def approx_distinct_officers_by_station(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct filing officers per station from a HyperLogLog++ sketch (bounded memory per group)."""
     return stations.approx_distinct_officers(Pipeline(spark, data_dir).clean())
 
 
 def officer_workload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per filing officer: violations, unactioned ones, distinct junctions and stations, mean lag."""
     return stations.officer_workload(Pipeline(spark, data_dir).clean())
 
 
 def weekly_station_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Violations per station and ISO week, with the change from the station's previous observed week."""
     return stations.weekly_station_trend(Pipeline(spark, data_dir).clean())
 
 
 def unactioned_backlog_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily created and unactioned counts with the running unactioned backlog."""
     return profiles.unactioned_backlog_daily(Pipeline(spark, data_dir).clean())
 
 
 def daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approved violations per calendar day."""
     return profiles.daily_trend(Pipeline(spark, data_dir).clean())
 
 
 def vehicle_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten most frequent vehicle types with their violation counts."""
     return profiles.vehicle_type_counts(Pipeline(spark, data_dir).clean())
 
 
 def violation_label_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Occurrences of each normalised violation label, the rows carrying it, and its severity weight."""
     return profiles.violation_label_counts(Pipeline(spark, data_dir).clean())
 
 
 def junction_weekday_hour_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per junction: violations in each (weekday, hour) cell and the cell's share of the junction."""
     return profiles.junction_weekday_hour_matrix(Pipeline(spark, data_dir).clean())
 
 
 def junction_chronicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of all observed days on which each junction is active, and the spread of its hours."""
     return profiles.junction_chronicity(Pipeline(spark, data_dir).clean())
 
 
 def approx_junction_active_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Active days per junction from HyperLogLog++ sketches, and the resulting chronicity."""
     return profiles.approx_junction_active_days(Pipeline(spark, data_dir).clean())
 
 
 def approx_top_junctions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The heaviest junctions with their violation counts, in one map-side combined aggregate."""
     return profiles.approx_top_junctions(Pipeline(spark, data_dir).clean())
 
 
 def alert_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per junction, the median of its hourly counts over observed hours: the alert threshold."""
     return profiles.alert_thresholds(Pipeline(spark, data_dir).clean())
 
 
 def dataset_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row describing the clean table and the hotspots: counts, date range, stations, junctions."""
     p = Pipeline(spark, data_dir)
     return profiles.dataset_summary(p.clean(), p.hotspots())
 
 
 # -- forecasting ----------------------------------------------------------------------
 def hourly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The forecast target: violations per junction, date and hour at the twenty busiest junctions."""
     return Pipeline(spark, data_dir).hourly()
 
 
 def junction_label_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Zero-based junction ids in code-point order of the forecast junctions."""
     return feat.label_encoding(Pipeline(spark, data_dir).hourly())
 
 
 def junction_target_encodings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per hourly row, its junction, junction-hour and junction-weekday count statistics."""
     return feat.target_encodings(Pipeline(spark, data_dir).hourly())
 
 
 def daily_lag_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily totals per junction with trailing 3- and 7-day means and the previous observed day."""
     return feat.daily_lags(Pipeline(spark, data_dir).hourly())
 
 
 def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The seeded 80/20 test flag of every hourly row, derived from the row key alone."""
     h = Pipeline(spark, data_dir).hourly()
     return h.select("junction_name", "date", "hour", feat.holdout_flags(h).alias("is_test"))
 
 
 def latest_lag_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per junction, the lag features of its last observed hour, used to seed the forecast horizon."""
     h = Pipeline(spark, data_dir).hourly()
     return feat.latest_lag_state(h, feat.daily_lags(h), feat.junction_stats(h))
 
@@ -301,6 +330,7 @@ def forecast_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forecast_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The seven-day hourly horizon of the forecast junctions with all model features."""
     return Pipeline(spark, data_dir).grid()
 
 
@@ -344,16 +374,19 @@ def model_metrics_record(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def baseline_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test MAE of the junction-mean baseline, the 7-day moving average and the model, with the improvement."""
     p = Pipeline(spark, data_dir)
     return p.stage("baseline_comparison", lambda: fc.baseline_comparison(p.scored()))
 
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fitted trees' feature importances, descending."""
     p = Pipeline(spark, data_dir)
     return p.stage("feature_importance", lambda: fc.feature_importance(p.model(), spark))
 
 
 def forecast_holdout_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Actual and predicted counts, and the error, on the held-out test rows."""
     s = Pipeline(spark, data_dir).scored().filter(F.col("is_test"))
     return s.select(
         "junction_name", "date", "hour", F.col("violations").alias("actual"), "predicted",
@@ -399,11 +432,13 @@ def deployment_schedule_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profile forecast rows of the five junctions the schedule covers."""
     p = Pipeline(spark, data_dir)
     return p.stand_in().join(F.broadcast(p.schedule_junctions()), "junction_name", "left_semi")
 
 
 def active_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scheduled hours that need at least one officer, numbered in time order (busiest first within an hour)."""
     from pyspark.sql import Window
 
     s = deployment_schedule(spark, data_dir).filter(F.col("officers_needed") >= 1)
@@ -418,53 +453,64 @@ def _alerts(p: Pipeline, forecast: DataFrame) -> DataFrame:
 
 
 def predictive_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profile-forecast hours above their junction's threshold (else the ten highest), with severity."""
     p = Pipeline(spark, data_dir)
     return p.stage("predictive_alerts", lambda: _alerts(p, p.stand_in()))
 
 
 def predictive_alerts_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learned-forecast hours above their junction's threshold (else the ten highest), with severity."""
     p = Pipeline(spark, data_dir)
     return p.stage("predictive_alerts_model", lambda: _alerts(p, p.predictions()))
 
 
 def cii_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Congestion Impact Index per hotspot (density, junction, peak, severity, road, choke) and its band."""
     return Pipeline(spark, data_dir).cii()
 
 
 def epi_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Enforcement Priority Index per hotspot from the CII and the profile forecast, ranked, with an action."""
     return Pipeline(spark, data_dir).epi_stage()
 
 
 def epi_rankings_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Enforcement Priority Index ranked with the learned forecast's share instead of the profile forecast."""
     p = Pipeline(spark, data_dir)
     return p.stage("epi_rankings_model", lambda: p.epi(p.predictions()))
 
 
 def roi_simulation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per hotspot: expected congestion relief (diminishing returns, at most 45%) and officers required."""
     p = Pipeline(spark, data_dir)
     return p.stage("roi_simulation", lambda: scoring.relief_estimate(p.cii()))
 
 
 def before_after_simulation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Peak-hour speeds now and after enforcement for the ten hotspots with the highest CII."""
     p = Pipeline(spark, data_dir)
     return p.stage("before_after_simulation", lambda: scoring.speed_estimate(p.cii(), p.enriched(), p.clean()))
 
 
 def sensitivity_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of the top ten by EPI stay in the top ten when each weight is moved up or down."""
     p = Pipeline(spark, data_dir)
     return p.stage("sensitivity_analysis", lambda: scoring.weight_sensitivity(p.epi_stage()))
 
 
 def enforcement_mode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per hotspot: fixed camera, mobile patrol or monitor only, with the reason."""
     return Pipeline(spark, data_dir).modes()
 
 
 def enforcement_mode_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hotspots per enforcement mode."""
     m = Pipeline(spark, data_dir).modes()
     return m.groupBy("enforcement_mode").agg(F.count(F.lit(1)).cast("long").alias("hotspots"))
 
 
 def cii_with_mode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """CII per hotspot with its enforcement mode and reason (monitor only when it has none)."""
     p = Pipeline(spark, data_dir)
     j = p.cii().join(p.modes().select("cluster_id", "enforcement_mode", "reason_string"), "cluster_id", "left")
     return j.select(
