@@ -197,7 +197,8 @@ def threshold_crossings(stream: DataFrame, k: int = HOTSPOT_THRESHOLD) -> DataFr
         for b in batches:
             total += int(b["n"].sum())
             parts.append(b["created_datetime"].nsmallest(k))
-        merged = pd.concat(parts, ignore_index=True).sort_values().head(k)
+        parts = [x for x in parts if len(x)]
+        merged = pd.concat(parts, ignore_index=True).sort_values().head(k) if parts else kept
         state.update((",".join(t.isoformat() for t in merged), int(total)))
         if total >= k:
             yield pd.DataFrame({"junction_name": [name], "crossed_at": [merged.iloc[k - 1]],
