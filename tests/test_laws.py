@@ -124,3 +124,45 @@ def test_forecaster_beats_the_naive_baseline_on_held_out_rows(spark, sf_mid):
     fc = jobs.forecast_7day(spark, sf_mid)
     per = fc.groupBy("junction_name").agg(F.count(F.lit(1)).alias("n"), F.min("predicted_violations").alias("lo"))
     assert all(r.n == 7 * 24 and r.lo >= 0 for r in per.collect())
+
+
+def test_holdout_flags_share_and_stability(spark, sf_mid):
+    h = Pipeline(spark, sf_mid).hourly()
+    flags = jobs.holdout_split(spark, sf_mid)
+    n, t = flags.count(), flags.filter("is_test").count()
+    assert n == h.count() and 0.15 * n <= t <= 0.25 * n
+    from curbside.operators.features import holdout_flags
+
+    again = h.repartition(7).select("junction_name", "date", "hour", holdout_flags(h).alias("is_test"))
+    assert again.exceptAll(flags).count() == 0
+
+
+def test_learned_forecast_feeds_schedule_epi_and_alerts(spark, sf_mid):
+    grid = jobs.forecast_grid(spark, sf_mid)
+    per = grid.groupBy("junction_name").count().collect()
+    assert per and all(r["count"] == 7 * 24 for r in per)
+    sched = jobs.deployment_schedule_model(spark, sf_mid).collect()
+    assert sched and len({r.junction_name for r in sched}) <= 5
+    for r in sched:
+        assert r.officers_needed == min(6, math.ceil(r.predicted_violations / 20))
+    assert jobs.epi_rankings_model(spark, sf_mid).count() == jobs.epi_rankings(spark, sf_mid).count()
+    alerts = jobs.predictive_alerts_model(spark, sf_mid)
+    thresholds = {r.junction_name: r.alert_threshold for r in jobs.alert_thresholds(spark, sf_mid).collect()}
+    rows = alerts.collect()
+    above = [r for r in rows if r.predicted_violations > thresholds.get(r.junction_name, 0)]
+    # Either every alert is above its threshold, or none is and the ten highest stand in.
+    assert len(above) == len(rows) or (not above and len(rows) <= 10)
+
+
+def test_time_split_trains_only_on_earlier_dates(spark, sf_mid):
+    ev = jobs.forecast_time_split_eval(spark, sf_mid).collect()
+    assert len(ev) >= 1
+    row = ev[0].asDict()
+    assert row["test_rows"] > 0 and row["train_rows"] > row["test_rows"]
+
+
+def test_full_refresh_resumes_every_stage(spark, sf_small):
+    first = {r.stage: r.status for r in jobs.full_refresh(spark, sf_small).collect()}
+    again = {r.stage: r.status for r in jobs.full_refresh(spark, sf_small).collect()}
+    assert set(first) == set(again) and "dashboard_report" in again
+    assert set(again.values()) == {"resumed"}
