@@ -84,8 +84,20 @@ def violations_stream_ingest(spark: SparkSession, data_dir: str, source: str | N
     return read_appended(spark, sink, schema).select(*INGEST_COLUMNS)
 
 
-def junction_hour_counts(stream: DataFrame) -> DataFrame:
+def _bounded(c: DataFrame, lateness: str | None) -> DataFrame:
+    """Event-time watermark on the creation time when a lateness bound is given.
+
+    Without one every window stays open, so no late row is ever dropped but
+    state grows with the number of windows seen; with one (e.g. "2 days")
+    Spark drops a window's state once the watermark passes it.
+    """
+    return c.withWatermark("created_datetime", lateness) if lateness else c
+
+
+def junction_hour_counts(stream: DataFrame, lateness: str | None = None) -> DataFrame:
+    """Violations per junction and event-time hour; see ``_bounded`` for ``lateness``."""
     c = clean_violations(stream).filter(F.col("junction_name").isNotNull() & F.col("created_datetime").isNotNull())
+    c = _bounded(c, lateness)
     g = c.groupBy("junction_name", F.window("created_datetime", "1 hour").alias("w")).agg(
         F.count(F.lit(1)).alias("violations")
     )
@@ -129,8 +141,9 @@ def streaming_station_running_stats(spark: SparkSession, data_dir: str, source:
     )
 
 
-def daily_counts(stream: DataFrame) -> DataFrame:
-    c = clean_violations(stream).filter(F.col("created_datetime").isNotNull())
+def daily_counts(stream: DataFrame, lateness: str | None = None) -> DataFrame:
+    """Violations per event-time day; see ``_bounded`` for ``lateness``."""
+    c = _bounded(clean_violations(stream).filter(F.col("created_datetime").isNotNull()), lateness)
     g = c.groupBy(F.window("created_datetime", "1 day").alias("w")).agg(F.count(F.lit(1)).alias("violations"))
     return g.select(F.to_date(F.col("w.start")).alias("date"), F.col("violations").cast("long"))
 

@@ -51,3 +51,36 @@ def test_stream_jobs_resume_and_equal_batch(spark, odd_dir):
     assert (stats["violations"] == prio["total_violations"].reindex(stats.index)).all()
     hourly_total = out["streaming_junction_hour_counts"]["violations"].sum()
     assert hourly_total == clean.filter("junction_name is not null and created_datetime is not null").count()
+
+
+def _late_copy(table, n_recent: int):
+    """Recent approved rows, and one of them re-stamped 30 days before all others (made up for the test)."""
+    df = table.to_pandas()
+    df = df[(df["validation_status"] == "approved") & df["junction_name"].notna()
+            & df["created_datetime"].str.match(r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\+00$", na=False)]
+    df = df.sort_values("created_datetime").tail(n_recent)
+    late = df.head(1).copy()
+    late["id"] = "late-row"
+    late["created_datetime"] = "2000-01-01 00:00:00+00"
+    return df, late
+
+
+def test_lateness_bound_drops_only_rows_behind_the_watermark(spark, sf_small):
+    import pyarrow as pa
+
+    from curbside.streaming.sinks import run_to_end
+
+    recent, late = _late_copy(pq.read_table(f"{sf_small}/violations.parquet"), 50)
+    late_hours = {}
+    for lateness in (None, "2 days"):
+        landing = tempfile.mkdtemp(prefix="curbside-late-")
+        out, ckpt = landing + "-out", landing + "-ckpt"
+        stream = stream_jobs.violation_stream(spark, landing)
+        query = stream_jobs.junction_hour_counts(stream, lateness=lateness)
+        pq.write_table(pa.Table.from_pandas(recent, preserve_index=False), f"{landing}/a.parquet")
+        run_to_end(query, out, ckpt, mode="update")
+        pq.write_table(pa.Table.from_pandas(late, preserve_index=False), f"{landing}/b.parquet")
+        run_to_end(query, out, ckpt, mode="update")
+        rows = spark.read.parquet(out).filter("year(window_start) = 2000").count()
+        late_hours[lateness] = rows
+    assert late_hours == {None: 1, "2 days": 0}
