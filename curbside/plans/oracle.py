@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the queries whose result SQL can state.
+"""Oracle SQL (DuckDB dialect) for the queries whose result SQL can state.
 
 Each ``sql/<query>.sql`` file reads views named after the tables
 (``violations``, ``geo_attributes``, ``geo_incoming``) and may refer to shared

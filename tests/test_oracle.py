@@ -1,4 +1,4 @@
-"""Every query that has reference SQL must return the same rows as DuckDB running it."""
+"""Every query that has oracle SQL must return the same rows as DuckDB running it."""
 
 from __future__ import annotations
 
@@ -43,7 +43,7 @@ def test_every_sql_file_names_a_query():
 
 
 @pytest.mark.parametrize("name", NAMES)
-def test_matches_reference_sql(spark, folder, duck, name):
+def test_matches_oracle_sql(spark, folder, duck, name):
     want = duck.sql(SQL[name]).df()
     got = job(name)(spark, folder).toPandas()
     assert diff(got, want) == []

@@ -1,4 +1,4 @@
-"""Density clustering and radius counts against a brute-force reference."""
+"""Density clustering and radius counts against a brute-force implementation."""
 
 from __future__ import annotations
 
