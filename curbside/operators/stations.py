@@ -9,6 +9,7 @@ from curbside.functions.frames import with_scalars
 
 from curbside.functions.expressions import officers_for, round_half_even, round_ratio, safe_ratio
 from curbside.operators.clean import NO_JUNCTION
+from curbside.sources.stages import ensure_checkpoint_dir
 
 NIGHT_HOURS = (22, 23, 0, 1, 2, 3, 4, 5)
 
@@ -177,7 +178,9 @@ def station_junction_coverage(clean: DataFrame) -> DataFrame:
     named = clean.filter(
         F.col("junction_name").isNotNull() & (F.col("junction_name") != NO_JUNCTION) & F.col("police_station").isNotNull()
     )
-    js = named.groupBy("junction_name", "police_station").agg(F.count(F.lit(1)).alias("n"))
+    # Every later step reads this small aggregate; checkpointing it scans the clean table once.
+    ensure_checkpoint_dir(clean.sparkSession)
+    js = named.groupBy("junction_name", "police_station").agg(F.count(F.lit(1)).alias("n")).checkpoint()
     by_junction = Window.partitionBy("junction_name")
     ranked = js.withColumn(
         "_r", F.row_number().over(by_junction.orderBy(F.desc("n"), F.asc("police_station")))
