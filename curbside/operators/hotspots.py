@@ -16,6 +16,7 @@ from curbside.functions.frames import with_scalars
 from curbside.functions.expressions import decimal_round, round_half_even, round_ratio
 from curbside.operators import spatial
 from curbside.operators.clean import named_located
+from curbside.sources.stages import ensure_checkpoint_dir
 
 MIN_HOTSPOT_ROWS = 10
 
@@ -71,7 +72,9 @@ def with_share_of_max(df: DataFrame, col: str, out: str, scale: int = 100, decim
 
 def junction_hotspots(clean: DataFrame, min_count: int = MIN_HOTSPOT_ROWS) -> DataFrame:
     """Named junctions with at least ``min_count`` located rows, profiled and risk-scored."""
-    prof = profile(named_located(clean), "junction_name", min_count)
+    # One row per junction, stored so the maximum does not aggregate the clean table again.
+    ensure_checkpoint_dir(clean.sparkSession)
+    prof = profile(named_located(clean), "junction_name", min_count).checkpoint()
     return with_share_of_max(prof, "violation_count", "risk_score")
 
 
@@ -99,7 +102,9 @@ def assemble_hotspots(named: DataFrame, clusters: DataFrame) -> DataFrame:
         F.lit(1).alias("_grp"), F.lit(None).cast("string").alias("_ord_s"), F.col("label").alias("_ord_i"),
         "top_junction", *[c for c in _PROFILE_VALUES],
     )
-    both = n.unionByName(c)
+    # One row per hotspot, stored so numbering and scoring do not profile twice.
+    ensure_checkpoint_dir(named.sparkSession)
+    both = n.unionByName(c).checkpoint()
     w = Window.orderBy("_grp", "_ord_s", "_ord_i")
     numbered = both.withColumn("cluster_id", (F.row_number().over(w) - 1).cast("int"))
     scored = with_share_of_max(numbered, "violation_count", "risk_score")
