@@ -166,3 +166,17 @@ def test_full_refresh_resumes_every_stage(spark, sf_small):
     again = {r.stage: r.status for r in jobs.full_refresh(spark, sf_small).collect()}
     assert set(first) == set(again) and "dashboard_report" in again
     assert set(again.values()) == {"resumed"}
+
+
+def test_geo_refresh_keeps_one_row_per_hotspot(spark, folder):
+    hot = Pipeline(spark, folder).hotspots()
+    got = jobs.hotspot_geo_refresh(spark, folder)
+    assert got.count() == hot.count() == got.select("cluster_id").distinct().count()
+    assert got.filter(F.col("road_class").isNull() | F.col("nearby_poi_type").isNull()).count() == 0
+    bad = got.filter((F.col("choke_proximity_score") < 0) | (F.col("choke_proximity_score") > 1))
+    assert bad.count() == 0
+    merged = jobs.geo_cache_merge(spark, folder)
+    keys = merged.groupBy("lat_e4", "lon_e4").count()
+    assert keys.filter("count > 1").count() == 0
+    stored = jobs.geo_lookup_parse(spark, folder).select("lat_e4", "lon_e4").distinct()
+    assert stored.join(merged, ["lat_e4", "lon_e4"], "left_anti").count() == 0
