@@ -241,13 +241,14 @@ def _map_column(rows: DataFrame, source: str, target: str, convert) -> DataFrame
     return rows.mapInArrow(run, schema)
 
 
-def encode(docs: DataFrame, ranks_file: str, pattern: str = SPLIT_PATTERN) -> DataFrame:
-    """(doc_id, ids) of every document; ids are packed little-endian unsigned 32-bit integers.
+def encode(docs: DataFrame, ranks_file: str, pattern: str = SPLIT_PATTERN, carry: tuple[str, ...] = ()) -> DataFrame:
+    """(doc_id, ids) of every document and the columns of ``carry``; ids are packed little-endian unsigned 32-bit integers.
 
     ``ranks_file`` must exist on every worker.  Null text is encoded as empty.
     Each input row gives one output row, repeated rows and null ids included.
     """
-    return _map_column(docs.select("doc_id", "text"), "text", "ids", lambda text: _encoder(ranks_file, pattern).encode(text or ""))
+    rows = docs.select("doc_id", *carry, "text")
+    return _map_column(rows, "text", "ids", lambda text: _encoder(ranks_file, pattern).encode(text or ""))
 
 
 def decode(encoded: DataFrame, ranks_file: str) -> DataFrame:

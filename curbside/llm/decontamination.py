@@ -62,17 +62,25 @@ def find_contaminated(docs: DataFrame, items: DataFrame, containment: float = 0.
     sized = sets.select("item_id", "hashes", n.alias("n_shingles"), needed.alias("needed")).checkpoint()
     sketches = sized.select(F.explode(F.slice("hashes", F.lit(1), (n - F.col("needed") + 1).cast("int"))).alias("hash")).distinct()
 
-    texts = docs.select("doc_id", "text")
-    held = texts.select("doc_id", F.explode(shingle_hashes(F.col("text"))).alias("hash"))
-    suspects = _join_small(held, sketches, "hash", "left_semi").select("doc_id").distinct().checkpoint()
+    texts = docs.select(F.xxhash64("doc_id", "text").alias("key"), "doc_id", "text")  # ids may be null
+    held = texts.select("key", F.explode(shingle_hashes(F.col("text"))).alias("hash"))
+    suspects = _join_small(held, sketches, "hash", "left_semi").select("key").distinct().checkpoint()
 
-    suspect_texts = _join_small(texts, suspects, "doc_id", "left_semi")
-    suspect_hashes = suspect_texts.select("doc_id", F.explode(F.array_distinct(shingle_hashes(F.col("text")))).alias("hash"))
+    suspect_texts = _join_small(texts, suspects, "key", "left_semi")
+    suspect_hashes = suspect_texts.select("key", "doc_id", F.explode(F.array_distinct(shingle_hashes(F.col("text")))).alias("hash"))
     wanted = sized.select("item_id", "n_shingles", "needed", F.explode("hashes").alias("hash"))
     return (
         _join_small(suspect_hashes, wanted, "hash")
-        .groupBy("doc_id", "item_id", "n_shingles", "needed")
+        .groupBy("key", "doc_id", "item_id", "n_shingles", "needed")
         .agg(F.countDistinct("hash").alias("n_found"))
         .where(F.col("n_found") >= F.col("needed"))
         .select("doc_id", "item_id", "n_found", "n_shingles")
     )
+
+
+def without_contaminated(docs: DataFrame, items: DataFrame, containment: float = 0.8) -> DataFrame:
+    """The rows of ``docs`` that contain no item, with all their columns."""
+    key = F.xxhash64("doc_id", "text")
+    found = find_contaminated(docs.select(key.alias("doc_id"), "text"), items, containment)
+    found = found.select(F.col("doc_id").alias("__key")).distinct().checkpoint()
+    return _join_small(docs.withColumn("__key", key), found, "__key", "left_anti").drop("__key")

@@ -236,7 +236,7 @@ def _tile(*parts) -> F.Column:
 
 
 def join_similar(docs: DataFrame, percent: int = 80, tile_docs: int = TILE_DOCS) -> DataFrame:
-    """(doc_id, n_shingles, component_id) of every document.
+    """(doc_id, n_shingles, component_id, node) of every document; node is a hash of id and text.
 
     component_id is the smallest doc_id reachable by links, the document's own
     included.  Null text and text without words has no shingles and links with
@@ -297,4 +297,23 @@ def join_similar(docs: DataFrame, percent: int = 80, tile_docs: int = TILE_DOCS)
     joined = connected_components(all_nodes, links.union(alike))
     named = measured.join(joined, "node").select("doc_id", "n_shingles", "component", "node")
     smallest = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    return named.join(smallest, "component").select("doc_id", "n_shingles", "component_id")
+    return named.join(smallest, "component").select("doc_id", "n_shingles", "component_id", "node")
+
+
+def keep_one_of_each(docs: DataFrame, percent: int = 80) -> DataFrame:
+    """One row of each group of similar documents, the one with the smallest doc_id, with all its columns.
+
+    Documents without shingles are in no group and stay; exactly repeated rows count as one.
+    """
+    spark = docs.sparkSession
+    ensure_checkpoint_dir(spark)
+    rows = join_similar(docs, percent)
+    group = F.when(F.col("n_shingles") > 0, F.coalesce(F.col("component_id").cast("string"), F.lit(""))).otherwise(F.col("node").cast("string"))
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "node")).alias("first")
+    kept = rows.groupBy((F.col("n_shingles") > 0).alias("in_group"), group.alias("group")).agg(first, F.count("*").alias("rows"))
+    kept = kept.select(F.col("first.node").alias("__node")).checkpoint()
+    chosen = docs.withColumn("__node", F.xxhash64("doc_id", "text"))
+    chosen = chosen.join(F.broadcast(kept) if kept.count() <= BROADCAST_ROWS else kept, "__node", "left_semi")
+    if rows.groupBy("node").count().where("count > 1").limit(1).count():
+        chosen = chosen.dropDuplicates(["__node"])
+    return chosen.drop("__node")

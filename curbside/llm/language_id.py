@@ -22,6 +22,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 UNDETERMINED = "und"
 TRIGRAM_SLOTS = 1 << 15
@@ -187,8 +188,8 @@ def train(docs: DataFrame) -> LanguageModel:
     return LanguageModel([row["lang"] for row in rows], table)
 
 
-def identify(docs: DataFrame, model: LanguageModel, penalty: float = SWITCH_PENALTY) -> DataFrame:
-    """(doc_id, lang_pred, score, spans) of every document, judged by its whole text alone.
+def identify(docs: DataFrame, model: LanguageModel, penalty: float = SWITCH_PENALTY, carry: tuple[str, ...] = ()) -> DataFrame:
+    """(doc_id, lang_pred, score, spans) of every document and the columns of ``carry``, judged by its whole text alone.
 
     ``score`` is the share of the text's letters in spans of ``lang_pred``.  Null
     text, and text without letters, is ``und`` with score 0 and no spans.  Each
@@ -209,11 +210,14 @@ def identify(docs: DataFrame, model: LanguageModel, penalty: float = SWITCH_PENA
                 langs, scores, spans = zip(*shared.value.identify(texts[begin:stop], penalty))
                 spans = [[{"lang": a, "first_word": b, "n_words": c} for a, b, c in row] for row in spans]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(begin, stop - begin), pa.array(langs), pa.array(scores), pa.array(spans, span)],
-                    ["doc_id", "lang_pred", "score", "spans"],
+                    [
+                        batch.column(0).slice(begin, stop - begin), pa.array(langs), pa.array(scores), pa.array(spans, span),
+                        *(c.slice(begin, stop - begin) for c in batch.columns[2:]),
+                    ],
+                    ["doc_id", "lang_pred", "score", "spans", *carry],
                 )
                 begin = stop
 
-    id_type = docs.schema["doc_id"].dataType.simpleString()
-    schema = f"doc_id {id_type}, lang_pred string, score double, spans array<struct<lang:string,first_word:int,n_words:int>>"
-    return docs.select("doc_id", "text").mapInArrow(run, schema)
+    found = StructType.fromDDL("lang_pred string, score double, spans array<struct<lang:string,first_word:int,n_words:int>>")
+    schema = StructType([docs.schema["doc_id"], *found, *(docs.schema[c] for c in carry)])
+    return docs.select("doc_id", "text", *carry).mapInArrow(run, schema)
