@@ -24,8 +24,9 @@ from pyspark.sql import functions as F
 
 #: Split pattern that belongs to the rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Distinct space-delimited strings whose encodings a worker remembers.
-CACHE_ENTRIES = 1_000_000
+#: Words whose encodings a worker remembers, in two generations, and pairs of tokens.
+CACHE_WORDS = 400_000
+CACHE_PAIRS = 500_000
 OUTPUT_BYTES = 16_000_000
 
 
@@ -41,7 +42,7 @@ class Vocabulary:
         for token, rank in ranks.items():
             self.tokens[rank] = token
         self.longest = max(map(len, ranks), default=1)
-        self.pairs: dict[tuple[int, int], bool] = {}
+        self.pairs: dict[int, bool] = {}  # by left << 24 | right
         self._halves: dict[int, tuple[int, ...]] = {}
         #: Finds the tokens that end at each byte; bytes stand as characters 0 to 255.
         self.finder = ahocorasick.Automaton()
@@ -122,10 +123,11 @@ class PrefixTable:
             end = at + offset + 1
             if end <= begin or last[end] >= 0:
                 continue
-            pair = last[end - size], token
+            left = last[end - size]
+            pair = left << 24 | token
             fits = pairs.get(pair)
             if fits is None:
-                fits = pairs[pair] = v.may_follow(*pair)
+                fits = pairs[pair] = v.may_follow(left, token)
             if fits:
                 last[end] = token
                 if old is not None and end > edited:
@@ -178,6 +180,7 @@ class TextEncoder(dict):
         self.vocabulary = vocabulary
         self.find = regex.compile(pattern).findall
         self.edge_space = regex.compile(r"\s").match
+        self.older: dict[str, bytes] = {}
 
     def plain(self, text: str) -> bytes:
         ids = array("I")
@@ -188,6 +191,10 @@ class TextEncoder(dict):
         return ids.tobytes()
 
     def __missing__(self, word: str) -> bytes:
+        packed = self.older.get(word)
+        if packed is not None:
+            self[word] = packed
+            return packed
         if not word or self.edge_space(word[0]) or self.edge_space(word[-1]):
             raise _SpaceAtEdge
         packed = self.plain(" " + word)
@@ -197,8 +204,11 @@ class TextEncoder(dict):
 
     def encode(self, text: str) -> bytes:
         """Ids as packed little-endian unsigned 32-bit integers."""
-        if len(self) > CACHE_ENTRIES:
+        if 2 * len(self) > CACHE_WORDS:
+            self.older = dict(self)
             self.clear()
+        if len(self.vocabulary.pairs) > CACHE_PAIRS:
+            self.vocabulary.pairs.clear()
         first, *words = text.split(" ")
         try:
             if words and (not first or self.edge_space(first[-1])):

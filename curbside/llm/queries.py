@@ -13,7 +13,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curbside.llm import byte_bpe, decontamination, jaccard_join, language_id, passage_dedup, quality, token_counts, url_reputation, vector_dedup
+from curbside.llm import (
+    byte_bpe,
+    decontamination,
+    jaccard_join,
+    language_id,
+    passage_dedup,
+    quality,
+    suffix_dedup,
+    token_counts,
+    url_reputation,
+    vector_dedup,
+)
 
 PIECE_MODEL = "piece_bpe_32k.model"
 BYTE_RANKS = "byte_bpe_multi_50k.tiktoken"
@@ -35,6 +46,12 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def earlier_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bytes of each document, how many occur in earlier documents, and a digest of the rest."""
+    kept = suffix_dedup.remove_earlier_text(_table(spark, data_dir, "documents"))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality score of each document from a classifier that needs no labels, and whether to keep it."""
     return quality.score_quality(_table(spark, data_dir, "documents"))
