@@ -50,6 +50,11 @@ _STR_LIT = r"""(?:"(?:[^"\\\r\n]|\\.)*"|'(?:[^'\\\r\n]|\\.)*')"""
 _LIST_RE = rf"^{_WS}*\[{_WS}*(?:{_STR_LIT}{_WS}*(?:,{_WS}*{_STR_LIT}{_WS}*)*,?{_WS}*)?\]{_WS}*$"
 _SCALAR_RE = rf"^{_WS}*{_STR_LIT}{_WS}*$"
 
+# Parts of a literal's text: an escape, or text without any.
+_PART_RE = r"\\x[0-9a-fA-F]{2}|\\u[0-9a-fA-F]{4}|\\U[0-9a-fA-F]{8}|\\[0-7]{1,3}|\\.|[^\\]+"
+# What a backslash and one character stand for; other characters keep their backslash.
+ESCAPES = {"n": "\n", "t": "\t", "r": "\r", "a": "\a", "b": "\b", "f": "\f", "v": "\v", "\\": "\\", "'": "'", '"': '"'}
+
 # Creation and action times: 'YYYY-MM-DD HH:MM:SS', optional fraction, zone +HH or +HH:MM.
 _TS_RE = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,9})?[+-]\d{2}(:\d{2})?$"
 
@@ -105,6 +110,21 @@ def parse_utc_timestamp(c: Column | str) -> Column:
     return F.when(c.rlike(_TS_RE), c.try_cast("timestamp"))
 
 
+def wall_clock(instant: Column, tz: str = "UTC") -> Column:
+    """Date and time that clocks of the zone ``tz`` show, whatever the session's own zone."""
+    utc = F.timestamp_add("MICROSECOND", F.unix_micros(instant), F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
+    return utc if tz == "UTC" else F.convert_timezone(F.lit("UTC"), F.lit(tz), utc)
+
+
+def _resolve_escape(part: Column) -> Column:
+    """One escape of a Python string literal as the text it stands for; other text as it is."""
+    after = F.substring(part, 2, 1)
+    number = F.when(after.isin("x", "u", "U"), F.substring(part, F.lit(3), F.length(part))).when(after.between("0", "7"), F.conv(F.substring(part, F.lit(2), F.length(part)), 8, 16))
+    character = F.decode(F.unhex(F.lpad(number, 8, "0")), "UTF-32")
+    plain = F.try_element_at(F.create_map(*(F.lit(x) for pair in ESCAPES.items() for x in pair)), after)
+    return F.when(~part.startswith("\\") | (F.length(part) < 2), part).otherwise(F.coalesce(character, plain, part))
+
+
 def parse_violation_list(c: Column | str) -> Column:
     """Read a Python list of string literals, or one string literal, as array<string>.
 
@@ -113,10 +133,9 @@ def parse_violation_list(c: Column | str) -> Column:
     """
     c = F.col(c) if isinstance(c, str) else c
     tokens = F.regexp_extract_all(c, F.lit(_STR_LIT), 0)
-    elements = F.transform(
-        tokens,
-        lambda t: F.regexp_replace(F.substring(t, F.lit(2), F.length(t) - 2), r"\\(.)", "$1"),
-    )
+    inner = lambda t: F.substring(t, F.lit(2), F.length(t) - 2)
+    resolved = lambda t: F.array_join(F.transform(F.regexp_extract_all(inner(t), F.lit(_PART_RE), 0), _resolve_escape), "")
+    elements = F.transform(tokens, lambda t: F.when(t.contains("\\"), resolved(t)).otherwise(inner(t)))
     empty = F.array().cast("array<string>")
     return (
         F.when(c.isNull(), empty)

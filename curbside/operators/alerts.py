@@ -22,13 +22,20 @@ def severity(pred: F.Column) -> F.Column:
     )
 
 
-def predictive_alerts(forecast: DataFrame, thresholds: DataFrame, fallback: int = 10) -> DataFrame:
-    """Forecast rows strictly above their junction's threshold (0 if it has none).
+ALERT_SCHEMA = (
+    "junction_name string, date date, day_name string, hour int, predicted_violations int, recommended_officers int, severity string"
+)
+
+
+def predictive_alerts(forecast: DataFrame | None, thresholds: DataFrame, fallback: int = 10) -> DataFrame:
+    """Forecast rows strictly above their junction's threshold (0 if it has none); none without a forecast.
 
     If no row passes, the ``fallback`` highest forecasts are raised instead.
     The fallback is a second union branch gated by a one-row count, so the
     choice happens inside the plan without collecting anything.
     """
+    if forecast is None:
+        return thresholds.sparkSession.createDataFrame([], ALERT_SCHEMA)
     f = forecast.join(thresholds, "junction_name", "left").withColumn(
         "alert_threshold", F.coalesce("alert_threshold", F.lit(0.0))
     )

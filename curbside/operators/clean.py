@@ -13,6 +13,7 @@ from curbside.functions.expressions import (
     parse_utc_timestamp,
     parse_violation_list,
     severity_score,
+    wall_clock,
 )
 
 CLEAN_COLUMNS = [
@@ -28,11 +29,12 @@ CLEAN_COLUMNS = [
 NO_JUNCTION = "No Junction"
 
 
-def derive_clean_columns(raw: DataFrame, closed_col: str = "closed_date") -> DataFrame:
+def derive_clean_columns(raw: DataFrame, closed_col: str = "closed_date", tz: str = "UTC") -> DataFrame:
     """Add every derived column of the clean table to raw rows (no filtering).
 
     ``closed_col`` names the action-time column; if the export lacks it, every
-    action time is null and every row counts as unactioned.
+    action time is null and every row counts as unactioned.  Hour, date and the
+    other calendar columns are those of the zone ``tz``.
     """
     created = parse_utc_timestamp(F.col("created_datetime"))
     closed = parse_utc_timestamp(F.col(closed_col)) if closed_col in raw.columns else F.lit(None).cast("timestamp")
@@ -40,12 +42,13 @@ def derive_clean_columns(raw: DataFrame, closed_col: str = "closed_date") -> Dat
     lag = (F.unix_micros("action_taken_timestamp") - F.unix_micros("__created_ts")) / F.lit(3.6e9)
     vlist = parse_violation_list(F.col("violation_type"))
     ts = F.col("__created_ts")
-    d = F.to_date(ts)
+    clock = wall_clock(ts, tz)
+    d = clock.cast("date")
     return (
         df.withColumn("enforcement_lag_hours", lag.cast("double"))
         .withColumn("unactioned_violation", F.col("action_taken_timestamp").isNull())
-        .withColumn("hour", F.hour(ts).cast("int"))
-        .withColumn("day_of_week", F.date_format(ts, "EEEE"))
+        .withColumn("hour", F.hour(clock).cast("int"))
+        .withColumn("day_of_week", F.date_format(d, "EEEE"))
         .withColumn("day_num", F.weekday(d).cast("int"))
         .withColumn("week", F.coalesce(F.weekofyear(d), F.lit(0)).cast("int"))
         .withColumn("month", F.month(d).cast("int"))
@@ -59,13 +62,13 @@ def derive_clean_columns(raw: DataFrame, closed_col: str = "closed_date") -> Dat
     )
 
 
-def clean_violations(raw: DataFrame, closed_col: str = "closed_date") -> DataFrame:
+def clean_violations(raw: DataFrame, closed_col: str = "closed_date", tz: str = "UTC") -> DataFrame:
     """Approved rows (status exactly 'approved') with all derived columns.
 
     Repeated rows stay; description and closed_datetime are dropped.
     """
     approved = raw.filter(F.col("validation_status") == "approved")
-    return derive_clean_columns(approved, closed_col).select(*CLEAN_COLUMNS)
+    return derive_clean_columns(approved, closed_col, tz).select(*CLEAN_COLUMNS)
 
 
 def located(clean: DataFrame) -> DataFrame:

@@ -1,9 +1,9 @@
 """The hourly violation forecaster: boosted regression trees on MLlib.
 
 Training reads the persisted feature table; fitting is distributed by
-MLlib, scoring is a narrow ``transform``.  Trees are added until a seeded
-validation slice of the training rows stops improving (at most ``max_trees``),
-so the model size adapts to the data instead of always paying for the cap.
+MLlib, scoring is a narrow ``transform``.  The number of trees is chosen on a
+seeded validation slice of the training rows, so the model size adapts to the
+data instead of always paying for the cap.
 """
 
 from __future__ import annotations
@@ -25,9 +25,11 @@ MODEL_PARAMS = {
     "feature_sample": 0.7,
     "seed": SEED,
 }
-MIN_ROWS_PER_LEAF = 5
+MIN_ROWS_PER_LEAF = 20
 VALIDATION_SHARE = 0.1
-VALIDATION_TOL = 0.001
+#: Trees tried first, and the relative gain for which their number is doubled.
+FIRST_TREES = 20
+VALIDATION_GAIN = 0.01
 
 METRIC_COLUMNS = [
     "train_rows", "test_rows", "train_mae", "train_r2", "test_mae", "test_rmse", "test_r2", "test_mape", "accuracy",
@@ -40,25 +42,51 @@ def _validation_flag(seed: int) -> F.Column:
     return F.pmod(h, F.lit(1_000_000)) < F.lit(int(VALIDATION_SHARE * 1_000_000))
 
 
-def fit_forecaster(train: DataFrame, params: dict | None = None, early_stop: bool = True) -> PipelineModel:
-    """Fit the feature assembler and boosted trees on training rows (label ``violations``)."""
-    p = {**MODEL_PARAMS, **(params or {})}
-    data = train.withColumn("label", F.col("violations").cast("double"))
-    extra = {}
-    if early_stop:
-        data = data.withColumn("_is_val", _validation_flag(int(p["seed"])))
-        extra = {"validationIndicatorCol": "_is_val", "validationTol": VALIDATION_TOL}
+def _boosted(data: DataFrame, p: dict, trees: int) -> PipelineModel:
     gbt = GBTRegressor(
         featuresCol="features", labelCol="label", predictionCol="prediction",
-        maxIter=int(p["trees"]), maxDepth=int(p["max_depth"]), stepSize=float(p["step"]),
+        maxIter=trees, maxDepth=int(p["max_depth"]), stepSize=float(p["step"]),
         subsamplingRate=float(p["row_sample"]), featureSubsetStrategy=str(p["feature_sample"]),
         minInstancesPerNode=MIN_ROWS_PER_LEAF, seed=int(p["seed"]), lossType="squared", maxBins=64,
-        cacheNodeIds=True, checkpointInterval=10, **extra,
+        cacheNodeIds=True, checkpointInterval=10,
     )
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features", handleInvalid="keep")
     return Pipeline(stages=[assembler, gbt]).fit(data)
 
 
+def choose_tree_count(data: DataFrame, p: dict) -> int:
+    """Number of trees with the least error on a seeded validation slice.
+
+    The ensemble is doubled as long as its later half still lowers that error
+    by VALIDATION_GAIN, so single trees that do not help never end the search.
+    """
+    held = _validation_flag(int(p["seed"]))
+    fit_rows, check_rows = data.filter(~held), data.filter(held)
+    trees, best = min(FIRST_TREES, int(p["trees"])), float("inf")
+    while True:
+        assembler, boosted = _boosted(fit_rows, p, trees).stages
+        errors = boosted.evaluateEachIteration(assembler.transform(check_rows), "squared")
+        least = min(errors)
+        if trees >= int(p["trees"]) or not least < best * (1 - VALIDATION_GAIN):
+            return max(2, errors.index(least) + 1) if errors else trees
+        trees, best = min(2 * trees, int(p["trees"])), least
+
+
+def fit_forecaster(train: DataFrame, params: dict | None = None, early_stop: bool = True) -> PipelineModel:
+    """Fit the feature assembler and boosted trees on all training rows (label ``violations``).
+
+    With ``early_stop`` the number of trees is chosen on a validation slice
+    first; the model is then fitted on every row, that slice included.
+    """
+    p = {**MODEL_PARAMS, **(params or {})}
+    data = train.withColumn("label", F.col("violations").cast("double")).cache()
+    try:
+        choose = early_stop and data.filter(_validation_flag(int(p["seed"]))).limit(1).count() > 0
+        return _boosted(data, p, choose_tree_count(data, p) if choose else int(p["trees"]))
+    finally:
+        data.unpersist()
+
+
 def score(model: PipelineModel, rows: DataFrame) -> DataFrame:
     """Unrounded predictions as ``predicted``; model helper columns are dropped."""
     out = model.transform(rows).withColumnRenamed("prediction", "predicted")

@@ -357,7 +357,8 @@ def _metrics_record(p: Pipeline) -> DataFrame:
     )
     base = base.select(F.transform("_b", lambda s: F.struct(s["Method"].alias("Method"), s["MAE"].alias("MAE"))).alias(
         "baselines"), "improvement_pct")
-    params = F.create_map(*[x for k, v in fc.MODEL_PARAMS.items() for x in (F.lit(k), F.lit(str(v)))])
+    used = {**fc.MODEL_PARAMS, "trees": p.model().stages[-1].getNumTrees}
+    params = F.create_map(*[x for k, v in used.items() for x in (F.lit(k), F.lit(str(v)))])
     from curbside.functions.frames import with_scalars
 
     return with_scalars(m.select(F.struct(*fc.METRIC_COLUMNS).alias("metrics")), base).select(

@@ -58,11 +58,12 @@ def run_full_refresh(spark: SparkSession, data_dir: str, run: str | None = None)
     spark.conf.set(RUN_CONF, run)
     try:
         p = Pipeline(spark, data_dir)
+        # Asked before anything runs: an early job may build a later job's stage.
+        done = {name: p.store.done(name) for name, _ in REFRESH_ORDER}
         status = []
         for name, job in REFRESH_ORDER:
-            was_done = p.store.done(name)
             job(spark, data_dir)
-            status.append((name, "resumed" if was_done else "computed", p.store.path(name)))
+            status.append((name, "resumed" if done[name] else "computed", p.store.path(name)))
         report_done = p.store.done("dashboard_report")
         if not report_done:
             from curbside.sources.stages import write_json_record

@@ -1,6 +1,6 @@
-"""The dashboard report: one nested record with eighteen capped sections.
+"""The dashboard report: one nested record with eighteen sections.
 
-Each section is a capped, ordered stage table folded into one array of
+Each section is a small or capped, ordered stage table folded into one array of
 structs (``collect_list`` of at most the cap, sorted by an explicit order
 key), so no section carries more than its cap through a single task.  The
 full tables stay in the stage store.
@@ -23,15 +23,19 @@ CAPS = {
     "vehicle_breakdown": 10,
     "forecast_junctions": 5,
     "per_hotspot": 50,
-    "deployment_schedule": 200,
     "hourly_pattern": 240,
-    "daily_trend": 3660,
 }
 
 
-def _section(df: DataFrame, name: str, order: list, cap: int) -> DataFrame:
-    """Fold the first ``cap`` rows of ``df`` (by ``order``) into one array column ``name``."""
-    ranked = df.withColumn("_pos", F.row_number().over(Window.orderBy(*order))).filter(F.col("_pos") <= cap)
+def _section(df: DataFrame, name: str, order: list, cap: int | None) -> DataFrame:
+    """Fold the first ``cap`` rows of ``df`` (by ``order``) into one array column ``name``.
+
+    No cap is for tables whose size does not follow the input: one row per day,
+    or per forecast hour of five junctions.
+    """
+    ranked = df.withColumn("_pos", F.row_number().over(Window.orderBy(*order)))
+    if cap is not None:
+        ranked = ranked.filter(F.col("_pos") <= cap)
     payload = [c for c in df.columns]
     return ranked.agg(
         F.transform(
@@ -64,8 +68,8 @@ def report_bundle(p: Pipeline) -> DataFrame:
         _section(preds, "predictions", ["junction_name", "date", "hour"], CAPS["forecast_junctions"] * 168),
         _section(profiles.vehicle_type_counts(clean), "vehicle_breakdown", [F.desc("violations"), "vehicle_type"],
                  CAPS["vehicle_breakdown"]),
-        _section(profiles.daily_trend(clean), "daily_trend", ["date"], CAPS["daily_trend"]),
-        _section(p.cii(), "cii_scores", [F.desc("CII"), "cluster_id"], CAPS["per_hotspot"]),
+        _section(profiles.daily_trend(clean), "daily_trend", ["date"], None),
+        _section(jobs.cii_with_mode(spark, d), "cii_scores", [F.desc("CII"), "cluster_id"], CAPS["per_hotspot"]),
         _section(jobs.epi_rankings_model(spark, d), "epi_rankings", ["rank"], CAPS["per_hotspot"]),
         _section(jobs.roi_simulation(spark, d), "roi_simulation", [F.desc("expected_relief_pct"), "cluster_id"],
                  CAPS["per_hotspot"]),
@@ -74,7 +78,7 @@ def report_bundle(p: Pipeline) -> DataFrame:
         _section(alerts, "predictive_alerts", [F.desc("predicted_violations"), "junction_name", "date", "hour"],
                  CAPS["predictive_alerts"]),
         _section(sched, "deployment_schedule", ["date", "hour", F.desc("officers_needed"), "junction_name"],
-                 CAPS["deployment_schedule"]),
+                 None),
         _section(jobs.feature_importance(spark, d), "feature_importance", [F.desc("importance"), "feature"], 23),
         _section(jobs.center_validation(spark, d), "center_validation", [F.desc("divergence"), "cluster_id"],
                  CAPS["per_hotspot"]),

@@ -17,9 +17,12 @@ from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 STAGE_DIR_CONF = "spark.curbside.stageDir"
+#: Tables whose files decide whether stored stages are still current.
+INPUT_TABLES = ("violations", "geo_attributes", "geo_incoming")
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
@@ -43,11 +46,26 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
 
 def stage_root(spark: SparkSession) -> str:
-    """Folder under which stage tables are written."""
+    """Folder under which stage tables are written.
+
+    It follows the configured folders, not the session's own checkpoint folder
+    (which Spark names anew each time), so a later session finds the same stages.
+    """
     root = spark.conf.get(STAGE_DIR_CONF, None)
     if root:
         return root.rstrip("/")
-    return ensure_checkpoint_dir(spark).rstrip("/") + "/curbside-stages"
+    shared = spark.conf.get("spark.checkpoint.dir", None) or ensure_checkpoint_dir(spark)
+    return shared.rstrip("/") + "/curbside-stages"
+
+
+def input_fingerprint(spark: SparkSession, data_dir: str, tables: tuple[str, ...]) -> str:
+    """Hash of the path, length and modification time of every file of the input tables."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(data_dir)
+    wanted = F.col("path").rlike(rf"/({'|'.join(tables)})\.parquet(/|$)")
+    seen = files.where(wanted).agg(
+        F.count("*").alias("n"), F.bit_xor(F.xxhash64("path", "length", "modificationTime")).alias("hash")
+    ).first()
+    return f"{seen['n']}-{(seen['hash'] or 0) & 0xFFFFFFFFFFFFFFFF:016x}"
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -83,7 +101,10 @@ def write_json_record(df: DataFrame, path: str) -> None:
 
 
 class StageStore:
-    """Write-once stage tables for one input folder, keyed by a run name."""
+    """Write-once stage tables for one state of an input folder, keyed by a run name.
+
+    When the input's files change, the key does too, and stages are built anew.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -92,7 +113,8 @@ class StageStore:
     @classmethod
     def for_input(cls, spark: SparkSession, data_dir: str, run: str | None = None) -> "StageStore":
         """Store of one session (default) or of a named, resumable run."""
-        key = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:16]
+        state = data_dir.rstrip("/") + input_fingerprint(spark, data_dir, INPUT_TABLES)
+        key = hashlib.sha1(state.encode()).hexdigest()[:16]
         run = run or ("app-" + spark.sparkContext.applicationId)
         return cls(spark, f"{stage_root(spark)}/{run}/{key}")
 

@@ -119,10 +119,10 @@ def geo_key_columns(df: DataFrame) -> DataFrame:
     return df.withColumn("lat_e4", parse_e4(parts.getItem(0))).withColumn("lon_e4", parse_e4(parts.getItem(1)))
 
 
-def read_optional(spark: SparkSession, path: str, schema: StructType, reader: str = "parquet") -> DataFrame:
+def read_optional(spark: SparkSession, path: str, schema: StructType, reader: str = "parquet", **options) -> DataFrame:
     """Read a table by declared schema; an absent path gives an empty typed table."""
     try:
-        return getattr(spark.read.schema(schema), reader)(path)
+        return getattr(spark.read.schema(schema), reader)(path, **options)
     except AnalysisException as e:
         if "PATH_NOT_FOUND" in str(e) or "Path does not exist" in str(e):
             return spark.createDataFrame([], schema)
@@ -138,3 +138,14 @@ def read_geo_attributes(spark: SparkSession, path: str) -> DataFrame:
 def read_geo_incoming(spark: SparkSession, path: str) -> DataFrame:
     """Freshly fetched road attributes; a missing table is an empty table."""
     return read_optional(spark, path, GEO_INCOMING_SCHEMA)
+
+
+def read_geo_json(spark: SparkSession, path: str) -> DataFrame:
+    """The road lookup from one JSON document with a member for each coordinate key; empty if absent.
+
+    The document is one JSON value, so one task parses it.
+    """
+    text = read_optional(spark, path, StructType().add("value", "string"), reader="text", wholetext=True)
+    kind = "map<string, struct<road_class: string, nearby_poi_type: string, poi_distance_m: double>>"
+    rows = text.select(F.explode(F.from_json("value", kind)).alias("geo_key", "v")).select("geo_key", "v.*")
+    return geo_key_columns(rows).select("geo_key", "lat_e4", "lon_e4", "road_class", "nearby_poi_type", "poi_distance_m")

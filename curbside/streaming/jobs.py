@@ -13,6 +13,8 @@ stage store, so calling the job again resumes from the committed offsets.
 
 from __future__ import annotations
 
+import hashlib
+
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,9 +30,10 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
+from curbside.functions.expressions import wall_clock
 from curbside.operators.clean import NO_JUNCTION, clean_violations
 from curbside.operators.quality import split_quarantine
-from curbside.plans.context import Pipeline
+from curbside.sources.stages import stage_root
 from curbside.sources.tables import VIOLATIONS_SCHEMA
 from curbside.streaming.sinks import read_appended, read_latest, run_to_end
 
@@ -65,9 +68,11 @@ def _source(spark: SparkSession, data_dir: str, source: str | None) -> DataFrame
     return violation_stream(spark, data_dir.rstrip("/"), file_glob="violations.parquet")
 
 
-def _locations(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str]:
-    store = Pipeline(spark, data_dir).store
-    return store.path(f"streams/{name}/table"), store.path(f"streams/{name}/checkpoint")
+def _locations(spark: SparkSession, data_dir: str, name: str, source: str | None = None) -> tuple[str, str]:
+    """Table and checkpoint folders of a job over one source; a later session finds the same ones."""
+    key = hashlib.sha1((source or data_dir).rstrip("/").encode()).hexdigest()[:16]
+    folder = f"{stage_root(spark)}/streams/{key}/{name}"
+    return f"{folder}/table", f"{folder}/checkpoint"
 
 
 def ingest_clean(stream: DataFrame, sink: str, checkpoint: str) -> None:
@@ -77,7 +82,7 @@ def ingest_clean(stream: DataFrame, sink: str, checkpoint: str) -> None:
 
 def violations_stream_ingest(spark: SparkSession, data_dir: str, source: str | None = None) -> DataFrame:
     """Keep the clean table current from the violation stream (append, exactly once)."""
-    sink, ckpt = _locations(spark, data_dir, "clean")
+    sink, ckpt = _locations(spark, data_dir, "clean", source)
     stream = _source(spark, data_dir, source)
     ingest_clean(stream, sink, ckpt)
     schema = clean_violations(spark.createDataFrame([], VIOLATIONS_SCHEMA)).schema
@@ -106,7 +111,7 @@ def junction_hour_counts(stream: DataFrame, lateness: str | None = None) -> Data
 
 def streaming_junction_hour_counts(spark: SparkSession, data_dir: str, source: str | None = None) -> DataFrame:
     """Hourly counts per junction from event-time windows, late rows included."""
-    sink, ckpt = _locations(spark, data_dir, "junction_hour")
+    sink, ckpt = _locations(spark, data_dir, "junction_hour", source)
     run_to_end(junction_hour_counts(_source(spark, data_dir, source)), sink, ckpt, mode="update")
     schema = StructType([
         StructField("junction_name", StringType()), StructField("window_start", TimestampType()),
@@ -128,7 +133,7 @@ def station_running_stats(stream: DataFrame) -> DataFrame:
 
 def streaming_station_running_stats(spark: SparkSession, data_dir: str, source: str | None = None) -> DataFrame:
     """Running caseload totals per station (update mode, upserted)."""
-    sink, ckpt = _locations(spark, data_dir, "station_stats")
+    sink, ckpt = _locations(spark, data_dir, "station_stats", source)
     run_to_end(station_running_stats(_source(spark, data_dir, source)), sink, ckpt, mode="update")
     schema = StructType([
         StructField("police_station", StringType()), StructField("violations", LongType()),
@@ -145,12 +150,12 @@ def daily_counts(stream: DataFrame, lateness: str | None = None) -> DataFrame:
     """Violations per event-time day; see ``_bounded`` for ``lateness``."""
     c = _bounded(clean_violations(stream).filter(F.col("created_datetime").isNotNull()), lateness)
     g = c.groupBy(F.window("created_datetime", "1 day").alias("w")).agg(F.count(F.lit(1)).alias("violations"))
-    return g.select(F.to_date(F.col("w.start")).alias("date"), F.col("violations").cast("long"))
+    return g.select(wall_clock(F.col("w.start")).cast("date").alias("date"), F.col("violations").cast("long"))
 
 
 def streaming_daily_trend(spark: SparkSession, data_dir: str, source: str | None = None) -> DataFrame:
     """Daily approved counts from one-day event-time windows, late rows in their own day."""
-    sink, ckpt = _locations(spark, data_dir, "daily")
+    sink, ckpt = _locations(spark, data_dir, "daily", source)
     run_to_end(daily_counts(_source(spark, data_dir, source)), sink, ckpt, mode="update")
     schema = StructType([StructField("date", DateType()),
                          StructField("violations", LongType())])
@@ -161,7 +166,7 @@ _CROSS_OUT = StructType([
     StructField("junction_name", StringType()), StructField("crossed_at", TimestampType()),
     StructField("total_rows", LongType()),
 ])
-_CROSS_STATE = StructType([StructField("earliest", StringType()), StructField("total", LongType())])
+_CROSS_STATE = StructType([StructField("earliest", ArrayType(LongType())), StructField("total", LongType())])
 
 
 _PARTIAL = StructType([
@@ -202,19 +207,16 @@ def threshold_crossings(stream: DataFrame, k: int = HOTSPOT_THRESHOLD) -> DataFr
         """Keep a junction's k earliest creation times and its row count (bounded state)."""
         (name,) = key
         if state.exists:
-            kept_txt, total = state.get
-            kept = pd.to_datetime(pd.Series(kept_txt.split(",") if kept_txt else [], dtype="object"))
+            kept, total = list(state.get[0]), state.get[1]
         else:
-            kept, total = pd.Series([], dtype="datetime64[us]"), 0
-        parts = [kept]
+            kept, total = [], 0
         for b in batches:
             total += int(b["n"].sum())
-            parts.append(b["created_datetime"].nsmallest(k))
-        parts = [x for x in parts if len(x)]
-        merged = pd.concat(parts, ignore_index=True).sort_values().head(k) if parts else kept
-        state.update((",".join(t.isoformat() for t in merged), int(total)))
+            kept += b["created_datetime"].astype("datetime64[us]").astype("int64").tolist()
+        kept = sorted(kept)[:k]
+        state.update((kept, int(total)))
         if total >= k:
-            yield pd.DataFrame({"junction_name": [name], "crossed_at": [merged.iloc[k - 1]],
+            yield pd.DataFrame({"junction_name": [name], "crossed_at": pd.to_datetime([kept[k - 1]], unit="us"),
                                 "total_rows": [int(total)]})
 
     c = clean_violations(stream).filter(
@@ -229,7 +231,7 @@ def threshold_crossings(stream: DataFrame, k: int = HOTSPOT_THRESHOLD) -> DataFr
 
 def streaming_hotspot_threshold_crossings(spark: SparkSession, data_dir: str, source: str | None = None) -> DataFrame:
     """When each named junction reached ten located violations (the 10th earliest creation time)."""
-    sink, ckpt = _locations(spark, data_dir, "crossings")
+    sink, ckpt = _locations(spark, data_dir, "crossings", source)
     run_to_end(threshold_crossings(_source(spark, data_dir, source)), sink, ckpt, mode="update")
     return read_latest(spark, sink, _CROSS_OUT, ["junction_name"])
 
@@ -243,8 +245,8 @@ _QUARANTINE_SCHEMA = StructType([
 
 def streaming_quarantine(spark: SparkSession, data_dir: str, source: str | None = None) -> DataFrame:
     """Split the stream: quarantined rows (with reasons) to their table, valid rows on to cleaning."""
-    q_sink, q_ckpt = _locations(spark, data_dir, "quarantine")
-    v_sink, v_ckpt = _locations(spark, data_dir, "quarantine_passed")
+    q_sink, q_ckpt = _locations(spark, data_dir, "quarantine", source)
+    v_sink, v_ckpt = _locations(spark, data_dir, "quarantine_passed", source)
     bad, good = split_quarantine(_source(spark, data_dir, source))
     run_to_end(bad.select("id", "created_datetime", "validation_status", "reasons"), q_sink, q_ckpt)
     run_to_end(good, v_sink, v_ckpt)

@@ -109,11 +109,19 @@ def test_report_sections_are_capped(spark, folder):
     for name, cap in CAPS.items():
         if name in rep.columns:
             assert len(rows[0][name] or []) <= cap
+    shifts = jobs.deployment_schedule_model(spark, folder).filter("officers_needed >= 1")
+    key = lambda r: (r.junction_name, r.date, r.hour, r.officers_needed)
+    assert sorted(map(key, rows[0].deployment_schedule)) == sorted(map(key, shifts.collect()))
+    days = jobs.daily_trend(spark, folder).collect()
+    assert [r.date for r in rows[0].daily_trend] == sorted(r.date for r in days)
+    modes = {r.cluster_id: r.enforcement_mode for r in jobs.enforcement_mode(spark, folder).collect()}
+    assert all(r.enforcement_mode == modes.get(r.cluster_id, r.enforcement_mode) for r in rows[0].cii_scores)
 
 
 def test_forecaster_beats_the_naive_baseline_on_held_out_rows(spark, sf_mid):
     metrics = jobs.train_forecaster(spark, sf_mid).collect()[0]
     base = {r.Method: r.MAE for r in jobs.baseline_comparison(spark, sf_mid).collect()}
+    assert Pipeline(spark, sf_mid).model().stages[-1].getNumTrees > 1
     assert metrics.test_rows > 0 and metrics.train_rows > 3 * metrics.test_rows
     assert base["Model"] < base["Naive (junction avg)"]
     assert math.isclose(metrics.test_mae, base["Model"], rel_tol=1e-6, abs_tol=1e-3)
