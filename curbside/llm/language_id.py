@@ -102,7 +102,7 @@ class LanguageModel:
             self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
             slots, number, script, count = _word_trigrams(new)
             scores = np.stack([np.bincount(number, column[slots], len(new)) for column in self.log.T], 1)
-            scores += self.ruled_out[script] * (count > 0)[:, None]
+            scores = scores.astype(float) + self.ruled_out[script] * (count > 0)[:, None]
             self.scores = np.concatenate([self.scores, scores.astype(np.float32)])
             self.letters = np.concatenate([self.letters, count])
         return np.fromiter((row for words in texts for row in map(self.known.__getitem__, words)), np.int64)
@@ -139,6 +139,8 @@ class LanguageModel:
 
     def identify(self, texts: list[str | None], penalty: float = SWITCH_PENALTY) -> list[tuple[str, float, list]]:
         """(language, share of the letters in its spans, spans) of each text; a span is (lang, first_word, n_words)."""
+        if not self.languages:
+            return [(UNDETERMINED, 0.0, [])] * len(texts)
         split = [(text or "").split() for text in texts]
         labels, letters = self.label_words(split, penalty)
         out, begin = [], 0
@@ -146,7 +148,7 @@ class LanguageModel:
             own, weight = labels[begin : begin + len(words)], letters[begin : begin + len(words)]
             begin += len(words)
             total = weight.sum()
-            if not total or not self.languages:
+            if not total:
                 out.append((UNDETERMINED, 0.0, []))
                 continue
             share = np.bincount(own, weight, len(self.languages)) / total

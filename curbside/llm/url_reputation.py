@@ -58,7 +58,8 @@ def _shrunk(groups: DataFrame, parent_mean: str, n: str = "n", good: str = "good
     mean, spread = F.col(parent_mean), F.col(parent_mean) * (1 - F.col(parent_mean))
     excess = F.sum((F.col(good) - F.col(n) * mean) ** 2 - F.col(n) * spread)
     alike = F.coalesce(excess / F.nullif(F.sum(F.col(n) * (F.col(n) - 1) * spread), F.lit(0.0)), F.lit(0.0))
-    strength = 1 / F.least(F.greatest(alike, F.lit(0.001)), F.lit(0.9)) - 1
+    # At least the weight of one page, so a single outcome never decides alone.
+    strength = 1 / F.least(F.greatest(alike, F.lit(0.001)), F.lit(0.5)) - 1
     with_strength = with_scalars(groups, groups.agg(strength.alias("__strength")))
     return with_strength.select(
         *groups.columns,
