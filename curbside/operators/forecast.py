@@ -28,7 +28,7 @@ MODEL_PARAMS = {
 MIN_ROWS_PER_LEAF = 20
 VALIDATION_SHARE = 0.1
 #: Trees tried first, and the relative gain for which their number is doubled.
-FIRST_TREES = 20
+FIRST_TREES = 8
 VALIDATION_GAIN = 0.01
 
 METRIC_COLUMNS = [
@@ -62,14 +62,14 @@ def choose_tree_count(data: DataFrame, p: dict) -> int:
     """
     held = _validation_flag(int(p["seed"]))
     fit_rows, check_rows = data.filter(~held), data.filter(held)
-    trees, best = min(FIRST_TREES, int(p["trees"])), float("inf")
+    trees = min(FIRST_TREES, int(p["trees"]))
     while True:
         assembler, boosted = _boosted(fit_rows, p, trees).stages
         errors = boosted.evaluateEachIteration(assembler.transform(check_rows), "squared")
-        least = min(errors)
-        if trees >= int(p["trees"]) or not least < best * (1 - VALIDATION_GAIN):
-            return max(2, errors.index(least) + 1) if errors else trees
-        trees, best = min(2 * trees, int(p["trees"])), least
+        half = (len(errors) + 1) // 2
+        if trees >= int(p["trees"]) or min(errors) > min(errors[:half]) * (1 - VALIDATION_GAIN):
+            return max(2, errors.index(min(errors)) + 1)
+        trees = min(2 * trees, int(p["trees"]))
 
 
 def fit_forecaster(train: DataFrame, params: dict | None = None, early_stop: bool = True) -> PipelineModel:
