@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from curbside.plans import jobs
 from curbside.plans.context import RUN_CONF, Pipeline
+from curbside.sources.stages import INPUT_STATE_CONF, INPUT_TABLES, input_fingerprint
 
 # Stages in dependency order: (stage name, job that builds it).
 REFRESH_ORDER = [
@@ -56,6 +57,7 @@ def run_full_refresh(spark: SparkSession, data_dir: str, run: str | None = None)
     run = run or "refresh-" + hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
     previous = spark.conf.get(RUN_CONF, None)
     spark.conf.set(RUN_CONF, run)
+    spark.conf.set(INPUT_STATE_CONF, input_fingerprint(spark, data_dir, INPUT_TABLES))
     try:
         p = Pipeline(spark, data_dir)
         # Asked before anything runs: an early job may build a later job's stage.
@@ -71,6 +73,7 @@ def run_full_refresh(spark: SparkSession, data_dir: str, run: str | None = None)
             write_json_record(jobs.dashboard_report(spark, data_dir), p.store.path("dashboard_report"))
         status.append(("dashboard_report", "resumed" if report_done else "computed", p.store.path("dashboard_report")))
     finally:
+        spark.conf.unset(INPUT_STATE_CONF)
         if previous is None:
             spark.conf.unset(RUN_CONF)
         else:

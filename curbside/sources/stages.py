@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 STAGE_DIR_CONF = "spark.curbside.stageDir"
+# Set while several jobs of one run work on the same state of their input.
+INPUT_STATE_CONF = "spark.curbside.inputState"
 #: Tables whose files decide whether stored stages are still current.
 INPUT_TABLES = ("violations", "geo_attributes", "geo_incoming")
 
@@ -62,7 +64,7 @@ def input_fingerprint(spark: SparkSession, data_dir: str, tables: tuple[str, ...
     """Hash of the path, length and modification time of every file of the input tables."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(data_dir)
     wanted = F.col("path").rlike(rf"/({'|'.join(tables)})\.parquet(/|$)")
-    seen = files.where(wanted).agg(
+    seen = files.where(wanted).coalesce(1).agg(
         F.count("*").alias("n"), F.bit_xor(F.xxhash64("path", "length", "modificationTime")).alias("hash")
     ).first()
     return f"{seen['n']}-{(seen['hash'] or 0) & 0xFFFFFFFFFFFFFFFF:016x}"
@@ -113,7 +115,8 @@ class StageStore:
     @classmethod
     def for_input(cls, spark: SparkSession, data_dir: str, run: str | None = None) -> "StageStore":
         """Store of one session (default) or of a named, resumable run."""
-        state = data_dir.rstrip("/") + input_fingerprint(spark, data_dir, INPUT_TABLES)
+        known = spark.conf.get(INPUT_STATE_CONF, None)
+        state = data_dir.rstrip("/") + (known or input_fingerprint(spark, data_dir, INPUT_TABLES))
         key = hashlib.sha1(state.encode()).hexdigest()[:16]
         run = run or ("app-" + spark.sparkContext.applicationId)
         return cls(spark, f"{stage_root(spark)}/{run}/{key}")
