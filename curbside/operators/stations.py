@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbside.functions.frames import with_scalars
@@ -94,13 +94,31 @@ def station_hour_profile(clean: DataFrame) -> DataFrame:
 
 
 def station_lag_percentiles(clean: DataFrame) -> DataFrame:
-    """Exact median and 90th percentile of lag per station (linear interpolation)."""
+    """Exact median and 90th percentile of lag per station (linear interpolation).
+
+    Equal lags are counted first; running totals of the sorted counts then show
+    which lag stands at a rank.  The sort can spill, so a busy station needs no
+    table of its values in memory.
+    """
     s = clean.filter(F.col("police_station").isNotNull() & F.col("enforcement_lag_hours").isNotNull())
-    return s.groupBy("police_station").agg(
-        F.count(F.lit(1)).cast("long").alias("actioned"),
-        F.percentile("enforcement_lag_hours", 0.5).alias("lag_p50"),
-        F.percentile("enforcement_lag_hours", 0.9).alias("lag_p90"),
-        F.avg("enforcement_lag_hours").alias("lag_mean"),
+    station, lag = Window.partitionBy("police_station"), F.col("enforcement_lag_hours")
+    ranked = (
+        s.groupBy("police_station", "enforcement_lag_hours").agg(F.count(F.lit(1)).alias("n"))
+        .withColumn("_end", F.sum("n").over(station.orderBy("enforcement_lag_hours")))
+        .withColumn("_total", F.sum("n").over(station))
+    )
+
+    def percentile(q: float) -> Column:
+        place = F.lit(q) * (F.col("_total") - 1)
+        at = lambda rank: F.max(F.when((rank >= F.col("_end") - F.col("n")) & (rank < F.col("_end")), lag))
+        low, high = at(F.floor(place)), at(F.ceil(place))
+        return low + (high - low) * F.max(place - F.floor(place))
+
+    return ranked.groupBy("police_station").agg(
+        F.sum("n").cast("long").alias("actioned"),
+        percentile(0.5).alias("lag_p50"),
+        percentile(0.9).alias("lag_p90"),
+        (F.sum(lag * F.col("n")) / F.sum("n")).alias("lag_mean"),
     )
 
 
