@@ -16,7 +16,9 @@ groups.  The join runs in three steps.
     document whose whole group is already joined is not asked again.
 3.  Linked documents are closed over to components.
 
-Identical sets are represented by one document, so copies cost nothing extra.
+A node is a distinct shingle set, named by a hash of it, so copies cost nothing
+extra.  Every task reduces the connections it finds to stars around the smallest
+node, which leaves the component rounds little to do.
 """
 
 from __future__ import annotations
@@ -48,6 +50,26 @@ def shingles(text: str | None) -> np.ndarray:
     return np.unique(windows(codes, min(SHINGLE_WORDS, max(len(codes), 1))))
 
 
+def set_name(found: np.ndarray) -> int:
+    """64-bit hash of a shingle set."""
+    both = np.array([mix(found).sum(), np.bitwise_xor.reduce(found) + np.uint64(len(found))], np.uint64)
+    return int((mix(both) * np.array([1, 3], np.uint64)).sum().astype(np.int64))
+
+
+def stars(a: np.ndarray, b: np.ndarray) -> pa.Table:
+    """(src, dst): every node of the edges a-b, but the smallest of its component, and that smallest one."""
+    names, ends = np.unique(np.concatenate([a, b]).astype(np.int64), return_inverse=True)
+    a, b = ends[: len(a)], ends[len(a) :]
+    head = np.arange(len(names))
+    while (apart := head[a] != head[b]).any():
+        a, b = head[a[apart]], head[b[apart]]
+        np.minimum.at(head, np.maximum(a, b), np.minimum(a, b))
+        while (further := head[head]).tobytes() != head.tobytes():
+            head = further
+    led = head != np.arange(len(names))
+    return pa.table({"src": names[led], "dst": names[head[led]]})
+
+
 class Similarity:
     """Jaccard index of at least percent/100, in whole numbers."""
 
@@ -160,14 +182,14 @@ def search_tile(sets: list[np.ndarray], similarity: Similarity) -> list[tuple[in
 
 
 def _candidate_edges(texts: DataFrame, similarity: Similarity, largest: int, buckets: int) -> DataFrame:
-    """(src, dst): each document with a signature and the smallest document with the same one."""
+    """(src, dst) edges that connect all nodes with a common signature."""
     classes = size_classes(similarity, largest)
     starts = np.array([c[0] for c in classes])
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         nodes: list[int] = []
         held: list[np.ndarray] = []
-        seen: set[bytes] = set()
+        seen: set[int] = set()
 
         def packed() -> Iterator[pa.RecordBatch]:
             keys = np.concatenate(held)
@@ -181,11 +203,11 @@ def _candidate_edges(texts: DataFrame, similarity: Similarity, largest: int, buc
             yield pa.RecordBatch.from_pylist([dict(zip(PACKED.names, row)) for row in rows], PACKED)
 
         for batch in batches:
-            for node, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+            for text in batch.column(0).to_pylist():
                 found = shingles(text)
-                if not len(found) or (same := found[:64].tobytes() + len(found).to_bytes(8, "big") + found.sum().tobytes()) in seen:
+                if not len(found) or (node := set_name(found)) in seen:
                     continue
-                seen.add(same)
+                seen.add(node)
                 nodes.append(node)
                 held.append(signatures(found, classes, starts))
                 if len(held) % 256 == 0 and sum(map(len, held)) > SEND_SIGNATURES:
@@ -203,31 +225,37 @@ def _candidate_edges(texts: DataFrame, similarity: Similarity, largest: int, buc
         order = np.argsort(keys)
         keys, nodes = keys[order], nodes[order]
         at = runs(keys)
-        heads = np.repeat(np.minimum.reduceat(nodes, at), np.diff(np.append(at, len(keys))))
-        linked = np.unique(np.stack([nodes, heads], 1)[nodes != heads], axis=0)
-        return pa.table({"src": linked[:, 0], "dst": linked[:, 1]})
+        heads = np.repeat(nodes[at], np.diff(np.append(at, len(keys))))
+        return stars(nodes[nodes != heads], heads[nodes != heads])
 
-    packed = texts.select("node", "text").mapInArrow(send, "bucket int, nodes binary, keys binary, owners binary")
-    return packed.groupBy("bucket").applyInArrow(meet, "src long, dst long").distinct()
+    packed = texts.select("text").mapInArrow(send, "bucket int, nodes binary, keys binary, owners binary")
+    return packed.groupBy("bucket").applyInArrow(meet, "src long, dst long")
 
 
 def _search(texts: DataFrame, places: DataFrame, similarity: Similarity) -> DataFrame:
-    """(src, dst) links among the documents that ``places`` (node, tile) puts into the same tile."""
+    """(src, dst) edges that connect the similar nodes which ``places`` (row, tile) puts into the same tile."""
     small = places.count() <= BROADCAST_ROWS
-    placed = texts.select("node", "text").join(F.broadcast(places) if small else places, "node")
+    placed = texts.select("row", "text").join(F.broadcast(places) if small else places, "row")
 
     def to_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[tuple[str, int]] = set()  # a repeated row is sent once
         for batch in batches:
-            found = pa.array([shingles(text).tobytes() for text in batch.column(2).to_pylist()], pa.binary())
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), found], ["tile", "node", "found"])
+            rows: dict[str, list] = {"tile": [], "node": [], "found": []}
+            for tile, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                found = shingles(text)
+                if (place := (tile, set_name(found))) not in seen:
+                    seen.add(place)
+                    for column, value in zip(rows.values(), (*place, found.tobytes())):
+                        column.append(value)
+            yield pa.RecordBatch.from_pydict(rows, pa.schema([("tile", pa.string()), ("node", pa.int64()), ("found", pa.binary())]))
 
     def search(table: pa.Table) -> pa.Table:
         nodes = np.array(table.column("node"))
         sets = [np.frombuffer(found, np.uint64) for found in table.column("found").to_pylist()]
         links = np.array(search_tile(sets, similarity), np.int64).reshape(-1, 2)
-        return pa.table({"src": nodes[links[:, 0]], "dst": nodes[links[:, 1]]})
+        return stars(nodes[links[:, 0]], nodes[links[:, 1]])
 
-    sets = placed.select("tile", "node", "text").mapInArrow(to_sets, "tile string, node long, found binary")
+    sets = placed.select("tile", "text").mapInArrow(to_sets, "tile string, node long, found binary")
     return sets.groupBy("tile").applyInArrow(search, "src long, dst long")
 
 
@@ -235,8 +263,13 @@ def _tile(*parts) -> F.Column:
     return F.concat_ws("/", *(F.col(p).cast("string") if isinstance(p, str) else p.cast("string") for p in parts))
 
 
+def _components(edges: DataFrame) -> DataFrame:
+    """(node, component) of all nodes with an edge."""
+    return connected_components(edges.select(F.explode(F.array("src", "dst")).alias("node")), edges)
+
+
 def join_similar(docs: DataFrame, percent: int = 80, tile_docs: int = TILE_DOCS) -> DataFrame:
-    """(doc_id, n_shingles, component_id, node) of every document; node is a hash of id and text.
+    """(doc_id, n_shingles, component_id, row) of every document; row is a hash of id and text.
 
     component_id is the smallest doc_id reachable by links, the document's own
     included.  Null text and text without words has no shingles and links with
@@ -246,58 +279,49 @@ def join_similar(docs: DataFrame, percent: int = 80, tile_docs: int = TILE_DOCS)
     spark = docs.sparkSession
     ensure_checkpoint_dir(spark)
     similarity = Similarity(percent)
-    texts = docs.select(F.xxhash64("doc_id", "text").alias("node"), "doc_id", "text")
+    texts = docs.select(F.xxhash64("doc_id", "text").alias("row"), "doc_id", "text")
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [shingles(text) for text in batch.column(2).to_pylist()]
-            both = [(int(mix(f).sum()).to_bytes(8, "big") + int(np.bitwise_xor.reduce(f)).to_bytes(8, "big")) if len(f) else None for f in found]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), pa.array([len(f) for f in found], pa.int64()), pa.array(both, pa.binary())],
-                ["node", "doc_id", "n_shingles", "content"],
-            )
+            sizes = pa.array([len(f) for f in found], pa.int64())
+            names = pa.array([set_name(f) if len(f) else None for f in found], pa.int64())
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), sizes, names], ["row", "doc_id", "n_shingles", "node"])
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    measured = texts.mapInArrow(measure, f"node long, doc_id {id_type}, n_shingles long, content binary").checkpoint()
-    # One node stands for all documents with the same set.
-    same = measured.where("n_shingles > 0").groupBy("content", "n_shingles").agg(F.min("node").alias("dst"))
-    alike = measured.join(same, ["content", "n_shingles"]).select(F.col("node").alias("src"), "dst").distinct().checkpoint()
-
+    measured = texts.mapInArrow(measure, f"row long, doc_id {id_type}, n_shingles long, node long").checkpoint()
     size = measured.agg(F.max("n_shingles"), F.sum("n_shingles")).first()
     buckets = max(1, (size[1] or 0) // 1_500_000)
-    edges = _candidate_edges(texts, similarity, size[0] or 0, int(buckets))
-    stands = lambda c: alike.select(F.col("src").alias(c), F.col("dst").alias(f"{c}_stands"))
-    edges = edges.join(stands("src"), "src").join(stands("dst"), "dst").select(
-        F.col("src_stands").alias("src"), F.col("dst_stands").alias("dst")
-    ).where("src != dst").distinct().checkpoint()
-    nodes = edges.select(F.col("src").alias("node")).union(edges.select("dst")).distinct()
-    near = connected_components(nodes, edges)
+    near = _components(_candidate_edges(texts, similarity, size[0] or 0, int(buckets)).checkpoint())
     sizes = near.groupBy("component").agg(F.ceil(F.count("*") / F.lit(tile_docs)).cast("long").alias("tiles"))
-    near = near.join(sizes, "component").withColumn("cut", F.pmod(F.xxhash64("node"), "tiles")).checkpoint()
+    # One document of each node brings its text to the search.
+    nodes = measured.where("n_shingles > 0").groupBy("node").agg(F.min("row").alias("row"), F.min("doc_id").alias("first_id"))
+    near = near.join(sizes, "component").join(nodes, "node").withColumn("cut", F.pmod(F.xxhash64("node"), "tiles")).checkpoint()
 
     # Each tile holds one cut of a group and the group's first cut.
     first = F.when(F.col("cut") == 0, F.sequence(F.lit(0), F.greatest(F.col("tiles") - 1, F.lit(0)))).otherwise(F.array("cut"))
-    places = near.select("node", "component", F.explode(first).alias("to")).select("node", _tile("component", "to").alias("tile"))
+    places = near.select("row", "component", F.explode(first).alias("to")).select("row", _tile("component", "to").alias("tile"))
     links = _search(texts, places, similarity).checkpoint()
     large = near.where("tiles > 1")
     if large.limit(1).count():
         # Whoever is not yet in the largest part of a cut group also meets all its other cuts.
-        parts = connected_components(large.select("node"), links.join(large.select(F.col("node").alias("src")), "src", "left_semi"))
-        parts = large.join(parts.withColumnRenamed("component", "part"), "node")
+        parts = _components(links.join(large.select(F.col("node").alias("src")), "src", "left_semi")).withColumnRenamed("component", "part")
+        parts = large.join(parts, "node", "left").withColumn("part", F.coalesce("part", "node"))
         most = parts.groupBy("component", "part").count().groupBy("component").agg(F.max_by("part", "count").alias("main"))
         parts = parts.join(most, "component").withColumn("rest", F.col("part") != F.col("main")).checkpoint()
         rest = parts.where("rest").groupBy("component").agg(F.ceil(F.count("*") / F.lit(tile_docs)).cast("long").alias("rests"))
         parts = parts.join(rest, "component").withColumn("own", F.pmod(F.xxhash64("node", F.lit(1)), "rests"))
-        every = parts.select("node", "component", F.explode(F.sequence(F.lit(0), F.col("rests") - 1)).alias("r"), F.col("cut").alias("c"))
-        asked = parts.where("rest").select("node", "component", F.col("own").alias("r"), F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("c"))
-        places = every.union(asked).distinct().select("node", _tile("component", "r", "c").alias("tile"))
+        every = parts.select("row", "component", F.explode(F.sequence(F.lit(0), F.col("rests") - 1)).alias("r"), F.col("cut").alias("c"))
+        asked = parts.where("rest").select("row", "component", F.col("own").alias("r"), F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("c"))
+        places = every.union(asked).distinct().select("row", _tile("component", "r", "c").alias("tile"))
         links = links.union(_search(texts, places, similarity)).checkpoint()
 
-    all_nodes = measured.select("node")
-    joined = connected_components(all_nodes, links.union(alike))
-    named = measured.join(joined, "node").select("doc_id", "n_shingles", "component", "node")
-    smallest = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    return named.join(smallest, "component").select("doc_id", "n_shingles", "component_id", "node")
+    joined = _components(links).join(near.select("node", "first_id"), "node")
+    smallest = joined.groupBy("component").agg(F.min("first_id").alias("linked_id"))
+    linked = joined.join(smallest, "component").select("node", "linked_id")
+    named = nodes.join(linked, "node", "left").select("node", F.coalesce("linked_id", "first_id").alias("component_id"))
+    component = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id")
+    return measured.join(named, "node", "left").select("doc_id", "n_shingles", component, "row")
 
 
 def keep_one_of_each(docs: DataFrame, percent: int = 80) -> DataFrame:
@@ -307,13 +331,13 @@ def keep_one_of_each(docs: DataFrame, percent: int = 80) -> DataFrame:
     """
     spark = docs.sparkSession
     ensure_checkpoint_dir(spark)
-    rows = join_similar(docs, percent)
-    group = F.when(F.col("n_shingles") > 0, F.coalesce(F.col("component_id").cast("string"), F.lit(""))).otherwise(F.col("node").cast("string"))
-    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "node")).alias("first")
-    kept = rows.groupBy((F.col("n_shingles") > 0).alias("in_group"), group.alias("group")).agg(first, F.count("*").alias("rows"))
-    kept = kept.select(F.col("first.node").alias("__node")).checkpoint()
-    chosen = docs.withColumn("__node", F.xxhash64("doc_id", "text"))
-    chosen = chosen.join(F.broadcast(kept) if kept.count() <= BROADCAST_ROWS else kept, "__node", "left_semi")
-    if rows.groupBy("node").count().where("count > 1").limit(1).count():
-        chosen = chosen.dropDuplicates(["__node"])
-    return chosen.drop("__node")
+    rows = join_similar(docs, percent).checkpoint()
+    group = F.when(F.col("n_shingles") > 0, F.coalesce(F.col("component_id").cast("string"), F.lit(""))).otherwise(F.col("row").cast("string"))
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row")).alias("first")
+    kept = rows.groupBy((F.col("n_shingles") > 0).alias("in_group"), group.alias("group")).agg(first)
+    kept = kept.select(F.col("first.row").alias("__row")).checkpoint()
+    chosen = docs.withColumn("__row", F.xxhash64("doc_id", "text"))
+    chosen = chosen.join(F.broadcast(kept) if kept.count() <= BROADCAST_ROWS else kept, "__row", "left_semi")
+    if rows.groupBy("row").count().where("count > 1").limit(1).count():
+        chosen = chosen.dropDuplicates(["__row"])
+    return chosen.drop("__row")

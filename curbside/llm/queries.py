@@ -64,7 +64,7 @@ def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number of shingles and group of near-duplicates of each document."""
-    return jaccard_join.join_similar(_table(spark, data_dir, "documents")).drop("node")
+    return jaccard_join.join_similar(_table(spark, data_dir, "documents")).drop("row")
 
 
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
