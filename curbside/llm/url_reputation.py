@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbside.functions.frames import with_scalars
+from curbside.sources.stages import ensure_checkpoint_dir
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 #: Suffixes of more than one label under which domains are registered.
@@ -73,14 +74,17 @@ def host_reputation(outcomes: DataFrame, bound_width: float = 1.645) -> DataFram
 
     ``good`` is 1 or 0, or null for pages without a label; hosts without any get
     their domain's estimate.  ``upper`` lies ``bound_width`` posterior standard
-    deviations above the mean.  Pages are counted per host before anything is joined.
+    deviations above the mean.  Pages are counted once per host, and that table is
+    stored, since every level of the prior reads it.
     """
+    ensure_checkpoint_dir(outcomes.sparkSession)
     domain = registered_domain(F.col("host"))
     hosts = (
         outcomes.groupBy("host")
         .agg(F.count("good").alias("n"), F.coalesce(F.sum("good"), F.lit(0)).cast("long").alias("good"))
         .withColumn("domain", domain)
         .withColumn("suffix", F.expr("substr(domain, instr(domain, '.') + 1)"))
+        .checkpoint()
     )
     total = hosts.agg(((F.sum("good") + 1) / (F.sum("n") + 2)).alias("all_mean"))
     sums = [F.sum("n").alias("n"), F.sum("good").alias("good")]
