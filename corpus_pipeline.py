@@ -38,12 +38,13 @@ def one_of_similar(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Take passages that occur elsewhere out of the texts; documents that are nothing else go.
+    """Take passages that already occur in an earlier place out of the texts; documents that are nothing else go.
 
+    The first occurrence, in the document with the smallest id, stays, so no passage leaves the corpus.
     Untouched texts stay as they are; in others the remaining words are joined by one space.
     """
     rows = docs.select("doc_id", "text", F.struct(*docs.columns).alias("row"))
-    found = passage_dedup.remove_repeated_passages(rows, carry=("row",))
+    found = passage_dedup.remove_repeated_passages(rows, carry=("row",), keep_first=True)
     changed = F.col("n_removed") > 0
     new = {"text": F.col("kept"), "n_chars": F.length("kept").cast(docs.schema["n_chars"].dataType)}
     columns = [F.when(changed, new[c]).otherwise(F.col("row")[c]).alias(c) if c in new else F.col("row")[c].alias(c) for c in docs.columns]

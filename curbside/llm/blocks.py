@@ -24,9 +24,9 @@ from curbside.llm.rolling import bucket_slices, pack, runs, unpack
 
 BLOCK_BYTES = 4_000_000
 SENT = pa.schema(
-    [("bucket", pa.int32()), ("block", pa.int64()), ("keys", pa.binary()), ("numbers", pa.binary()), ("marks", pa.binary())]
+    [("bucket", pa.int32()), ("block", pa.int64()), ("keys", pa.binary()), ("numbers", pa.binary()), ("marks", pa.binary()), ("docs", pa.binary())]
 )
-SENT_TYPE = "bucket int, block long, keys binary, numbers binary, marks binary"
+SENT_TYPE = "bucket int, block long, keys binary, numbers binary, marks binary, docs binary"
 FOUND = "block long, found binary"
 
 
@@ -62,33 +62,54 @@ class Keys:
         out[self.order] = np.repeat(of_distinct, self.times)
         return out
 
+    def elsewhere(self, found: pa.Table) -> np.ndarray:
+        """For each distinct key, whether ``found`` has its number."""
+        out = np.zeros(len(self.distinct), bool)
+        for numbers in found.column("found").to_pylist():
+            out[unpack(numbers, np.uint32)] = True
+        return out
+
     def recurring(self, found: pa.Table) -> np.ndarray:
         """Whether the key of each position occurs again, in this block or (``found``) in another."""
-        again = self.times > 1
-        for numbers in found.column("found").to_pylist():
-            again[unpack(numbers, np.uint32)] = True
-        return self.each(again)
+        return self.each((self.times > 1) | self.elsewhere(found))
+
+    def first(self) -> np.ndarray:
+        """The first position of each distinct key."""
+        return self.order[self.at]
 
     def any(self, marked: np.ndarray) -> np.ndarray:
         """For each distinct key, whether one of its positions is marked."""
         return np.maximum.reduceat(marked[self.order], self.at) if len(self.at) else np.zeros(0, bool)
 
-    def send(self, block: int, buckets: int, marks: np.ndarray, sent: np.ndarray | None = None, bits: int = 64) -> pa.Table:
-        """Rows for ``meet``, each key cut to ``bits`` bits; ``marks`` and ``sent`` (which keys to send) go by distinct key."""
+    def send(
+        self, block: int, buckets: int, marks: np.ndarray, sent: np.ndarray | None = None, bits: int = 64, docs: np.ndarray | None = None
+    ) -> pa.Table:
+        """Rows for ``meet``, each key cut to ``bits`` bits.
+
+        ``marks``, ``sent`` (which keys to send) and ``docs`` (the first document with the key) go by distinct key.
+        """
         numbers = np.arange(len(self.distinct), dtype=np.uint32) if sent is None else np.flatnonzero(sent).astype(np.uint32)
         distinct, marks = self.distinct[numbers], marks[numbers]
         keys = distinct >> np.uint64(64 - bits)
+        docs = None if docs is None else docs[numbers]
         return pa.Table.from_pylist(
             [
-                {"bucket": b, "block": block, "keys": pack(keys[cut]), "numbers": pack(numbers[cut]), "marks": np.packbits(marks[cut]).tobytes()}
+                {
+                    "bucket": b, "block": block, "keys": pack(keys[cut]), "numbers": pack(numbers[cut]),
+                    "marks": np.packbits(marks[cut]).tobytes(), "docs": None if docs is None else pack(docs[cut]),
+                }
                 for b, cut in bucket_slices(distinct, buckets)
             ],
             SENT,
         )
 
 
-def meet(sent: DataFrame) -> DataFrame:
-    """(block, found): numbers of each block's keys that another block has too, marked by at least one of them."""
+def meet(sent: DataFrame, but_first: bool = False) -> DataFrame:
+    """(block, found): numbers of each block's keys that another block has too, marked by at least one of them.
+
+    With ``but_first``, the block whose document comes first is not told; of blocks
+    with the same first document, the one with the smallest number counts as first.
+    """
 
     def find(table: pa.Table) -> pa.Table:
         columns = [table.column(c).to_pylist() for c in ("keys", "numbers", "marks")]
@@ -98,7 +119,12 @@ def meet(sent: DataFrame) -> DataFrame:
         sizes = [len(k) for k in keys]
         distinct = Keys(np.concatenate(keys))
         marked = np.maximum.reduceat(marks[distinct.order], distinct.at) > 0
-        again = np.split(distinct.each(marked & (distinct.times > 1)), np.cumsum(sizes)[:-1])
+        again = distinct.each(marked & (distinct.times > 1))
+        if but_first:
+            docs = np.concatenate([unpack(d, np.int64) for d in table.column("docs").to_pylist()])
+            order = np.lexsort((np.repeat(table.column("block").to_numpy(), sizes), docs, np.concatenate(keys)))
+            again[order[distinct.at]] = False
+        again = np.split(again, np.cumsum(sizes)[:-1])
         found = [pack(own[mask]) for own, mask in zip(np.split(numbers, np.cumsum(sizes)[:-1]), again)]
         return pa.table({"block": table.column("block"), "found": pa.array(found, pa.binary())}).filter(
             pa.array([bool(f) for f in found])

@@ -6,7 +6,8 @@ non-overlapping reference blocks of half a window, and every rolling run of that
 length probes them.  Whatever repeats must contain such a block on either side,
 so all windows that touch no hit are settled.  Hits are then extended: windows
 around them meet by the hash of all their words, and adjoining repeated windows
-make up the maximal exact repeats that are removed.
+make up the maximal exact repeats that are removed, at all their places or at all
+but the first.
 """
 
 from __future__ import annotations
@@ -22,6 +23,8 @@ from curbside.llm.rolling import windows, word_codes
 WIDTH = 35
 #: Bits of an anchor's hash that travel; a false hit only costs a second look.
 ANCHOR_BITS = 40
+#: Stands for a missing id, which comes after all others.
+LAST = np.iinfo(np.int64).max
 
 
 class _Words:
@@ -54,13 +57,18 @@ def covered(starts: np.ndarray, width: int, size: int) -> np.ndarray:
     return np.cumsum(steps[:-1]) > 0
 
 
-def remove_repeated_passages(docs: DataFrame, width: int = WIDTH, carry: tuple[str, ...] = ()) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, width: int = WIDTH, carry: tuple[str, ...] = (), keep_first: bool = False) -> DataFrame:
     """(doc_id, n_words, n_removed, kept) of every document, and the columns of ``carry``.
 
     Every word covered by a repeated window goes, at all its places, so a passage
     that occurs twice leaves no copy.  ``kept`` holds the other words joined by one
     space.  Null and empty texts have no words and keep an empty string; a repeated
     row repeats all its windows.  Words are separated by ASCII white space.
+
+    With ``keep_first``, a window stays where it occurs first, in the document with the
+    smallest id, so every removed word still stands in one place.  Windows that
+    overlap their first occurrence stay too.  doc_id must then be a whole number; rows
+    without one come last.
     """
     anchor = (width + 1) // 2
     count = number_of_blocks(docs)
@@ -71,7 +79,8 @@ def remove_repeated_passages(docs: DataFrame, width: int = WIDTH, carry: tuple[s
         return keys.send(table.column("block")[0].as_py(), count, keys.any(reference), bits=ANCHOR_BITS)
 
     def send_windows(table: pa.Table, found: pa.Table) -> pa.Table:
-        words = _Words(in_order(table)[1])
+        table, texts = in_order(table)
+        words = _Words(texts)
         at, anchors, _ = words.anchors(anchor)
         hits = np.zeros(len(words.codes) + 1, np.int64)
         hits[at[anchors.recurring(found)] + 1] = 1
@@ -79,13 +88,22 @@ def remove_repeated_passages(docs: DataFrame, width: int = WIDTH, carry: tuple[s
         starts, codes = words.windows(width)
         keys = Keys(codes)
         near = keys.any(hits[starts + width - anchor + 1] > hits[starts])
-        return keys.send(table.column("block")[0].as_py(), count, near, near)
+        docs = None
+        if keep_first:
+            ids = np.array([LAST if i is None else i for i in table.column("doc_id").to_pylist()], np.int64)
+            docs = ids[np.searchsorted(words.starts + words.sizes, starts[keys.first()], side="right")]
+        return keys.send(table.column("block")[0].as_py(), count, near, near, docs=docs)
 
     def remove(table: pa.Table, found: pa.Table) -> pa.Table:
         table, texts = in_order(table)
         words = _Words(texts)
         starts, codes = words.windows(width)
-        gone = covered(starts[Keys(codes).recurring(found)], width, len(words.codes))
+        keys = Keys(codes)
+        if keep_first:
+            again = keys.each(keys.elsewhere(found)) | (starts >= keys.each(starts[keys.first()]) + width)
+        else:
+            again = keys.recurring(found)
+        gone = covered(starts[again], width, len(words.codes))
         removed, kept = [], []
         for text, first, size in zip(texts, words.starts.tolist(), words.sizes.tolist()):
             split, own = text.encode("utf-8", "replace").split(), gone[first : first + size]
@@ -95,7 +113,7 @@ def remove_repeated_passages(docs: DataFrame, width: int = WIDTH, carry: tuple[s
         return pa.table([*columns, *(table.column(c) for c in carry)], ["doc_id", "n_words", "n_removed", "kept", *carry])
 
     hits = meet(blocks.groupBy("block").applyInArrow(send_anchors, SENT_TYPE))
-    repeats = meet(with_found(blocks, hits, send_windows, SENT_TYPE))
+    repeats = meet(with_found(blocks, hits, send_windows, SENT_TYPE), but_first=keep_first)
     schema = StructType().add("doc_id", docs.schema["doc_id"].dataType).add("n_words", "long").add("n_removed", "long").add("kept", "string")
     for name in carry:
         schema = schema.add(docs.schema[name])

@@ -57,6 +57,15 @@ def test_vector_links_against_brute_force(spark):
         assert got[900].component_id == got[0].component_id
 
 
+def test_pipeline_keeps_one_copy_of_a_repeated_passage(spark):
+    # Made-up texts: document 1 is wholly contained in 2, and 3 has nothing of its own.
+    shared, own = " ".join(f"s{i}" for i in range(50)), " ".join(f"o{i}" for i in range(50))
+    rows = [(1, shared, len(shared)), (2, f"{own} {shared}", len(own) + 1 + len(shared)), (3, shared, len(shared)), (None, own, len(own))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, n_chars int")
+    left = corpus_pipeline.without_repeated_passages(spark, docs, "").collect()
+    assert sorted(tuple(r) for r in left) == [(1, shared, len(shared)), (2, own, len(own))]
+
+
 def test_pipeline_keeps_the_columns_and_round_trips(spark, sf_small):
     docs = spark.read.parquet(f"{sf_small}/documents.parquet")
     for name, stage in corpus_pipeline.STAGES[:1]:

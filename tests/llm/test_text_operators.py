@@ -56,6 +56,20 @@ def test_passages_against_brute_force(spark, passages, monkeypatch):
     assert {r.doc_id: (r.n_words, r.n_removed, r.kept) for r in got} == want
 
 
+def test_first_passages_stay_against_brute_force(spark, passages, monkeypatch):
+    monkeypatch.setattr(passage_dedup, "number_of_blocks", lambda docs: 7)
+    words, first, want = {i: words_of(t) for i, t in passages}, {}, {}
+    for i in sorted(words):
+        w, gone = words[i], set()
+        for k in range(len(w) - 34):
+            doc, start = first.setdefault(tuple(w[k : k + 35]), (i, k))
+            if doc < i or k >= start + 35:
+                gone.update(range(k, k + 35))
+        want[i] = (len(w), len(gone), " ".join(x for k, x in enumerate(w) if k not in gone))
+    got = passage_dedup.remove_repeated_passages(frame(spark, passages), keep_first=True).collect()
+    assert {r.doc_id: (r.n_words, r.n_removed, r.kept) for r in got} == want
+
+
 def test_earlier_text_against_brute_force(spark, passages, monkeypatch):
     monkeypatch.setattr(suffix_dedup, "number_of_blocks", lambda docs: 7)
     raw, first = {i: (t or "").encode() for i, t in passages}, {}
