@@ -27,8 +27,9 @@ MODEL_PARAMS = {
 }
 MIN_ROWS_PER_LEAF = 20
 VALIDATION_SHARE = 0.1
-#: Trees tried first, and the relative gain for which their number is doubled.
-FIRST_TREES = 8
+#: Trees tried first; their number is doubled until the last DOUBLINGS doublings together gain less than VALIDATION_GAIN.
+FIRST_TREES = 64
+DOUBLINGS = 3
 VALIDATION_GAIN = 0.01
 
 METRIC_COLUMNS = [
@@ -57,8 +58,9 @@ def _boosted(data: DataFrame, p: dict, trees: int) -> PipelineModel:
 def choose_tree_count(data: DataFrame, p: dict) -> int:
     """Number of trees with the least error on a seeded validation slice.
 
-    The ensemble is doubled as long as its later half still lowers that error
-    by VALIDATION_GAIN, so single trees that do not help never end the search.
+    The ensemble is doubled as long as the trees of its last DOUBLINGS doublings
+    lower that error by VALIDATION_GAIN, so neither single trees nor a whole
+    doubling that does not help ends the search.
     """
     held = _validation_flag(int(p["seed"]))
     fit_rows, check_rows = data.filter(~held), data.filter(held)
@@ -66,8 +68,8 @@ def choose_tree_count(data: DataFrame, p: dict) -> int:
     while True:
         assembler, boosted = _boosted(fit_rows, p, trees).stages
         errors = boosted.evaluateEachIteration(assembler.transform(check_rows), "squared")
-        half = (len(errors) + 1) // 2
-        if trees >= int(p["trees"]) or min(errors) > min(errors[:half]) * (1 - VALIDATION_GAIN):
+        early = max(1, len(errors) >> DOUBLINGS)
+        if trees >= int(p["trees"]) or min(errors) > min(errors[:early]) * (1 - VALIDATION_GAIN):
             return max(2, errors.index(min(errors)) + 1)
         trees = min(2 * trees, int(p["trees"]))
 

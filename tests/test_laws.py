@@ -5,11 +5,12 @@ accuracy against the naive baseline, and consistency between related tables."""
 from __future__ import annotations
 
 import math
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
-from curbside.operators import sampling
+from curbside.operators import forecast, sampling
 from curbside.plans import jobs
 from curbside.plans.context import Pipeline
 
@@ -118,6 +119,26 @@ def test_report_sections_are_capped(spark, folder):
     assert all(r.enforcement_mode == modes.get(r.cluster_id, r.enforcement_mode) for r in rows[0].cii_scores)
 
 
+@pytest.mark.parametrize(
+    "error, best, fits",
+    [
+        (lambda n: 1.0 if n <= 10 else max(0.9, 1.0 - 0.002 * (n - 10)), 60, [64, 128, 256, 512]),  # gains begin late
+        (lambda n: 1.0 + 0.001 * abs(n - 12), 12, [64]),
+    ],
+)
+def test_tree_search_goes_on_past_doublings_without_gain(spark, monkeypatch, error, best, fits):
+    tried = []
+
+    def boosted(data, p, trees):
+        tried.append(trees)
+        model = SimpleNamespace(evaluateEachIteration=lambda rows, loss: [error(n) for n in range(1, trees + 1)])
+        return SimpleNamespace(stages=[SimpleNamespace(transform=lambda rows: rows), model])
+
+    monkeypatch.setattr(forecast, "_boosted", boosted)
+    rows = spark.createDataFrame([("A", "2024-01-01", 1)], "junction_name string, date string, hour int")
+    assert forecast.choose_tree_count(rows, forecast.MODEL_PARAMS) == best and tried == fits
+
+
 def test_forecaster_beats_the_naive_baseline_on_held_out_rows(spark, sf_mid):
     metrics = jobs.train_forecaster(spark, sf_mid).collect()[0]
     base = {r.Method: r.MAE for r in jobs.baseline_comparison(spark, sf_mid).collect()}
