@@ -136,6 +136,13 @@ def test_contaminated_documents(spark):
     assert decontamination.find_contaminated(frame(spark, rows).limit(0), items).count() == 0
 
 
+def test_short_items_are_found_inside_longer_documents(spark):
+    rows = [(1, "so it was: Blue, whale! and more words"), (2, "blue old whale and more words follow"), (3, "blue whale"), (4, "one two three four five six"), *ODD]
+    items = spark.createDataFrame([(1, "blue whale"), (2, "follow"), (3, "two three four five"), (4, "one two three four five"), (5, "five six one")], "item_id int, text string")
+    found = decontamination.find_contaminated(frame(spark, rows), items).collect()
+    assert sorted((r.doc_id, r.item_id, r.n_found, r.n_shingles) for r in found) == [(1, 1, 1, 1), (2, 2, 1, 1), (3, 1, 1, 1), (4, 3, 1, 1), (4, 4, 1, 1)]
+
+
 def odd_texts(n=3000):
     r = random.Random(1)
     return ["".join(r.choice(ALPHABET) for _ in range(r.randint(0, 14))) for _ in range(n)]
