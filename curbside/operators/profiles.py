@@ -6,6 +6,8 @@ the aggregated tables (one row per junction, station, date or cell).
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,19 +18,20 @@ from curbside.functions.expressions import normalise_label, severity_weight
 HEAT_CELL_DEG = 0.005
 
 
-def top_keys(df: DataFrame, key: str, n: int) -> DataFrame:
+def top_keys(df: DataFrame, key: str, n: int, exclude: Sequence[str] = ()) -> DataFrame:
     """The ``n`` most frequent non-null values of ``key`` (ties by value), one row each.
 
+    Values in ``exclude``, such as ``["No Junction"]``, do not compete.
     The candidates are an aggregate with one row per key, and the ``limit``
     keeps at most ``n`` rows, so the result is safe to broadcast.
     """
-    counts = df.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    counts = df.filter(F.col(key).isNotNull() & ~F.col(key).isin(list(exclude))).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
     return counts.orderBy(F.desc("_n"), F.asc(key)).limit(n).select(key)
 
 
-def keep_top_keys(df: DataFrame, key: str, n: int) -> DataFrame:
-    """Rows whose ``key`` is one of the ``n`` most frequent values (bounded broadcast semi-join)."""
-    return df.join(F.broadcast(top_keys(df, key, n)), key, "left_semi")
+def keep_top_keys(df: DataFrame, key: str, n: int, exclude: Sequence[str] = ()) -> DataFrame:
+    """Rows whose ``key`` is one of the ``n`` most frequent values outside ``exclude`` (bounded broadcast semi-join)."""
+    return df.join(F.broadcast(top_keys(df, key, n, exclude)), key, "left_semi")
 
 
 def junction_hourly(clean: DataFrame, top: int = 10) -> DataFrame:

@@ -11,6 +11,7 @@ from curbside.operators import features as feat
 from curbside.operators.alerts import predictive_alerts
 from curbside.operators.geo import enrich_hotspots, merge_geo_attributes
 from curbside.operators.hotspots import HOTSPOT_COLUMNS, junction_hotspots
+from curbside.operators.profiles import keep_top_keys
 from curbside.operators.clean import clean_violations
 from curbside.operators.scoring import (
     congestion_index,
@@ -174,3 +175,11 @@ def test_hotspot_threshold_and_mode_ties(spark):
     # Dates 2024-01-01 (Monday) and 2024-01-05 (Friday) occur equally often: Friday wins the tie.
     got = {r.junction_name: r for r in junction_hotspots(clean).collect()}
     assert set(got) == {"Ten"} and got["Ten"].peak_day == "Friday" and got["Ten"].risk_score == 100.0
+
+
+def test_excluded_keys_leave_their_place_to_others(spark):
+    names = ["No Junction"] * 4 + ["A"] * 3 + ["B"] * 2 + ["C", None]
+    rows = spark.createDataFrame([(n,) for n in names], "junction_name string")
+    kept = keep_top_keys(rows, "junction_name", 2, exclude=["No Junction"])
+    assert sorted(r.junction_name for r in kept.collect()) == ["A"] * 3 + ["B"] * 2
+    assert {r.junction_name for r in keep_top_keys(rows, "junction_name", 2).collect()} == {"No Junction", "A"}
