@@ -18,6 +18,7 @@ from curbside.llm import (
     decontamination,
     jaccard_join,
     language_id,
+    packing,
     passage_dedup,
     quality,
     suffix_dedup,
@@ -27,6 +28,7 @@ from curbside.llm import (
 )
 
 PIECE_MODEL = "piece_bpe_32k.model"
+WORD_TOKENIZER = "word_bpe_49k.json"
 BYTE_RANKS = "byte_bpe_multi_50k.tiktoken"
 #: Host and path of pages that are decided without evidence.
 URL_RULES = [
@@ -112,3 +114,9 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
     found = language_id.identify(docs, language_id.train(docs.where(~held_out)))
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Place of every piece of a document in training sequences of 2048 tokens, with a checksum of its ids."""
+    pieces = packing.pack(_table(spark, data_dir, "documents"), tokenizer_file(WORD_TOKENIZER))
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
