@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from curbside.operators import clean as clean_ops
 from curbside.operators import features as feat
 from curbside.operators import forecast as fc
-from curbside.operators import geo, hotspots, profiles, quality, sampling, scoring, spatial, stations
+from curbside.operators import geo, hotspots, junctions, offenders, profiles, quality, sampling, scoring, spatial, stations
 from curbside.plans.context import Pipeline
 from curbside.sources import stages
 from curbside.sources.tables import read_geo_incoming, read_optional, GEO_ATTRIBUTES_SCHEMA
@@ -163,7 +163,7 @@ def hotspot_geo_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     p = Pipeline(spark, data_dir)
     merged = geo_cache_merge(spark, data_dir)
     enriched = p.stage(
-        "hotspots_geo_refreshed", lambda: geo.enrich_hotspots(p.hotspots(), merged, fill_null_fields=True)
+        "geo_refresh/hotspots_geo_enriched", lambda: geo.enrich_hotspots(p.hotspots(), merged, fill_null_fields=True)
     )
     return enriched.select(
         "cluster_id", "top_junction", "centroid_lat", "centroid_lon", "road_class", "road_capacity_loss_factor",
@@ -357,8 +357,7 @@ def _metrics_record(p: Pipeline) -> DataFrame:
     )
     base = base.select(F.transform("_b", lambda s: F.struct(s["Method"].alias("Method"), s["MAE"].alias("MAE"))).alias(
         "baselines"), "improvement_pct")
-    used = {**fc.MODEL_PARAMS, "trees": p.model().stages[-1].getNumTrees}
-    params = F.create_map(*[x for k, v in used.items() for x in (F.lit(k), F.lit(str(v)))])
+    params = F.create_map(*[x for k, v in fc.MODEL_PARAMS.items() for x in (F.lit(k), F.lit(str(v)))])
     from curbside.functions.frames import with_scalars
 
     return with_scalars(m.select(F.struct(*fc.METRIC_COLUMNS).alias("metrics")), base).select(
@@ -534,3 +533,29 @@ def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     from curbside.plans.refresh import run_full_refresh
 
     return run_full_refresh(spark, data_dir)
+
+
+# -- junctions and vehicles over time --------------------------------------------------------
+def junction_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Junction of every located record, recovered or corrected from its position where needed."""
+    return junctions.assign_junctions(Pipeline(spark, data_dir).clean())
+
+
+def junction_surge_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days on which a junction had far more violations than in its preceding four weeks."""
+    return junctions.surge_days(Pipeline(spark, data_dir).clean())
+
+
+def junction_hotspot_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Named junction hotspots month by month: new, kept or gone, with their ranks."""
+    return junctions.hotspot_history(Pipeline(spark, data_dir).clean())
+
+
+def patrol_timetable(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Busiest two-hour window of each weekday at the ten busiest junctions, in local time."""
+    return junctions.patrol_timetable(Pipeline(spark, data_dir).clean())
+
+
+def repeat_offenders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vehicles with more than one approved violation: how often, how long and where."""
+    return offenders.repeat_offenders(Pipeline(spark, data_dir).clean())

@@ -61,16 +61,33 @@ def violation_stream(
     return r.parquet(folder)
 
 
+def _table_file(spark: SparkSession, data_dir: str) -> tuple[str, str] | None:
+    """(name, state) of the violations table if it is a single file, None if it is a folder of files."""
+    table = f"{data_dir.rstrip('/')}/violations.parquet"
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(table)
+    first = files.select("path", "length", F.unix_micros("modificationTime").alias("changed")).first()
+    if first is None or not first["path"].endswith("/violations.parquet"):
+        return None
+    return "violations.parquet", f"{first['length']}-{first['changed']}"
+
+
 def _source(spark: SparkSession, data_dir: str, source: str | None) -> DataFrame:
-    """The stream of an explicit landing folder, else the violations table file of ``data_dir``."""
+    """The stream of an explicit landing folder, else of the violations table of ``data_dir``, be it a file or a folder."""
     if source:
         return violation_stream(spark, source)
-    return violation_stream(spark, data_dir.rstrip("/"), file_glob="violations.parquet")
+    if file := _table_file(spark, data_dir):
+        return violation_stream(spark, data_dir.rstrip("/"), file_glob=file[0])
+    return violation_stream(spark, f"{data_dir.rstrip('/')}/violations.parquet")
 
 
 def _locations(spark: SparkSession, data_dir: str, name: str, source: str | None = None) -> tuple[str, str]:
-    """Table and checkpoint folders of a job over one source; a later session finds the same ones."""
-    key = hashlib.sha1((source or data_dir).rstrip("/").encode()).hexdigest()[:16]
+    """Table and checkpoint folders of a job over one source; a later session finds the same ones.
+
+    Spark remembers files by name, so a table that is a single file starts anew when that file is rewritten.
+    """
+    file = None if source else _table_file(spark, data_dir)
+    state = f"@{file[1]}" if file else ""
+    key = hashlib.sha1(((source or data_dir).rstrip("/") + state).encode()).hexdigest()[:16]
     folder = f"{stage_root(spark)}/streams/{key}/{name}"
     return f"{folder}/table", f"{folder}/checkpoint"
 
@@ -244,10 +261,19 @@ _QUARANTINE_SCHEMA = StructType([
 
 
 def streaming_quarantine(spark: SparkSession, data_dir: str, source: str | None = None) -> DataFrame:
-    """Split the stream: quarantined rows (with reasons) to their table, valid rows on to cleaning."""
-    q_sink, q_ckpt = _locations(spark, data_dir, "quarantine", source)
-    v_sink, v_ckpt = _locations(spark, data_dir, "quarantine_passed", source)
-    bad, good = split_quarantine(_source(spark, data_dir, source))
-    run_to_end(bad.select("id", "created_datetime", "validation_status", "reasons"), q_sink, q_ckpt)
-    run_to_end(good, v_sink, v_ckpt)
-    return read_appended(spark, q_sink, _QUARANTINE_SCHEMA)
+    """Split the stream in one pass: quarantined rows (with reasons) to their table, valid rows to the one cleaning reads."""
+    sink, progress = _locations(spark, data_dir, "quarantine", source)
+    shown = ["id", "created_datetime", "validation_status", "reasons"]
+    parts = {sink: lambda rows: split_quarantine(rows)[0].select(*shown), _passed(sink): lambda rows: split_quarantine(rows)[1]}
+    run_to_end(_source(spark, data_dir, source), sink, progress, parts=parts)
+    return read_appended(spark, sink, _QUARANTINE_SCHEMA)
+
+
+def _passed(sink: str) -> str:
+    return f"{sink}_passed"
+
+
+def cleaned_after_quarantine(spark: SparkSession, data_dir: str, source: str | None = None) -> DataFrame:
+    """The clean table of the rows that the quarantine has let pass so far."""
+    sink, _ = _locations(spark, data_dir, "quarantine", source)
+    return clean_violations(read_appended(spark, _passed(sink), VIOLATIONS_SCHEMA))

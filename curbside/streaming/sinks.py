@@ -9,6 +9,8 @@ version of each key.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -17,21 +19,34 @@ from pyspark.sql.types import LongType, StructField, StructType
 EPOCH = "batch_epoch"
 
 
-def epoch_writer(path: str):
-    """foreachBatch function writing each batch to its own epoch folder."""
+Part = Callable[[DataFrame], DataFrame]
+
+
+def epoch_writer(parts: dict[str, Part]):
+    """foreachBatch function writing the parts of each batch to an epoch folder of their own tables."""
 
     def write(batch: DataFrame, epoch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{EPOCH}={epoch_id}")
+        if len(parts) > 1:
+            batch.persist()
+        for path, part in parts.items():
+            part(batch).write.mode("overwrite").parquet(f"{path.rstrip('/')}/{EPOCH}={epoch_id}")
+        if len(parts) > 1:
+            batch.unpersist()
 
     return write
 
 
-def run_to_end(stream: DataFrame, sink_path: str, checkpoint: str, mode: str = "append") -> StreamingQuery:
-    """Process everything available now, then stop; progress is kept in ``checkpoint``."""
+def run_to_end(
+    stream: DataFrame, sink_path: str, checkpoint: str, mode: str = "append", parts: dict[str, Part] | None = None
+) -> StreamingQuery:
+    """Process everything available now, then stop; progress is kept in ``checkpoint``.
+
+    The whole batch goes to ``sink_path``, or each of ``parts`` (table path: its rows of a batch) to its own table.
+    """
     q = (
         stream.writeStream.outputMode(mode)
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(epoch_writer(sink_path))
+        .foreachBatch(epoch_writer(parts or {sink_path: lambda batch: batch}))
         .trigger(availableNow=True)
         .start()
     )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import shutil
 import tempfile
 
@@ -84,3 +85,32 @@ def test_lateness_bound_drops_only_rows_behind_the_watermark(spark, sf_small):
         rows = spark.read.parquet(out).filter("year(window_start) = 2000").count()
         late_hours[lateness] = rows
     assert late_hours == {None: 1, "2 days": 0}
+
+
+def test_stream_jobs_read_folders_and_rewritten_files(spark, odd_dir):
+    """Every job equals the batch result for a table stored as a folder, and again after its only file was rewritten."""
+    table = pq.read_table(f"{odd_dir}/violations.parquet")
+    root = tempfile.mkdtemp(prefix="curbside-forms-")
+    folder, single = f"{root}/folder", f"{root}/single"
+    os.makedirs(f"{folder}/violations.parquet")
+    os.makedirs(single)
+    land(f"{folder}/violations.parquet", table, range(3), 3)
+    pq.write_table(table.slice(0, 100), f"{single}/violations.parquet")
+    assert stream_jobs.streaming_daily_trend(spark, single).agg({"violations": "sum"}).first()[0] <= 100
+    pq.write_table(table, f"{single}/violations.parquet")
+    jobs_by_name = [getattr(stream_jobs, name) for name in dir(stream_jobs) if name.startswith("streaming_") or name == "violations_stream_ingest"]
+    assert len(jobs_by_name) == 6
+    clean = jobs.clean_violations(spark, odd_dir)
+    for data_dir in (folder, single):
+        found = {job.__name__: job(spark, data_dir).toPandas() for job in jobs_by_name}
+        assert diff(found["violations_stream_ingest"], clean.select(*stream_jobs.INGEST_COLUMNS).toPandas()) == []
+        assert diff(found["streaming_daily_trend"], jobs.daily_trend(spark, odd_dir).toPandas()) == []
+        quarantined = jobs.quarantine_bad_rows(spark, odd_dir).select(*found["streaming_quarantine"].columns)
+        assert diff(found["streaming_quarantine"], quarantined.toPandas()) == []
+        assert found["streaming_station_running_stats"]["violations"].sum() == clean.where("police_station is not null").count()
+        timed = clean.where("junction_name is not null and created_datetime is not null")
+        assert found["streaming_junction_hour_counts"]["violations"].sum() == timed.count()
+        named = timed.where("junction_name <> 'No Junction' and latitude is not null and longitude is not null")
+        assert len(found["streaming_hotspot_threshold_crossings"]) == named.groupBy("junction_name").count().where("count >= 10").count()
+        passed = stream_jobs.cleaned_after_quarantine(spark, data_dir)
+        assert passed.count() + quarantined.where("validation_status = 'approved'").count() == clean.count()
