@@ -97,12 +97,14 @@ def calendar_features(df: DataFrame) -> DataFrame:
     )
 
 
-def forecast_features(hourly: DataFrame, encodings: DataFrame | None = None, lags: DataFrame | None = None) -> DataFrame:
+def forecast_features(
+    hourly: DataFrame, encodings: DataFrame | None = None, lags: DataFrame | None = None, labels: DataFrame | None = None
+) -> DataFrame:
     """The 23-feature training table, one row per hourly count; null lags take junction_avg."""
     enc = encodings if encodings is not None else target_encodings(hourly)
     lg = (lags if lags is not None else daily_lags(hourly)).select("junction_name", "date", *LAGS)
     df = (
-        hourly.join(label_encoding(hourly), "junction_name")
+        hourly.join(label_encoding(hourly) if labels is None else labels, "junction_name")
         .join(enc, ["junction_name", "date", "hour"])
         .join(lg, ["junction_name", "date"], "left")
     )

@@ -1,20 +1,19 @@
-"""The hourly violation forecaster: boosted regression trees on MLlib.
+"""The hourly violation forecaster: boosted regression trees on the features of the busiest junctions.
 
-Training reads the persisted feature table; fitting is distributed by
-MLlib, scoring is a narrow ``transform``.  The number of trees is chosen on a
-seeded validation slice of the training rows, so the model size adapts to the
-data instead of always paying for the cap.
+How many trees the model keeps is decided on a seeded validation slice of the
+training rows, so its size adapts to the data instead of always paying for the cap.
 """
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GBTRegressor
-from pyspark.sql import DataFrame
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from curbside.operators import boosting
 from curbside.operators.features import FEATURES, SEED
+from curbside.sources.stages import write_stage
 
 # Boosting settings: trees, depth, step, row sample, feature sample, seed.
 MODEL_PARAMS = {
@@ -27,10 +26,6 @@ MODEL_PARAMS = {
 }
 MIN_ROWS_PER_LEAF = 20
 VALIDATION_SHARE = 0.1
-#: Trees tried first; their number is doubled until the last DOUBLINGS doublings together gain less than VALIDATION_GAIN.
-FIRST_TREES = 64
-DOUBLINGS = 3
-VALIDATION_GAIN = 0.01
 
 METRIC_COLUMNS = [
     "train_rows", "test_rows", "train_mae", "train_r2", "test_mae", "test_rmse", "test_r2", "test_mape", "accuracy",
@@ -43,56 +38,51 @@ def _validation_flag(seed: int) -> F.Column:
     return F.pmod(h, F.lit(1_000_000)) < F.lit(int(VALIDATION_SHARE * 1_000_000))
 
 
-def _boosted(data: DataFrame, p: dict, trees: int) -> PipelineModel:
-    gbt = GBTRegressor(
-        featuresCol="features", labelCol="label", predictionCol="prediction",
-        maxIter=trees, maxDepth=int(p["max_depth"]), stepSize=float(p["step"]),
-        subsamplingRate=float(p["row_sample"]), featureSubsetStrategy=str(p["feature_sample"]),
-        minInstancesPerNode=MIN_ROWS_PER_LEAF, seed=int(p["seed"]), lossType="squared", maxBins=64,
-        cacheNodeIds=True, checkpointInterval=10,
-    )
-    assembler = VectorAssembler(inputCols=FEATURES, outputCol="features", handleInvalid="keep")
-    return Pipeline(stages=[assembler, gbt]).fit(data)
+def _settings(p: dict) -> boosting.Settings:
+    return boosting.Settings(**{name: type(MODEL_PARAMS[name])(value) for name, value in p.items()}, rows_per_leaf=MIN_ROWS_PER_LEAF)
 
 
-def choose_tree_count(data: DataFrame, p: dict) -> int:
-    """Number of trees with the least error on a seeded validation slice.
+class Forecaster:
+    """A fitted ensemble; its trees are stored as a small table."""
 
-    The ensemble is doubled as long as the trees of its last DOUBLINGS doublings
-    lower that error by VALIDATION_GAIN, so neither single trees nor a whole
-    doubling that does not help ends the search.
-    """
-    held = _validation_flag(int(p["seed"]))
-    fit_rows, check_rows = data.filter(~held), data.filter(held)
-    trees = min(FIRST_TREES, int(p["trees"]))
-    while True:
-        assembler, boosted = _boosted(fit_rows, p, trees).stages
-        errors = boosted.evaluateEachIteration(assembler.transform(check_rows), "squared")
-        early = max(1, len(errors) >> DOUBLINGS)
-        if trees >= int(p["trees"]) or min(errors) > min(errors[:early]) * (1 - VALIDATION_GAIN):
-            return max(2, errors.index(min(errors)) + 1)
-        trees = min(2 * trees, int(p["trees"]))
-
-
-def fit_forecaster(train: DataFrame, params: dict | None = None, early_stop: bool = True) -> PipelineModel:
-    """Fit the feature assembler and boosted trees on all training rows (label ``violations``).
-
-    With ``early_stop`` the number of trees is chosen on a validation slice
-    first; the model is then fitted on every row, that slice included.
-    """
+    def __init__(self, nodes: pd.DataFrame):
+        self.nodes = nodes
+        self.ensemble = boosting.Ensemble(nodes)
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        write_stage(spark.createDataFrame(self.nodes, boosting.NODES).coalesce(1), path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Forecaster:
+        return cls(spark.read.schema(boosting.NODES).parquet(path).toPandas())  # at most ``trees`` small trees
+
+
+def fit_forecasters(train: DataFrame, group: str, params: dict | None = None) -> DataFrame:
+    """One forecaster for each value of ``group``, as a table of tree nodes."""
     p = {**MODEL_PARAMS, **(params or {})}
-    data = train.withColumn("label", F.col("violations").cast("double")).cache()
-    try:
-        choose = early_stop and data.filter(_validation_flag(int(p["seed"]))).limit(1).count() > 0
-        return _boosted(data, p, choose_tree_count(data, p) if choose else int(p["trees"]))
-    finally:
-        data.unpersist()
+    key = ["junction_name", "date", "hour"]
+    return boosting.fit_groups(train, group, FEATURES, "violations", "junction_avg", _validation_flag(int(p["seed"])), key, _settings(p))
+
+
+def fit_forecaster(train: DataFrame, params: dict | None = None) -> Forecaster:
+    """Fit boosted trees on the training rows (label ``violations``).
+
+    The table has at most 24 rows a day for each forecast junction, so one task
+    holds it.  Trees are added until PATIENCE of them bring no gain on a seeded tenth of the
+    rows, and those after the best are left out.
+    """
+    return Forecaster(fit_forecasters(train.withColumn("__all", F.lit(0)), "__all", params).drop("__all").toPandas())
+
+
+def score(model: Forecaster, rows: DataFrame) -> DataFrame:
+    """``rows`` with unrounded predictions as ``predicted``."""
+    ensemble = model.ensemble
 
+    @F.pandas_udf("double")
+    def predict(*columns: pd.Series) -> pd.Series:
+        return pd.Series(ensemble.predict(np.stack([c.to_numpy(float) for c in columns], 1)))
 
-def score(model: PipelineModel, rows: DataFrame) -> DataFrame:
-    """Unrounded predictions as ``predicted``; model helper columns are dropped."""
-    out = model.transform(rows).withColumnRenamed("prediction", "predicted")
-    return out.drop("features")
+    return rows.withColumn("predicted", predict(*[F.col(f).cast("double") for f in FEATURES]))
 
 
 def regression_metrics(scored: DataFrame) -> DataFrame:
@@ -150,15 +140,16 @@ def baseline_comparison(scored: DataFrame) -> DataFrame:
     return m.selectExpr(f"stack(3, {stack}) as (Method, MAE)", "improvement_pct")
 
 
-def feature_importance(model: PipelineModel, spark) -> DataFrame:
-    """The fitted trees' feature importances (non-negative, summing to 1), descending."""
-    imp = model.stages[-1].featureImportances.toArray().tolist()
-    total = sum(imp)
-    rows = [(f, float(v / total) if total > 0 else 1.0 / len(FEATURES)) for f, v in zip(FEATURES, imp)]
+def feature_importance(model: Forecaster, spark: SparkSession) -> DataFrame:
+    """Share of each feature in the squared error that the trees' splits remove (non-negative, summing to 1), descending."""
+    splits = model.nodes[(model.nodes["tree"] >= 0) & (model.nodes["feature"] >= 0)]
+    gains = np.bincount(splits["feature"], splits["gain"], len(FEATURES))
+    total = gains.sum()
+    rows = [(f, float(g / total) if total > 0 else 1.0 / len(FEATURES)) for f, g in zip(FEATURES, gains)]
     return spark.createDataFrame(rows, "feature string, importance double").orderBy(F.desc("importance"), "feature")
 
 
-def predict_counts(model: PipelineModel, grid: DataFrame) -> DataFrame:
+def predict_counts(model: Forecaster, grid: DataFrame) -> DataFrame:
     """Forecast grid with ``predicted_violations``: prediction floored at 0, rounded half-even."""
     out = score(model, grid)
     return out.withColumn("predicted_violations", F.rint(F.greatest(F.col("predicted"), F.lit(0.0))).cast("int")).drop(

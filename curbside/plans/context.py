@@ -15,7 +15,6 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -115,14 +114,14 @@ class Pipeline:
     def split_features(self) -> DataFrame:
         return self.features().withColumn("is_test", feat.holdout_flags(self.features()))
 
-    def model(self) -> PipelineModel:
+    def model(self) -> fc.Forecaster:
         """The fitted forecaster: loaded if saved for this input, else fitted and saved."""
         if "model" not in self._memo:
             path = self.store.path("forecaster_model")
-            if not stages.is_complete(self.spark, path + "/metadata"):
+            if not stages.is_complete(self.spark, path):
                 train = self.split_features().filter(~F.col("is_test"))
-                fc.fit_forecaster(train).write().overwrite().save(path)
-            self._memo["model"] = PipelineModel.load(path)
+                fc.fit_forecaster(train).save(self.spark, path)
+            self._memo["model"] = fc.Forecaster.load(self.spark, path)
         return self._memo["model"]
 
     def scored(self) -> DataFrame:

@@ -408,6 +408,13 @@ def forecast_time_split_eval(spark: SparkSession, data_dir: str) -> DataFrame:
     return time_split_evaluation(Pipeline(spark, data_dir).hourly())
 
 
+def forecast_backtest_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refit the forecaster at each Monday on earlier data only, and compare its error over the week with both baselines."""
+    from curbside.operators.evaluation import weekly_backtest
+
+    return weekly_backtest(Pipeline(spark, data_dir).hourly())
+
+
 # -- schedules, alerts, decisions -----------------------------------------------------------
 def _schedule(p: Pipeline, forecast: DataFrame) -> DataFrame:
     keep = forecast.join(F.broadcast(p.schedule_junctions()), "junction_name", "left_semi")

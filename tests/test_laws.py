@@ -142,7 +142,7 @@ def test_tree_search_goes_on_past_doublings_without_gain(spark, monkeypatch, err
 def test_forecaster_beats_the_naive_baseline_on_held_out_rows(spark, sf_mid):
     metrics = jobs.train_forecaster(spark, sf_mid).collect()[0]
     base = {r.Method: r.MAE for r in jobs.baseline_comparison(spark, sf_mid).collect()}
-    assert Pipeline(spark, sf_mid).model().stages[-1].getNumTrees > 1
+    assert Pipeline(spark, sf_mid).model().ensemble.trees > 1
     assert metrics.test_rows > 0 and metrics.train_rows > 3 * metrics.test_rows
     assert base["Model"] < base["Naive (junction avg)"]
     assert math.isclose(metrics.test_mae, base["Model"], rel_tol=1e-6, abs_tol=1e-3)
