@@ -28,9 +28,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from curbside.llm.blocks import in_blocks, in_order, number_of_blocks, with_found
-from curbside.llm.rolling import BYTE_CODES, bucket_slices, pack, part, running, runs, unpack, windows
+from curbside.llm.rolling import BYTE_CODES, bucket_slices, mix, pack, part, running, runs, unpack, windows
 
 WIDTH = 50
+#: Every byte of a block takes over a hundred bytes of memory while its cells are found.
+BLOCK_BYTES = 2_000_000
 #: Length of the strings whose smallest hash names a cell.
 GRAM = 24
 LAST = np.iinfo(np.int64).max
@@ -78,7 +80,8 @@ class Cells:
         self.begin, self.end = at[opens], at[np.append(opens[1:], len(at)) - 1] + width
         names = np.array([LAST if i is None else i for i in ids], np.int64)
         self.doc = names[np.searchsorted(ends, self.begin, side="right")]
-        gram_of, content = least[opens], part(running(codes), self.begin, self.end)
+        # Smallest hashes crowd near zero; mixed once more, they fill all buckets alike.
+        gram_of, content = mix(least[opens]), part(running(codes), self.begin, self.end)
         self.order = np.lexsort((self.doc, content, gram_of))
         gram_of, content = gram_of[self.order], content[self.order]
         self.at = np.flatnonzero(np.concatenate([[True], (gram_of[1:] != gram_of[:-1]) | (content[1:] != content[:-1])]))
@@ -91,7 +94,7 @@ class Cells:
             [
                 {
                     "bucket": b, "block": block, "first": cut.start, "grams": pack(self.gram[cut] >> short),
-                    "contents": pack(self.content[cut] >> short), "docs": pack(self.first_doc[cut]),
+                    "contents": pack(self.content[cut]), "docs": pack(self.first_doc[cut]),
                 }
                 for b, cut in bucket_slices(self.gram, buckets)
             ],
@@ -307,7 +310,7 @@ def remove_earlier_text(docs: DataFrame, width: int = WIDTH, gram: int = GRAM) -
     without one count as later than all others, and rows with the same id do not
     remove each other's text.
     """
-    count = number_of_blocks(docs)
+    count = number_of_blocks(docs, BLOCK_BYTES)
     blocks = in_blocks(docs.select(F.col("doc_id").cast("long"), "text"), count)
 
     def cells(table: pa.Table) -> tuple[pa.Table, Cells]:

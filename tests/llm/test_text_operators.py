@@ -45,7 +45,7 @@ def passages():
 
 
 def test_passages_against_brute_force(spark, passages, monkeypatch):
-    monkeypatch.setattr(passage_dedup, "number_of_blocks", lambda docs: 7)
+    monkeypatch.setattr(passage_dedup, "number_of_blocks", lambda *_: 7)
     words = {i: words_of(t) for i, t in passages}
     seen = Counter(tuple(w[k : k + 35]) for w in words.values() for k in range(len(w) - 34))
     want = {}
@@ -57,21 +57,22 @@ def test_passages_against_brute_force(spark, passages, monkeypatch):
 
 
 def test_first_passages_stay_against_brute_force(spark, passages, monkeypatch):
-    monkeypatch.setattr(passage_dedup, "number_of_blocks", lambda docs: 7)
-    words, first, want = {i: words_of(t) for i, t in passages}, {}, {}
+    monkeypatch.setattr(passage_dedup, "number_of_blocks", lambda *_: 7)
+    words, texts, first, want = {i: words_of(t) for i, t in passages}, dict(passages), {}, {}
     for i in sorted(words):
         w, gone = words[i], set()
         for k in range(len(w) - 34):
             doc, start = first.setdefault(tuple(w[k : k + 35]), (i, k))
             if doc < i or k >= start + 35:
                 gone.update(range(k, k + 35))
-        want[i] = (len(w), len(gone), " ".join(x for k, x in enumerate(w) if k not in gone))
+        spaced = re.findall(r"[^\x20\x09-\x0D]+[\x20\x09-\x0D]*", texts[i] or "")
+        want[i] = (len(w), len(gone), "".join(x for k, x in enumerate(spaced) if k not in gone) if gone else texts[i])
     got = passage_dedup.remove_repeated_passages(frame(spark, passages), keep_first=True).collect()
     assert {r.doc_id: (r.n_words, r.n_removed, r.kept) for r in got} == want
 
 
 def test_earlier_text_against_brute_force(spark, passages, monkeypatch):
-    monkeypatch.setattr(suffix_dedup, "number_of_blocks", lambda docs: 7)
+    monkeypatch.setattr(suffix_dedup, "number_of_blocks", lambda *_: 7)
     raw, first = {i: (t or "").encode() for i, t in passages}, {}
     for i in sorted(raw):
         for k in range(len(raw[i]) - 49):
@@ -219,3 +220,21 @@ def test_empty_tables(spark):
     assert jaccard_join.join_similar(none).count() == 0
     assert passage_dedup.remove_repeated_passages(none).count() == 0
     assert suffix_dedup.remove_earlier_text(none).count() == 0
+
+
+def test_suffix_cells_fill_all_buckets():
+    r = random.Random(8)
+    texts = [" ".join("".join(r.choices("abcdefgh", k=5)) for _ in range(3000)) for _ in range(20)]
+    sent = suffix_dedup.Cells(list(range(20)), texts, 50, 24).send(0, 64)
+    sizes = [len(grams) for grams in sent.column("grams").to_pylist()]
+    assert len(sizes) == 64 and max(sizes) < 2 * sum(sizes) / 64
+
+
+def test_encoder_with_other_white_space_than_single_spaces():
+    tiktoken = pytest.importorskip("tiktoken")
+    vocabulary = byte_bpe.load_vocabulary(tokenizer_file(BYTE_RANKS))
+    reference = tiktoken.Encoding("own", pat_str=byte_bpe.SPLIT_PATTERN, mergeable_ranks=vocabulary.ranks, special_tokens={})
+    encoder, r = byte_bpe.TextEncoder(vocabulary), random.Random(9)
+    for _ in range(500):
+        text = "".join(r.choices(["ab", "the", "É", "7", "'s", "!?", " ", " ", " ", "  ", "\n", "\n ", "\t", "\xa0", "\x1c", "\x85"], k=r.randint(0, 40)))
+        assert array("I", encoder.encode(text)).tolist() == reference.encode_ordinary(text), repr(text)
