@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbside.llm import byte_bpe, decontamination, jaccard_join, language_id, passage_dedup
@@ -21,15 +21,25 @@ from curbside.sources.stages import ensure_checkpoint_dir
 LEAST_LANGUAGE_SHARE = 0.5
 
 
+def with_row(docs: DataFrame) -> DataFrame:
+    """(doc_id, text, row); row holds all other columns, so their names can't clash and the text travels once."""
+    others = [F.col("`" + c.replace("`", "``") + "`").alias(c) for c in docs.columns if c != "text"]
+    return docs.select("doc_id", "text", F.struct(*others).alias("row"))
+
+
+def from_row(rows: DataFrame, docs: DataFrame, new: dict[str, Column]) -> DataFrame:
+    """The columns of ``docs`` out of ``row``, but those in ``new``."""
+    return rows.select(*(new.get(c, F.col("row").getField(c)).alias(c) for c in docs.columns))
+
+
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep documents that are mostly in one of the corpus's languages; a missing ``lang`` is filled in.
 
     Texts that are null or without letters go.
     """
-    rows = docs.select("doc_id", "text", F.struct(*docs.columns).alias("row"))
-    found = language_id.identify(rows, language_id.train(docs), carry=("row",))
+    found = language_id.identify(with_row(docs), language_id.train(docs), carry=("text", "row"))
     kept = found.where((F.col("lang_pred") != language_id.UNDETERMINED) & (F.col("score") >= LEAST_LANGUAGE_SHARE))
-    return kept.select(*(F.coalesce("row.lang", "lang_pred").alias(c) if c == "lang" else F.col("row")[c].alias(c) for c in docs.columns))
+    return from_row(kept, docs, {"lang": F.coalesce("row.lang", "lang_pred"), "text": F.col("text")})
 
 
 def one_of_similar(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -41,14 +51,13 @@ def without_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: st
     """Take passages that already occur in an earlier place out of the texts; documents that are nothing else go.
 
     The first occurrence, in the document with the smallest id, stays, so no passage leaves the corpus.
-    Untouched texts stay as they are; in others the remaining words are joined by one space.
+    The other words keep their white space.
     """
-    rows = docs.select("doc_id", "text", F.struct(*docs.columns).alias("row"))
-    found = passage_dedup.remove_repeated_passages(rows, carry=("row",), keep_first=True)
-    changed = F.col("n_removed") > 0
-    new = {"text": F.col("kept"), "n_chars": F.length("kept").cast(docs.schema["n_chars"].dataType)}
-    columns = [F.when(changed, new[c]).otherwise(F.col("row")[c]).alias(c) if c in new else F.col("row")[c].alias(c) for c in docs.columns]
-    return found.where(~changed | (F.col("n_removed") < F.col("n_words"))).select(*columns)
+    found = passage_dedup.remove_repeated_passages(with_row(docs), carry=("row",), keep_first=True)
+    new = {"text": F.col("kept")}
+    if "n_chars" in docs.columns:
+        new["n_chars"] = F.when(F.col("n_removed") > 0, F.length("kept").cast(docs.schema["n_chars"].dataType)).otherwise(F.col("row.n_chars"))
+    return from_row(found.where((F.col("n_removed") == 0) | (F.col("n_removed") < F.col("n_words"))), docs, new)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -57,12 +66,16 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """(doc_id, lang, source, n_tokens, ids, exact): the encoded texts, and whether decoding gives the text back."""
+    """(doc_id, lang, source, n_tokens, ids, exact): the encoded texts, and whether decoding gives the text back.
+
+    ``lang`` and ``source`` are left out where the documents lack them.
+    """
     ranks = tokenizer_file(BYTE_RANKS)
-    texts = docs.select("doc_id", "text", "lang", "source", F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256).alias("digest"))
-    rows = byte_bpe.decode(byte_bpe.encode(texts, ranks, carry=("lang", "source", "digest")), ranks)
+    about = [c for c in ("lang", "source") if c in docs.columns]
+    texts = docs.select("doc_id", "text", *about, F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256).alias("digest"))
+    rows = byte_bpe.decode(byte_bpe.encode(texts, ranks, carry=(*about, "digest")), ranks)
     exact = F.sha2("decoded", 256) == F.col("digest")
-    return rows.select("doc_id", "lang", "source", byte_bpe.token_number().alias("n_tokens"), "ids", exact.alias("exact"))
+    return rows.select("doc_id", *about, byte_bpe.token_number().alias("n_tokens"), "ids", exact.alias("exact"))
 
 
 STAGES = [
