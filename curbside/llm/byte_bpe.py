@@ -25,8 +25,11 @@ from pyspark.sql import functions as F
 #: Split pattern that belongs to the rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Words whose encodings a worker remembers, in two generations, and pairs of tokens.
-CACHE_WORDS = 400_000
+CACHE_WORDS = 300_000
 CACHE_PAIRS = 500_000
+#: Matches of the split pattern that it remembers, for texts with other white space than single spaces.
+CACHE_MATCHES = 100_000
+CACHED_LENGTH = 64
 OUTPUT_BYTES = 16_000_000
 
 
@@ -180,16 +183,28 @@ class TextEncoder(dict):
         self.vocabulary = vocabulary
         self.find = regex.compile(pattern).findall
         self.edge_space = regex.compile(r"\s").match
+        self.at_single_spaces = regex.compile(r"(?<=\S) (?=\S)").split
         self.older: dict[str, bytes] = {}
+        self.matches: dict[str, list[int]] = {}
 
     def plain(self, text: str) -> bytes:
         ids = array("I")
         for match in self.find(text):
-            piece = match.encode()
-            whole = self.vocabulary.ranks.get(piece)
-            ids.extend([whole] if whole is not None else PrefixTable(self.vocabulary, piece).ids())
+            known = self.matches.get(match)
+            if known is None:
+                piece = match.encode()
+                whole = self.vocabulary.ranks.get(piece)
+                known = [whole] if whole is not None else PrefixTable(self.vocabulary, piece).ids()
+                if len(match) <= CACHED_LENGTH:
+                    self.matches[match] = known
+            ids.extend(known)
         return ids.tobytes()
 
+    def between_single_spaces(self, part: str) -> bytes:
+        """Ids of a single space and what follows it, other white space included."""
+        packed = self.get(part)
+        return packed if packed is not None else self.plain(" " + part)
+
     def __missing__(self, word: str) -> bytes:
         packed = self.older.get(word)
         if packed is not None:
@@ -198,7 +213,7 @@ class TextEncoder(dict):
         if not word or self.edge_space(word[0]) or self.edge_space(word[-1]):
             raise _SpaceAtEdge
         packed = self.plain(" " + word)
-        if len(word) <= 64:
+        if len(word) <= CACHED_LENGTH:
             self[word] = packed
         return packed
 
@@ -207,6 +222,8 @@ class TextEncoder(dict):
         if 2 * len(self) > CACHE_WORDS:
             self.older = dict(self)
             self.clear()
+        if len(self.matches) > CACHE_MATCHES:
+            self.matches.clear()
         if len(self.vocabulary.pairs) > CACHE_PAIRS:
             self.vocabulary.pairs.clear()
         first, *words = text.split(" ")
@@ -215,7 +232,8 @@ class TextEncoder(dict):
                 raise _SpaceAtEdge
             return self.plain(first) + b"".join(map(self.__getitem__, words))
         except _SpaceAtEdge:
-            return self.plain(text)
+            first, *parts = self.at_single_spaces(text)
+            return self.plain(first) + b"".join(map(self.between_single_spaces, parts))
 
 
 @functools.lru_cache(maxsize=4)
