@@ -47,8 +47,8 @@ SCRIPT_SLOTS = len(SCRIPTS) + 1
 SCRIPT_SHARE = 0.001
 RULED_OUT = -50.0
 SWITCH_PENALTY = 12.0
-CACHE_WORDS = 1_000_000
-GROUP_CHARS = 16_000_000
+CACHE_WORDS = 300_000
+GROUP_CHARS = 2_000_000
 
 
 @functools.lru_cache(maxsize=1)
@@ -164,16 +164,24 @@ def train(docs: DataFrame) -> LanguageModel:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[str, np.ndarray] = {}
-        for batch in batches:
-            words: dict[str, Counter] = {}
-            for lang, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                words.setdefault(lang, Counter()).update(text.split())
+
+        def add(words: dict[str, Counter]) -> None:
             for lang, seen in words.items():
                 slots, number, script, letters = _word_trigrams(list(seen))
                 times = np.fromiter(seen.values(), np.int64, len(seen))
                 total = totals.setdefault(lang, np.zeros(TRIGRAM_SLOTS + SCRIPT_SLOTS, np.int64))
                 total[:TRIGRAM_SLOTS] += np.bincount(slots, times[number], TRIGRAM_SLOTS).astype(np.int64)
                 total[TRIGRAM_SLOTS:] += np.bincount(script, times * letters, SCRIPT_SLOTS).astype(np.int64)
+
+        for batch in batches:
+            words, size = {}, 0
+            for lang, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                words.setdefault(lang, Counter()).update(text.split())
+                size += len(text)
+                if size > GROUP_CHARS:
+                    add(words)
+                    words, size = {}, 0
+            add(words)
         for lang, total in totals.items():
             at = np.flatnonzero(total)
             yield pa.RecordBatch.from_arrays(
@@ -199,6 +207,7 @@ def identify(docs: DataFrame, model: LanguageModel, penalty: float = SWITCH_PENA
     """
     span = pa.list_(pa.struct([("lang", pa.string()), ("first_word", pa.int32()), ("n_words", pa.int32())]))
     shared = docs.sparkSession.sparkContext.broadcast(model)
+    sent = ["doc_id", "text", *(c for c in carry if c != "text")]  # the text travels once
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -214,7 +223,7 @@ def identify(docs: DataFrame, model: LanguageModel, penalty: float = SWITCH_PENA
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column(0).slice(begin, stop - begin), pa.array(langs), pa.array(scores), pa.array(spans, span),
-                        *(c.slice(begin, stop - begin) for c in batch.columns[2:]),
+                        *(batch.column(sent.index(c)).slice(begin, stop - begin) for c in carry),
                     ],
                     ["doc_id", "lang_pred", "score", "spans", *carry],
                 )
@@ -222,4 +231,4 @@ def identify(docs: DataFrame, model: LanguageModel, penalty: float = SWITCH_PENA
 
     found = StructType.fromDDL("lang_pred string, score double, spans array<struct<lang:string,first_word:int,n_words:int>>")
     schema = StructType([docs.schema["doc_id"], *found, *(docs.schema[c] for c in carry)])
-    return docs.select("doc_id", "text", *carry).mapInArrow(run, schema)
+    return docs.select(*sent).mapInArrow(run, schema)

@@ -12,6 +12,8 @@ but the first.
 
 from __future__ import annotations
 
+import re
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -49,6 +51,10 @@ class _Words:
         return at, Keys(keys), (at - np.repeat(self.starts, self.sizes)[at]) % size == 0
 
 
+#: Words with the white space after them.
+SPACED_WORDS = re.compile(rb"[^ \t-\r]+[ \t-\r]*")
+
+
 def covered(starts: np.ndarray, width: int, size: int) -> np.ndarray:
     """Whether each of ``size`` places lies in a window that begins at one of ``starts``."""
     steps = np.zeros(size + 1, np.int64)
@@ -65,7 +71,7 @@ def remove_repeated_passages(docs: DataFrame, width: int = WIDTH, carry: tuple[s
     space.  Null and empty texts have no words and keep an empty string; a repeated
     row repeats all its windows.  Words are separated by ASCII white space.
 
-    With ``keep_first``, a window stays where it occurs first, in the document with the
+    With ``keep_first``, words keep their own white space, null text stays null, and a window stays where it occurs first, in the document with the
     smallest id, so every removed word still stands in one place.  Windows that
     overlap their first occurrence stay too.  doc_id must then be a whole number; rows
     without one come last.
@@ -106,10 +112,16 @@ def remove_repeated_passages(docs: DataFrame, width: int = WIDTH, carry: tuple[s
         gone = covered(starts[again], width, len(words.codes))
         removed, kept = [], []
         for text, first, size in zip(texts, words.starts.tolist(), words.sizes.tolist()):
-            split, own = text.encode("utf-8", "replace").split(), gone[first : first + size]
+            own = gone[first : first + size]
             removed.append(int(own.sum()))
-            kept.append(b" ".join([split[i] for i in np.flatnonzero(~own).tolist()] if removed[-1] else split).decode())
-        columns = [table.column("doc_id"), pa.array(words.sizes), pa.array(removed, pa.int64()), pa.array(kept, pa.string())]
+            if keep_first and not removed[-1]:
+                kept.append(text)
+                continue
+            data = text.encode("utf-8", "replace")
+            split = SPACED_WORDS.findall(data) if keep_first else data.split()
+            kept.append((b"" if keep_first else b" ").join([split[i] for i in np.flatnonzero(~own).tolist()] if removed[-1] else split).decode())
+        missing = np.array(table.column("text").is_null()) & keep_first
+        columns = [table.column("doc_id"), pa.array(words.sizes), pa.array(removed, pa.int64()), pa.array(kept, pa.string(), mask=missing)]
         return pa.table([*columns, *(table.column(c) for c in carry)], ["doc_id", "n_words", "n_removed", "kept", *carry])
 
     hits = meet(blocks.groupBy("block").applyInArrow(send_anchors, SENT_TYPE))
