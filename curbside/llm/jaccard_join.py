@@ -36,11 +36,14 @@ from curbside.sources.stages import ensure_checkpoint_dir
 
 SHINGLE_WORDS = 5
 SIZE_STEP = 1.25
-#: Documents of one tile of the search; larger groups are cut.
+#: Documents, and shingles in all, of one cut of a group; a tile of the search holds two cuts.
 TILE_DOCS = 3000
+TILE_SHINGLES = 1_000_000
+#: Shingles whose sets leave a task together.
+SEND_SHINGLES = 1_000_000
 BROADCAST_ROWS = 500_000
 #: Signatures a task gathers before it sends them.
-SEND_SIGNATURES = 2_000_000
+SEND_SIGNATURES = 500_000
 PACKED = pa.schema([("bucket", pa.int32()), ("nodes", pa.binary()), ("keys", pa.binary()), ("owners", pa.binary())])
 
 
@@ -237,17 +240,24 @@ def _search(texts: DataFrame, places: DataFrame, similarity: Similarity) -> Data
     small = places.count() <= BROADCAST_ROWS
     placed = texts.select("row", "text").join(F.broadcast(places) if small else places, "row")
 
+    sets_type = pa.schema([("tile", pa.string()), ("node", pa.int64()), ("found", pa.binary())])
+
     def to_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[tuple[str, int]] = set()  # a repeated row is sent once
         for batch in batches:
             rows: dict[str, list] = {"tile": [], "node": [], "found": []}
+            size = 0
             for tile, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 found = shingles(text)
                 if (place := (tile, set_name(found))) not in seen:
                     seen.add(place)
                     for column, value in zip(rows.values(), (*place, found.tobytes())):
                         column.append(value)
-            yield pa.RecordBatch.from_pydict(rows, pa.schema([("tile", pa.string()), ("node", pa.int64()), ("found", pa.binary())]))
+                    size += len(found)
+                    if size > SEND_SHINGLES:
+                        yield pa.RecordBatch.from_pydict(rows, sets_type)
+                        rows, size = {name: [] for name in rows}, 0
+            yield pa.RecordBatch.from_pydict(rows, sets_type)
 
     def search(table: pa.Table) -> pa.Table:
         nodes = np.array(table.column("node"))
@@ -293,9 +303,12 @@ def join_similar(docs: DataFrame, percent: int = 80, tile_docs: int = TILE_DOCS)
     size = measured.agg(F.max("n_shingles"), F.sum("n_shingles")).first()
     buckets = max(1, (size[1] or 0) // 1_500_000)
     near = _components(_candidate_edges(texts, similarity, size[0] or 0, int(buckets)).checkpoint())
-    sizes = near.groupBy("component").agg(F.ceil(F.count("*") / F.lit(tile_docs)).cast("long").alias("tiles"))
+    cuts = F.greatest(F.count("*") / F.lit(tile_docs), F.sum("n_shingles") / F.lit(TILE_SHINGLES))
     # One document of each node brings its text to the search.
-    nodes = measured.where("n_shingles > 0").groupBy("node").agg(F.min("row").alias("row"), F.min("doc_id").alias("first_id"))
+    nodes = measured.where("n_shingles > 0").groupBy("node").agg(
+        F.min("row").alias("row"), F.min("doc_id").alias("first_id"), F.min("n_shingles").alias("n_shingles")
+    )
+    sizes = near.join(nodes, "node").groupBy("component").agg(F.ceil(cuts).cast("long").alias("tiles"))
     near = near.join(sizes, "component").join(nodes, "node").withColumn("cut", F.pmod(F.xxhash64("node"), "tiles")).checkpoint()
 
     # Each tile holds one cut of a group and the group's first cut.
@@ -309,7 +322,7 @@ def join_similar(docs: DataFrame, percent: int = 80, tile_docs: int = TILE_DOCS)
         parts = large.join(parts, "node", "left").withColumn("part", F.coalesce("part", "node"))
         most = parts.groupBy("component", "part").count().groupBy("component").agg(F.max_by("part", "count").alias("main"))
         parts = parts.join(most, "component").withColumn("rest", F.col("part") != F.col("main")).checkpoint()
-        rest = parts.where("rest").groupBy("component").agg(F.ceil(F.count("*") / F.lit(tile_docs)).cast("long").alias("rests"))
+        rest = parts.where("rest").groupBy("component").agg(F.ceil(cuts).cast("long").alias("rests"))
         parts = parts.join(rest, "component").withColumn("own", F.pmod(F.xxhash64("node", F.lit(1)), "rests"))
         every = parts.select("row", "component", F.explode(F.sequence(F.lit(0), F.col("rests") - 1)).alias("r"), F.col("cut").alias("c"))
         asked = parts.where("rest").select("row", "component", F.col("own").alias("r"), F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("c"))
