@@ -35,7 +35,7 @@ LENGTH = 2048
 END_ID = 1
 #: Characters encoded at once; longer texts are taken in parts that end at white space.
 PART_CHARS = 500_000
-CACHE_WORDS = 400_000
+CACHE_WORDS = 300_000
 #: Characters that ``str.split`` takes for white space and the tokenizer does not.
 SEPARATORS = re.compile("[\x1c-\x1f]")
 #: Letters, and at most one mark after them.
@@ -70,7 +70,18 @@ class WordEncoder:
 
     def forget(self) -> None:
         self.known: dict[str, int] = {}
-        self.flat, self.ends = np.zeros(0, np.uint32), np.zeros(1, np.int64)
+        self.flat, self.ends, self.uses = np.zeros(0, np.uint32), np.zeros(1, np.int64), np.zeros(0, np.int64)
+
+    def forget_rare(self) -> None:
+        """Keep the words that have come up again, unless they alone take most of the room."""
+        kept = np.flatnonzero(self.uses > 1)
+        if len(kept) > CACHE_WORDS // 2:
+            return self.forget()
+        words, sizes = list(self.known), np.diff(self.ends)
+        self.flat = self.flat[np.repeat(self.uses > 1, sizes)]
+        self.ends = np.concatenate([[0], np.cumsum(sizes[kept])])
+        self.known = {words[i]: row for row, i in enumerate(kept.tolist())}
+        self.uses = np.ones(len(kept), np.int64)
 
     def plain(self, word: str) -> list[int] | None:
         """Ids of letters with at most one mark after them, without the tokenizer's slower general steps."""
@@ -93,10 +104,11 @@ class WordEncoder:
 
     def encode_words(self, texts: list[list[str]]) -> list[np.ndarray]:
         if len(self.known) > CACHE_WORDS:
-            self.forget()
+            self.forget_rare()
         if new := set().union(*texts).difference(self.known):
             self.learn(list(new))
         rows = np.fromiter(map(self.known.__getitem__, chain.from_iterable(texts)), np.int64, sum(map(len, texts)))
+        self.uses = np.bincount(rows, minlength=len(self.known)) + np.pad(self.uses, (0, len(self.known) - len(self.uses)))
         begins, sizes = self.ends[rows], self.ends[rows + 1] - self.ends[rows]
         after = np.cumsum(sizes)
         ids = self.flat[np.arange(after[-1] if len(after) else 0) + np.repeat(begins - after + sizes, sizes)]
