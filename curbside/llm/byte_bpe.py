@@ -30,6 +30,8 @@ CACHE_PAIRS = 500_000
 #: Matches of the split pattern that it remembers, for texts with other white space than single spaces.
 CACHE_MATCHES = 100_000
 CACHED_LENGTH = 64
+#: Entries of each of these that a worker may keep while it waits for its next task.
+IDLE_ENTRIES = 30_000
 OUTPUT_BYTES = 16_000_000
 
 
@@ -37,8 +39,6 @@ class Vocabulary:
     """Ranks of a byte-level BPE and the pairs of tokens that may stand side by side."""
 
     def __init__(self, ranks: dict[bytes, int]):
-        import ahocorasick
-
         self.ranks = ranks
         self.end = max(ranks.values(), default=-1) + 1
         self.tokens: list[bytes] = [b""] * self.end
@@ -47,11 +47,17 @@ class Vocabulary:
         self.longest = max(map(len, ranks), default=1)
         self.pairs: dict[int, bool] = {}  # by left << 24 | right
         self._halves: dict[int, tuple[int, ...]] = {}
-        #: Finds the tokens that end at each byte; bytes stand as characters 0 to 255.
-        self.finder = ahocorasick.Automaton()
-        for token, rank in ranks.items():
-            self.finder.add_word(token.decode("latin-1"), (rank, len(token)))
-        self.finder.make_automaton()
+
+    @functools.cached_property
+    def finder(self):
+        """Finds the tokens that end at each byte; bytes stand as characters 0 to 255.  Decoding never needs it."""
+        import ahocorasick
+
+        finder = ahocorasick.Automaton()
+        for token, rank in self.ranks.items():
+            finder.add_word(token.decode("latin-1"), (rank, len(token)))
+        finder.make_automaton()
+        return finder
 
     def merge(self, data: bytes, down_to: int = 1) -> list[int]:
         """Encoding by the rules themselves: join the lowest-ranked pair until none is left."""
@@ -217,6 +223,13 @@ class TextEncoder(dict):
             self[word] = packed
         return packed
 
+    def rest(self) -> None:
+        """Give back memory at the end of a task: Spark keeps its workers, and other operators run in them too."""
+        self.older = {}
+        for cache in (self, self.matches, self.vocabulary.pairs):
+            if len(cache) > IDLE_ENTRIES:
+                cache.clear()
+
     def encode(self, text: str) -> bytes:
         """Ids as packed little-endian unsigned 32-bit integers."""
         if 2 * len(self) > CACHE_WORDS:
@@ -247,8 +260,11 @@ def _encoder(ranks_file: str, pattern: str) -> TextEncoder:
     return TextEncoder(load_vocabulary(ranks_file), pattern)
 
 
-def _map_column(rows: DataFrame, source: str, target: str, convert) -> DataFrame:
-    """Add binary column ``target`` = convert(value of the column ``source``), in outputs of bounded size."""
+def _map_column(rows: DataFrame, source: str, target: str, convert, at_end=lambda: None) -> DataFrame:
+    """Add binary column ``target`` = convert(value of the column ``source``), in outputs of bounded size.
+
+    Each task calls ``at_end`` after its last row.
+    """
     kept = [c for c in rows.columns if c != source or source == "ids"]
     schema = rows.select(*kept).schema.add(target, "binary")
 
@@ -265,6 +281,7 @@ def _map_column(rows: DataFrame, source: str, target: str, convert) -> DataFrame
                     )
                     begin, out, size = begin + len(out), [], 0
             yield pa.RecordBatch.from_arrays([*(c.slice(begin) for c in others), pa.array(out, pa.binary())], [*kept, target])
+        at_end()
 
     return rows.mapInArrow(run, schema)
 
@@ -276,7 +293,11 @@ def encode(docs: DataFrame, ranks_file: str, pattern: str = SPLIT_PATTERN, carry
     Each input row gives one output row, repeated rows and null ids included.
     """
     rows = docs.select("doc_id", *carry, "text")
-    return _map_column(rows, "text", "ids", lambda text: _encoder(ranks_file, pattern).encode(text or ""))
+    return _map_column(
+        rows, "text", "ids",
+        lambda text: _encoder(ranks_file, pattern).encode(text or ""),
+        at_end=lambda: _encoder(ranks_file, pattern).rest(),
+    )
 
 
 def decode(encoded: DataFrame, ranks_file: str) -> DataFrame:

@@ -20,6 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -89,14 +90,18 @@ class LanguageModel:
         self.log = np.log(trigrams / trigrams.sum(1, keepdims=True)).T.astype(np.float32)
         usual = scripts / np.maximum(scripts.sum(1, keepdims=True), 1) >= SCRIPT_SHARE
         self.ruled_out = np.where(usual | ~usual.any(0), 0, RULED_OUT).T.astype(np.float32)
+        self.forget()
+
+    def forget(self) -> None:
+        """Drop the remembered words."""
         self.known: dict[str, int] = {}
-        self.scores = np.zeros((0, len(languages)), np.float32)
+        self.scores = np.zeros((0, len(self.languages)), np.float32)
         self.letters = np.zeros(0, np.int64)
 
     def rows(self, texts: list[list[str]]) -> np.ndarray:
         """Row of ``scores`` and ``letters`` of every word of the texts in turn."""
         if len(self.known) > CACHE_WORDS:
-            self.known, self.scores, self.letters = {}, self.scores[:0], self.letters[:0]
+            self.forget()
         new = list(set().union(*texts).difference(self.known))
         if new:
             self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
@@ -211,14 +216,15 @@ def identify(docs: DataFrame, model: LanguageModel, penalty: float = SWITCH_PENA
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = batch.column(1).to_pylist()
+            sizes = pc.fill_null(pc.utf8_length(batch.column(1)), 0).to_pylist()
             begin = 0
-            while begin < len(texts):
+            while begin < len(sizes):
                 stop, size = begin, 0
-                while stop < len(texts) and (stop == begin or size < GROUP_CHARS):
-                    size += len(texts[stop] or "")
+                while stop < len(sizes) and (stop == begin or size < GROUP_CHARS):
+                    size += sizes[stop]
                     stop += 1
-                langs, scores, spans = zip(*shared.value.identify(texts[begin:stop], penalty))
+                texts = batch.column(1).slice(begin, stop - begin).to_pylist()
+                langs, scores, spans = zip(*shared.value.identify(texts, penalty))
                 spans = [[{"lang": a, "first_word": b, "n_words": c} for a, b, c in row] for row in spans]
                 yield pa.RecordBatch.from_arrays(
                     [
@@ -228,6 +234,7 @@ def identify(docs: DataFrame, model: LanguageModel, penalty: float = SWITCH_PENA
                     ["doc_id", "lang_pred", "score", "spans", *carry],
                 )
                 begin = stop
+        shared.value.forget()  # Spark keeps its workers, and other operators run in them too
 
     found = StructType.fromDDL("lang_pred string, score double, spans array<struct<lang:string,first_word:int,n_words:int>>")
     schema = StructType([docs.schema["doc_id"], *found, *(docs.schema[c] for c in carry)])
