@@ -129,7 +129,7 @@ def junction_hour_counts(stream: DataFrame, lateness: str | None = None) -> Data
 def streaming_junction_hour_counts(spark: SparkSession, data_dir: str, source: str | None = None) -> DataFrame:
     """Hourly counts per junction from event-time windows, late rows included."""
     sink, ckpt = _locations(spark, data_dir, "junction_hour", source)
-    run_to_end(junction_hour_counts(_source(spark, data_dir, source)), sink, ckpt, mode="update")
+    run_to_end(junction_hour_counts(_source(spark, data_dir, source)), sink, ckpt, mode="update", keys=["junction_name", "window_start"])
     schema = StructType([
         StructField("junction_name", StringType()), StructField("window_start", TimestampType()),
         StructField("violations", LongType()),
@@ -151,7 +151,7 @@ def station_running_stats(stream: DataFrame) -> DataFrame:
 def streaming_station_running_stats(spark: SparkSession, data_dir: str, source: str | None = None) -> DataFrame:
     """Running caseload totals per station (update mode, upserted)."""
     sink, ckpt = _locations(spark, data_dir, "station_stats", source)
-    run_to_end(station_running_stats(_source(spark, data_dir, source)), sink, ckpt, mode="update")
+    run_to_end(station_running_stats(_source(spark, data_dir, source)), sink, ckpt, mode="update", keys=["police_station"])
     schema = StructType([
         StructField("police_station", StringType()), StructField("violations", LongType()),
         StructField("unactioned", LongType()), StructField("lag_sum", DoubleType()),
@@ -173,7 +173,7 @@ def daily_counts(stream: DataFrame, lateness: str | None = None) -> DataFrame:
 def streaming_daily_trend(spark: SparkSession, data_dir: str, source: str | None = None) -> DataFrame:
     """Daily approved counts from one-day event-time windows, late rows in their own day."""
     sink, ckpt = _locations(spark, data_dir, "daily", source)
-    run_to_end(daily_counts(_source(spark, data_dir, source)), sink, ckpt, mode="update")
+    run_to_end(daily_counts(_source(spark, data_dir, source)), sink, ckpt, mode="update", keys=["date"])
     schema = StructType([StructField("date", DateType()),
                          StructField("violations", LongType())])
     return read_latest(spark, sink, schema, ["date"])
@@ -249,7 +249,7 @@ def threshold_crossings(stream: DataFrame, k: int = HOTSPOT_THRESHOLD) -> DataFr
 def streaming_hotspot_threshold_crossings(spark: SparkSession, data_dir: str, source: str | None = None) -> DataFrame:
     """When each named junction reached ten located violations (the 10th earliest creation time)."""
     sink, ckpt = _locations(spark, data_dir, "crossings", source)
-    run_to_end(threshold_crossings(_source(spark, data_dir, source)), sink, ckpt, mode="update")
+    run_to_end(threshold_crossings(_source(spark, data_dir, source)), sink, ckpt, mode="update", keys=["junction_name"])
     return read_latest(spark, sink, _CROSS_OUT, ["junction_name"])
 
 
