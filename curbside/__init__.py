@@ -7,4 +7,4 @@ results into congestion and priority scores, staffing schedules, alerts and a
 report.  Every job is a DataFrame plan; see ``curbside.plans.jobs``.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

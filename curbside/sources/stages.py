@@ -20,6 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from curbside import __version__
+
 STAGE_DIR_CONF = "spark.curbside.stageDir"
 # Set while several jobs of one run work on the same state of their input.
 INPUT_STATE_CONF = "spark.curbside.inputState"
@@ -62,9 +64,9 @@ def stage_root(spark: SparkSession) -> str:
 
 def input_fingerprint(spark: SparkSession, data_dir: str, tables: tuple[str, ...]) -> str:
     """Hash of the path, length and modification time of every file of the input tables."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(data_dir)
-    wanted = F.col("path").rlike(rf"/({'|'.join(tables)})\.parquet(/|$)")
-    seen = files.where(wanted).coalesce(1).agg(
+    only = f"{data_dir.rstrip('/')}/{{{','.join(tables)}}}.parquet"  # other tables in the folder are not listed
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(only)
+    seen = files.agg(
         F.count("*").alias("n"), F.bit_xor(F.xxhash64("path", "length", "modificationTime")).alias("hash")
     ).first()
     return f"{seen['n']}-{(seen['hash'] or 0) & 0xFFFFFFFFFFFFFFFF:016x}"
@@ -105,7 +107,7 @@ def write_json_record(df: DataFrame, path: str) -> None:
 class StageStore:
     """Write-once stage tables for one state of an input folder, keyed by a run name.
 
-    When the input's files change, the key does too, and stages are built anew.
+    When the input's files or the library's version change, the key does too, and stages are built anew.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -116,7 +118,7 @@ class StageStore:
     def for_input(cls, spark: SparkSession, data_dir: str, run: str | None = None) -> "StageStore":
         """Store of one session (default) or of a named, resumable run."""
         known = spark.conf.get(INPUT_STATE_CONF, None)
-        state = data_dir.rstrip("/") + (known or input_fingerprint(spark, data_dir, INPUT_TABLES))
+        state = __version__ + data_dir.rstrip("/") + (known or input_fingerprint(spark, data_dir, INPUT_TABLES))
         key = hashlib.sha1(state.encode()).hexdigest()[:16]
         run = run or ("app-" + spark.sparkContext.applicationId)
         return cls(spark, f"{stage_root(spark)}/{run}/{key}")
