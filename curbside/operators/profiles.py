@@ -103,6 +103,30 @@ def heat_grid(clean: DataFrame, cell: float = HEAT_CELL_DEG) -> DataFrame:
     ).agg(F.count(F.lit(1)).cast("long").alias("violations"))
 
 
+def significant_cells(clean: DataFrame, least_z: float = 1.96) -> DataFrame:
+    """Map cells whose surroundings hold more violations than chance explains (Getis-Ord Gi*).
+
+    Each occupied cell sends its count to itself and its eight neighbours, so
+    blocks are summed by one shuffle of the counted cells.  The score is null
+    where all cells are alike or a block holds every cell.
+    """
+    cells = heat_grid(clean.where("latitude <> 0 OR longitude <> 0"))
+    n, x = F.count(F.lit(1)), F.col("violations").cast("double")
+    overall = cells.agg(
+        n.alias("_n"), F.avg(x).alias("_mean"), F.stddev_pop(x).alias("_std"), (F.min(x) == F.max(x)).alias("_alike")
+    )
+    near = F.array(*(F.struct(F.lit(i).alias("i"), F.lit(j).alias("j")) for i in (-1, 0, 1) for j in (-1, 0, 1)))
+    own = (F.col("to.i") == 0) & (F.col("to.j") == 0)
+    blocks = cells.withColumn("to", F.explode(near)).groupBy(
+        (F.col("cell_lat") + F.col("to.i")).alias("cell_lat"), (F.col("cell_lon") + F.col("to.j")).alias("cell_lon")
+    ).agg(F.max(F.when(own, F.col("violations"))).alias("violations"), F.sum("violations").alias("block_violations"), n.alias("_w"))
+    spread = F.col("_std") * F.sqrt((F.col("_n") * F.col("_w") - F.col("_w") * F.col("_w")) / (F.col("_n") - 1))
+    z = F.when(~F.col("_alike") & (F.col("_w") < F.col("_n")), (F.col("block_violations") - F.col("_mean") * F.col("_w")) / spread)
+    return with_scalars(blocks.where("violations IS NOT NULL"), overall).select(
+        "cell_lat", "cell_lon", "violations", "block_violations", F.round(z, 4).alias("z_score"),
+    ).withColumn("hot", F.coalesce(F.col("z_score") >= least_z, F.lit(False)))
+
+
 def junction_weekday_hour_matrix(clean: DataFrame) -> DataFrame:
     s = clean.filter(F.col("junction_name").isNotNull() & F.col("created_datetime").isNotNull())
     cells = s.groupBy("junction_name", "day_num", "hour").agg(F.count(F.lit(1)).cast("long").alias("violations"))

@@ -242,3 +242,49 @@ def station_junction_coverage(clean: DataFrame) -> DataFrame:
         "top_other_station",
         F.col("top_other_violations").cast("long").alias("top_other_violations"),
     )
+
+
+def action_times(clean: DataFrame) -> DataFrame:
+    """How soon each station acts, counting violations that are still open (Kaplan-Meier estimate).
+
+    The chance that a violation still waits after h hours is the product, over
+    all waits up to h that ended in action, of the share that waited on.  Waits
+    are counted by station and hour first, so a busy station spreads over many
+    tasks; only the hourly sums of a station are put in order together.
+    """
+    rows = clean.where("police_station IS NOT NULL AND created_datetime IS NOT NULL")
+    end = rows.agg(F.greatest(F.max("created_datetime"), F.max("action_taken_timestamp")).alias("_end"))
+    acted = F.col("action_taken_timestamp").isNotNull()
+    micros = F.unix_micros(F.coalesce("action_taken_timestamp", "_end")) - F.unix_micros("created_datetime")
+    waits = (
+        with_scalars(rows.select("police_station", "created_datetime", "action_taken_timestamp"), end)
+        .groupBy("police_station", F.greatest(micros, F.lit(0)).alias("wait"))
+        .agg(F.count(F.lit(1)).alias("n"), F.count_if(acted).alias("acted"))
+        .withColumn("hour", F.ceil(F.col("wait") / F.lit(3.6e9)))
+    )
+    hour = ["police_station", "hour"]
+    by_hour, by_station = Window.partitionBy(*hour), Window.partitionBy("police_station")
+    longer = waits.groupBy(*hour).agg(F.sum("n").alias("_n")).select(
+        *hour, F.coalesce(F.sum("_n").over(by_station.orderBy("hour").rowsBetween(1, Window.unboundedFollowing)), F.lit(0)).alias("_longer")
+    )
+    waiting = F.col("_longer") + F.sum("n").over(by_hour.orderBy("wait").rowsBetween(0, Window.unboundedFollowing))
+    steps = waits.join(longer, hour).withColumn("_waiting", waiting).withColumn(
+        "_step", F.when(F.col("acted") < F.col("_waiting"), F.log1p(-F.col("acted") / F.col("_waiting"))).otherwise(F.lit(float("-inf")))
+    )
+    hours = steps.groupBy(*hour).agg(
+        F.sum("_step").alias("_steps"), F.sum("n").alias("_n"), F.sum("acted").alias("_acted")
+    ).withColumn("_before", F.coalesce(F.sum("_steps").over(by_station.orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0.0)))
+    left = F.exp(F.col("_before") + F.sum("_step").over(by_hour.orderBy("wait").rowsBetween(Window.unboundedPreceding, 0)))
+    half = (
+        steps.join(hours.select(*hour, "_before"), hour).withColumn("_left", left)
+        .where((F.col("acted") > 0) & (F.col("_left") <= 0.5 + 1e-9))
+        .groupBy("police_station").agg((F.min("wait") / F.lit(3.6e9)).alias("median_hours"))
+    )
+
+    def within(h: int) -> Column:
+        return (1 - F.exp(F.coalesce(F.sum(F.when(F.col("hour") <= h, F.col("_steps"))), F.lit(0.0)))).alias(f"within_{h}h")
+
+    shares = hours.groupBy("police_station").agg(
+        F.sum("_n").alias("violations"), (F.sum("_n") - F.sum("_acted")).alias("open"), within(24), within(72), within(168)
+    )
+    return shares.join(half, "police_station", "left")

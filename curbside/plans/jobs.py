@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from curbside.operators import clean as clean_ops
 from curbside.operators import features as feat
 from curbside.operators import forecast as fc
-from curbside.operators import geo, hotspots, junctions, offenders, profiles, quality, sampling, scoring, spatial, stations
+from curbside.operators import geo, hotspots, junctions, offenders, patrols, profiles, quality, sampling, scoring, spatial, stations
 from curbside.plans.context import Pipeline
 from curbside.sources import stages
 from curbside.sources.tables import read_geo_incoming, read_optional, GEO_ATTRIBUTES_SCHEMA
@@ -566,3 +566,25 @@ def patrol_timetable(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeat_offenders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vehicles with more than one approved violation: how often, how long and where."""
     return offenders.repeat_offenders(Pipeline(spark, data_dir).clean())
+
+
+def station_action_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per station: share of violations acted on within one, three and seven days and the median wait, open cases included."""
+    return stations.action_times(Pipeline(spark, data_dir).clean())
+
+
+def officer_patrols(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Officers' patrols, rebuilt from the times of their records: when, how long and how widely they patrol."""
+    return patrols.officer_patrols(Pipeline(spark, data_dir).clean())
+
+
+def significant_hot_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Map cells in whose surroundings violations concentrate more than chance explains."""
+    return profiles.significant_cells(Pipeline(spark, data_dir).clean())
+
+
+def officer_deployment_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which hotspots each station should cover with the officers it has, for the largest congestion relief."""
+    p = Pipeline(spark, data_dir)
+    relief = p.stage("roi_simulation", lambda: scoring.relief_estimate(p.cii()))
+    return patrols.deployment_plan(p.hotspots(), relief, p.station_priority())
