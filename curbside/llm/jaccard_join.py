@@ -8,7 +8,11 @@ groups.  The join runs in three steps.
     differ.  At least one part is then the same in both, so documents that share
     no (size class, part, content) signature cannot link.  Signatures travel as
     packed arrays; each names a handful of shingles at once, so a common passage
-    alone rarely brings documents together.
+    alone rarely brings documents together.  Where chains of common passages
+    still make a group too large for one tile, its signatures are compared once
+    more, now with outlines: the numbers of shingles in each of 128 ranges.
+    Outlines differ by no more than the sets do, so whoever is too far apart there
+    can't link, and such groups fall apart before any set travels.
 2.  *T-occurrence search.*  Documents connected by signatures meet in bounded
     tiles.  A tile has an inverted index from shingles to documents.  For each
     query DivideSkip merges its short lists, keeps the documents that occur often
@@ -31,6 +35,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbside.llm.rolling import bucket_slices, mix, pack, runs, unpack, windows, word_codes
+from curbside.llm.texts import return_memory
 from curbside.operators.graph import connected_components
 from curbside.sources.stages import ensure_checkpoint_dir
 
@@ -44,6 +49,9 @@ SEND_SHINGLES = 1_000_000
 BROADCAST_ROWS = 500_000
 #: Signatures a task gathers before it sends them.
 SEND_SIGNATURES = 500_000
+#: Ranges of an outline (a power of two), and rows compared by outline in one task.
+OUTLINE = 128
+COMPARE_ROWS = 100_000
 PACKED = pa.schema([("bucket", pa.int32()), ("nodes", pa.binary()), ("keys", pa.binary()), ("owners", pa.binary())])
 
 
@@ -59,6 +67,12 @@ def set_name(found: np.ndarray) -> int:
     return int((mix(both) * np.array([1, 3], np.uint64)).sum().astype(np.int64))
 
 
+def outline(found: np.ndarray) -> bytes:
+    """Number of shingles in each range, 255 at most."""
+    ranges = (found >> np.uint64(65 - OUTLINE.bit_length())).astype(np.int64)
+    return np.minimum(np.bincount(ranges, minlength=OUTLINE), 255).astype(np.uint8).tobytes()
+
+
 def stars(a: np.ndarray, b: np.ndarray) -> pa.Table:
     """(src, dst): every node of the edges a-b, but the smallest of its component, and that smallest one."""
     names, ends = np.unique(np.concatenate([a, b]).astype(np.int64), return_inverse=True)
@@ -86,6 +100,11 @@ class Similarity:
         """Overlap that any partner of a set of this size needs at least."""
         return -(-self.percent * size // 100)
 
+    def may_link(self, size: int, own: np.ndarray, sizes: np.ndarray, others: np.ndarray) -> np.ndarray:
+        """False where sizes and outlines alone rule out a link."""
+        apart = np.maximum(np.abs(others.astype(np.int16) - own).sum(1, dtype=np.int64), np.abs(sizes - size))
+        return apart * (100 + self.percent) <= (size + sizes) * (100 - self.percent)
+
     def most_different(self, size: int) -> int:
         """Shingles found in only one of two linked sets, the larger of which has this size."""
         return 2 * size * (100 - self.percent) // (100 + self.percent)
@@ -184,8 +203,30 @@ def search_tile(sets: list[np.ndarray], similarity: Similarity) -> list[tuple[in
     return links
 
 
-def _candidate_edges(texts: DataFrame, similarity: Similarity, largest: int, buckets: int) -> DataFrame:
-    """(src, dst) edges that connect all nodes with a common signature."""
+def connect_likely(nodes: np.ndarray, sizes: np.ndarray, outlines: np.ndarray, similarity: Similarity) -> tuple[np.ndarray, np.ndarray]:
+    """Edges that connect all pairs of a signature's nodes which may link."""
+    part = np.arange(len(nodes))
+    asked = np.zeros(len(nodes), bool)
+    a, b = [], []
+
+    def ask(query: int) -> None:
+        asked[query] = True
+        found = np.flatnonzero(similarity.may_link(sizes[query], outlines[query], sizes, outlines) & (part != part[query]))
+        if len(found):
+            a.append(nodes[found])
+            b.append(np.full(len(found), nodes[query]))
+            part[np.isin(part, part[found])] = part[query]
+
+    ask(0)
+    # Nodes of the largest part are connected already; everyone else asks all.
+    largest = np.bincount(part).argmax()
+    for query in np.flatnonzero((part != largest) & ~asked).tolist():
+        ask(query)
+    return (np.concatenate(a), np.concatenate(b)) if a else (nodes[:0], nodes[:0])
+
+
+def _packed_signatures(texts: DataFrame, similarity: Similarity, largest: int, buckets: int) -> DataFrame:
+    """Signatures of all texts and their nodes, by bucket of the signature."""
     classes = size_classes(similarity, largest)
     starts = np.array([c[0] for c in classes])
 
@@ -218,23 +259,66 @@ def _candidate_edges(texts: DataFrame, similarity: Similarity, largest: int, buc
                     nodes, held, seen = [], [], set()
         if held:
             yield from packed()
+        return_memory()
+
+    return texts.select("text").mapInArrow(send, "bucket int, nodes binary, keys binary, owners binary")
+
+
+def _by_signature(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Signatures in order, and the node of each."""
+    nodes, keys = [], []
+    for names, key, owners in zip(*(table.column(c).to_pylist() for c in ("nodes", "keys", "owners"))):
+        nodes.append(np.frombuffer(names, np.int64)[unpack(owners, np.uint32)])
+        keys.append(unpack(key, np.uint64))
+    keys, nodes = np.concatenate(keys), np.concatenate(nodes)
+    order = np.lexsort((nodes, keys))
+    return keys[order], nodes[order]
+
+
+def _candidate_edges(packed: DataFrame) -> DataFrame:
+    """(src, dst) edges that connect all nodes with a common signature."""
 
     def meet(table: pa.Table) -> pa.Table:
-        nodes, keys = [], []
-        for names, key, owners in zip(*(table.column(c).to_pylist() for c in ("nodes", "keys", "owners"))):
-            nodes.append(np.frombuffer(names, np.int64)[unpack(owners, np.uint32)])
-            keys.append(unpack(key, np.uint64))
-        keys, nodes = np.concatenate(keys), np.concatenate(nodes)
-        order = np.argsort(keys)
-        keys, nodes = keys[order], nodes[order]
+        keys, nodes = _by_signature(table)
         at = runs(keys)
         heads = np.repeat(nodes[at], np.diff(np.append(at, len(keys))))
         return stars(nodes[nodes != heads], heads[nodes != heads])
 
-    packed = texts.select("text").mapInArrow(send, "bucket int, nodes binary, keys binary, owners binary")
     return packed.groupBy("bucket").applyInArrow(meet, "src long, dst long")
 
 
+def _likely_edges(packed: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
+    """(src, dst) edges that connect all nodes with a common signature whose outlines allow a link."""
+
+    def meet(table: pa.Table) -> pa.Table:
+        keys, names = _by_signature(table)
+        new = np.append(True, (keys[1:] != keys[:-1]) | (names[1:] != names[:-1]))
+        keys, names = keys[new], names[new]
+        at = runs(keys)
+        sizes = np.diff(np.append(at, len(keys)))
+        group = np.add.reduceat(mix(names.view(np.uint64)), at).view(np.int64)  # signatures of the same nodes are one group
+        chosen = np.zeros(len(at), bool)
+        chosen[np.unique(group, return_index=True)[1]] = True
+        kept = np.repeat(chosen & (sizes > 1), sizes)
+        return pa.table({"group": np.repeat(group, sizes)[kept], "node": names[kept]})
+
+    def compare(table: pa.Table) -> pa.Table:
+        group = np.array(table.column("group"))
+        order = np.lexsort((np.array(table.column("node")), group))
+        names, sizes = np.array(table.column("node"))[order], np.array(table.column("n_shingles"))[order]
+        outlines = np.frombuffer(b"".join(table.column("outline").to_pylist()), np.uint8).reshape(-1, OUTLINE)[order]
+        at = runs(group[order])
+        edges = [
+            connect_likely(names[lo:hi], sizes[lo:hi], outlines[lo:hi], similarity) for lo, hi in zip(at, np.append(at[1:], len(names)))
+        ]
+        return stars(np.concatenate([a for a, _ in edges]), np.concatenate([b for _, b in edges]))
+
+    members = packed.groupBy("bucket").applyInArrow(meet, "group long, node long").distinct().checkpoint()
+    tasks = members.count() // COMPARE_ROWS + 1
+    members = members.join(nodes.select("node", "n_shingles", "outline"), "node").withColumn("task", F.pmod("group", F.lit(tasks)))
+    return members.groupBy("task").applyInArrow(compare, "src long, dst long")
+
+
 def _search(texts: DataFrame, places: DataFrame, similarity: Similarity) -> DataFrame:
     """(src, dst) edges that connect the similar nodes which ``places`` (row, tile) puts into the same tile."""
     small = places.count() <= BROADCAST_ROWS
@@ -256,6 +340,7 @@ def _search(texts: DataFrame, places: DataFrame, similarity: Similarity) -> Data
                     size += len(found)
                     if size > SEND_SHINGLES:
                         yield pa.RecordBatch.from_pydict(rows, sets_type)
+                        return_memory()
                         rows, size = {name: [] for name in rows}, 0
             yield pa.RecordBatch.from_pydict(rows, sets_type)
 
@@ -293,23 +378,33 @@ def join_similar(docs: DataFrame, percent: int = 80, tile_docs: int = TILE_DOCS)
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [shingles(text) for text in batch.column(2).to_pylist()]
-            sizes = pa.array([len(f) for f in found], pa.int64())
-            names = pa.array([set_name(f) if len(f) else None for f in found], pa.int64())
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), sizes, names], ["row", "doc_id", "n_shingles", "node"])
+            found = [(len(f), set_name(f) if len(f) else None, outline(f)) for f in map(shingles, batch.column(2).to_pylist())]
+            about = [pa.array(column, kind) for column, kind in zip(zip(*found), (pa.int64(), pa.int64(), pa.binary()))]
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), *about], ["row", "doc_id", "n_shingles", "node", "outline"])
+            return_memory()
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    measured = texts.mapInArrow(measure, f"row long, doc_id {id_type}, n_shingles long, node long").checkpoint()
+    measured = texts.mapInArrow(measure, f"row long, doc_id {id_type}, n_shingles long, node long, outline binary").checkpoint()
     size = measured.agg(F.max("n_shingles"), F.sum("n_shingles")).first()
-    buckets = max(1, (size[1] or 0) // 1_500_000)
-    near = _components(_candidate_edges(texts, similarity, size[0] or 0, int(buckets)).checkpoint())
+
+    def packed(of: DataFrame, n_shingles: int) -> DataFrame:
+        return _packed_signatures(of, similarity, size[0] or 0, max(1, int(n_shingles or 0) // 1_500_000))
+
+    near = _components(_candidate_edges(packed(texts, size[1])).checkpoint())
     cuts = F.greatest(F.count("*") / F.lit(tile_docs), F.sum("n_shingles") / F.lit(TILE_SHINGLES))
     # One document of each node brings its text to the search.
     nodes = measured.where("n_shingles > 0").groupBy("node").agg(
-        F.min("row").alias("row"), F.min("doc_id").alias("first_id"), F.min("n_shingles").alias("n_shingles")
+        F.min("row").alias("row"), F.min("doc_id").alias("first_id"), F.min("n_shingles").alias("n_shingles"), F.min("outline").alias("outline")
     )
+    grouped = near.join(nodes, "node").groupBy("component").agg(cuts.alias("cuts"), F.sum("n_shingles").alias("n_shingles")).checkpoint()
+    in_large = grouped.where("cuts > 1").agg(F.sum("n_shingles")).first()[0]
+    if in_large:
+        large = near.join(grouped.where("cuts > 1"), "component", "left_semi").join(nodes, "node").checkpoint()
+        likely = _likely_edges(packed(texts.join(large.select("row"), "row", "left_semi"), in_large), large, similarity)
+        near = near.join(grouped.where("cuts <= 1"), "component", "left_semi").select("node", "component")
+        near = near.union(_components(likely.checkpoint()).select("node", "component")).checkpoint()
     sizes = near.join(nodes, "node").groupBy("component").agg(F.ceil(cuts).cast("long").alias("tiles"))
-    near = near.join(sizes, "component").join(nodes, "node").withColumn("cut", F.pmod(F.xxhash64("node"), "tiles")).checkpoint()
+    near = near.join(sizes, "component").join(nodes.drop("outline"), "node").withColumn("cut", F.pmod(F.xxhash64("node"), "tiles")).checkpoint()
 
     # Each tile holds one cut of a group and the group's first cut.
     first = F.when(F.col("cut") == 0, F.sequence(F.lit(0), F.greatest(F.col("tiles") - 1, F.lit(0)))).otherwise(F.array("cut"))

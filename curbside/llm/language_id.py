@@ -25,6 +25,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from curbside.llm.texts import return_memory
+
 UNDETERMINED = "und"
 TRIGRAM_SLOTS = 1 << 15
 #: First and last code point of ranges that decide a word's script; other letters count as Latin.
@@ -187,6 +189,8 @@ def train(docs: DataFrame) -> LanguageModel:
                     add(words)
                     words, size = {}, 0
             add(words)
+            del words
+            return_memory()
         for lang, total in totals.items():
             at = np.flatnonzero(total)
             yield pa.RecordBatch.from_arrays(
@@ -234,7 +238,9 @@ def identify(docs: DataFrame, model: LanguageModel, penalty: float = SWITCH_PENA
                     ["doc_id", "lang_pred", "score", "spans", *carry],
                 )
                 begin = stop
+            return_memory()
         shared.value.forget()  # Spark keeps its workers, and other operators run in them too
+        return_memory()
 
     found = StructType.fromDDL("lang_pred string, score double, spans array<struct<lang:string,first_word:int,n_words:int>>")
     schema = StructType([docs.schema["doc_id"], *found, *(docs.schema[c] for c in carry)])

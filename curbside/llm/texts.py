@@ -1,10 +1,13 @@
-"""Cutting long texts into parts that can be worked on apart."""
+"""Cutting long texts into parts that can be worked on apart, and giving memory back between them."""
 
 from __future__ import annotations
 
+import ctypes
 import re
 from collections.abc import Iterator
 
+import pyarrow as pa
+
 SPACE = re.compile(r"[ \t-\r]+")
 
 
@@ -15,3 +18,14 @@ def parts(text: str, size: int) -> Iterator[str]:
         yield text[start : space.start()]
         start = space.end()
     yield text[start:]
+
+
+def return_memory() -> None:
+    """Give freed memory back to the system.
+
+    Spark keeps its Python workers for later tasks, and allocators keep what was
+    freed, so without this an executor pays for the largest batch of every worker.
+    """
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):  # glibc only
+        trim(0)

@@ -5,6 +5,7 @@ All texts here are made up for the tests, odd and corrupted ones included.
 
 from __future__ import annotations
 
+import itertools
 import os
 import random
 import re
@@ -238,3 +239,28 @@ def test_encoder_with_other_white_space_than_single_spaces():
     for _ in range(500):
         text = "".join(r.choices(["ab", "the", "É", "7", "'s", "!?", " ", " ", " ", "  ", "\n", "\n ", "\t", "\xa0", "\x1c", "\x85"], k=r.randint(0, 40)))
         assert array("I", encoder.encode(text)).tolist() == reference.encode_ordinary(text), repr(text)
+
+
+def test_outlines_never_part_similar_sets():
+    rng = np.random.default_rng(5)
+    similarity = jaccard_join.Similarity(80)
+    sets = []
+    for size in (1, 6, 40, 900):
+        base = rng.integers(0, 1 << 63, size, dtype=np.uint64) * np.uint64(2)
+        for changed in rng.integers(0, size // 4 + 2, 12):
+            other = rng.integers(0, 1 << 63, changed, dtype=np.uint64)
+            sets.append(np.unique(np.concatenate([base[changed:], other])))
+    sets = [found for found in sets if len(found)]
+    nodes, sizes = np.arange(len(sets)), np.array([len(found) for found in sets])
+    outlines = np.frombuffer(b"".join(map(jaccard_join.outline, sets)), np.uint8).reshape(len(sets), -1)
+    src, dst = jaccard_join.connect_likely(nodes, sizes, outlines, similarity)
+    edges = jaccard_join.stars(src, dst).to_pydict()
+    group = dict(zip(edges["src"], edges["dst"]))
+    linked = 0
+    for a, b in itertools.combinations(range(len(sets)), 2):
+        common = len(np.intersect1d(sets[a], sets[b]))
+        if 100 * common >= 80 * (sizes[a] + sizes[b] - common):
+            linked += 1
+            assert group.get(a, a) == group.get(b, b)
+    assert linked > 50
+    assert len({group.get(n, n) for n in nodes.tolist()}) >= 4
