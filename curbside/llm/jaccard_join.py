@@ -10,7 +10,7 @@ groups.  The join runs in three steps.
     packed arrays; each names a handful of shingles at once, so a common passage
     alone rarely brings documents together.  Where chains of common passages
     still make a group too large for one tile, its signatures are compared once
-    more, now with outlines: the numbers of shingles in each of 128 ranges.
+    more, now with outlines: the numbers of shingles in each of some ranges.
     Outlines differ by no more than the sets do, so whoever is too far apart there
     can't link, and such groups fall apart before any set travels.
 2.  *T-occurrence search.*  Documents connected by signatures meet in bounded
@@ -49,8 +49,8 @@ SEND_SHINGLES = 1_000_000
 BROADCAST_ROWS = 500_000
 #: Signatures a task gathers before it sends them.
 SEND_SIGNATURES = 500_000
-#: Ranges of an outline (a power of two), and rows compared by outline in one task.
-OUTLINE = 128
+#: Fewest ranges of an outline (a power of two), and rows compared by outline in one task.
+OUTLINE = 64
 COMPARE_ROWS = 100_000
 PACKED = pa.schema([("bucket", pa.int32()), ("nodes", pa.binary()), ("keys", pa.binary()), ("owners", pa.binary())])
 
@@ -68,9 +68,16 @@ def set_name(found: np.ndarray) -> int:
 
 
 def outline(found: np.ndarray) -> bytes:
-    """Number of shingles in each range, 255 at most."""
-    ranges = (found >> np.uint64(65 - OUTLINE.bit_length())).astype(np.int64)
-    return np.minimum(np.bincount(ranges, minlength=OUTLINE), 255).astype(np.uint8).tobytes()
+    """Number of shingles in each range, 255 at most; larger sets have more ranges, for four to eight shingles each."""
+    ranges = max(OUTLINE, 1 << (len(found) // 8).bit_length())
+    place = (found >> np.uint64(65 - ranges.bit_length())).astype(np.int64)
+    return np.minimum(np.bincount(place, minlength=ranges), 255).astype(np.uint8).tobytes()
+
+
+def same_ranges(outlines: list[bytes]) -> np.ndarray:
+    """One row for each outline, all with the ranges of the shortest."""
+    width = min(map(len, outlines))
+    return np.stack([np.frombuffer(o, np.uint8).reshape(width, -1).sum(1, dtype=np.int32) for o in outlines])
 
 
 def stars(a: np.ndarray, b: np.ndarray) -> pa.Table:
@@ -102,7 +109,7 @@ class Similarity:
 
     def may_link(self, size: int, own: np.ndarray, sizes: np.ndarray, others: np.ndarray) -> np.ndarray:
         """False where sizes and outlines alone rule out a link."""
-        apart = np.maximum(np.abs(others.astype(np.int16) - own).sum(1, dtype=np.int64), np.abs(sizes - size))
+        apart = np.maximum(np.abs(others - own).sum(1, dtype=np.int64), np.abs(sizes - size))
         return apart * (100 + self.percent) <= (size + sizes) * (100 - self.percent)
 
     def most_different(self, size: int) -> int:
@@ -306,10 +313,10 @@ def _likely_edges(packed: DataFrame, nodes: DataFrame, similarity: Similarity) -
         group = np.array(table.column("group"))
         order = np.lexsort((np.array(table.column("node")), group))
         names, sizes = np.array(table.column("node"))[order], np.array(table.column("n_shingles"))[order]
-        outlines = np.frombuffer(b"".join(table.column("outline").to_pylist()), np.uint8).reshape(-1, OUTLINE)[order]
+        outlines = table.column("outline").take(pa.array(order)).to_pylist()
         at = runs(group[order])
         edges = [
-            connect_likely(names[lo:hi], sizes[lo:hi], outlines[lo:hi], similarity) for lo, hi in zip(at, np.append(at[1:], len(names)))
+            connect_likely(names[lo:hi], sizes[lo:hi], same_ranges(outlines[lo:hi]), similarity) for lo, hi in zip(at, np.append(at[1:], len(names)))
         ]
         return stars(np.concatenate([a for a, _ in edges]), np.concatenate([b for _, b in edges]))
 

@@ -12,6 +12,7 @@ import re
 from array import array
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -252,7 +253,7 @@ def test_outlines_never_part_similar_sets():
             sets.append(np.unique(np.concatenate([base[changed:], other])))
     sets = [found for found in sets if len(found)]
     nodes, sizes = np.arange(len(sets)), np.array([len(found) for found in sets])
-    outlines = np.frombuffer(b"".join(map(jaccard_join.outline, sets)), np.uint8).reshape(len(sets), -1)
+    outlines = jaccard_join.same_ranges(list(map(jaccard_join.outline, sets)))
     src, dst = jaccard_join.connect_likely(nodes, sizes, outlines, similarity)
     edges = jaccard_join.stars(src, dst).to_pydict()
     group = dict(zip(edges["src"], edges["dst"]))
