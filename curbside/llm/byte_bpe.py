@@ -17,6 +17,7 @@ import base64
 import functools
 from array import array
 from collections.abc import Iterator
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -30,8 +31,8 @@ CACHE_PAIRS = 500_000
 #: Matches of the split pattern that it remembers, for texts with other white space than single spaces.
 CACHE_MATCHES = 100_000
 CACHED_LENGTH = 64
-#: Entries of each of these that a worker may keep while it waits for its next task.
-IDLE_ENTRIES = 30_000
+#: Entries of each of these that a worker keeps while it waits for its next task.
+IDLE_ENTRIES = 100_000
 OUTPUT_BYTES = 16_000_000
 
 
@@ -224,11 +225,16 @@ class TextEncoder(dict):
         return packed
 
     def rest(self) -> None:
-        """Give back memory at the end of a task: Spark keeps its workers, and other operators run in them too."""
+        """Give back memory at the end of a task: Spark keeps its workers, and other operators run in them too.
+
+        The entries found first stay for the next task, as frequent words come up early.
+        """
         self.older = {}
         for cache in (self, self.matches, self.vocabulary.pairs):
             if len(cache) > IDLE_ENTRIES:
+                first = list(islice(cache.items(), IDLE_ENTRIES))
                 cache.clear()
+                cache.update(first)
 
     def encode(self, text: str) -> bytes:
         """Ids as packed little-endian unsigned 32-bit integers."""
