@@ -51,12 +51,13 @@ def without_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: st
     """Take passages that already occur in an earlier place out of the texts; documents that are nothing else go.
 
     The first occurrence, in the document with the smallest id, stays, so no passage leaves the corpus.
-    The other words keep their white space.
+    The other words keep their white space, but a shortened text does not end in any.
     """
     found = passage_dedup.remove_repeated_passages(with_row(docs), carry=("row",), keep_first=True)
-    new = {"text": F.col("kept")}
+    text = F.when(F.col("n_removed") > 0, F.rtrim("kept", F.lit(" \t\n\v\f\r"))).otherwise(F.col("kept"))
+    new = {"text": text}
     if "n_chars" in docs.columns:
-        new["n_chars"] = F.when(F.col("n_removed") > 0, F.length("kept").cast(docs.schema["n_chars"].dataType)).otherwise(F.col("row.n_chars"))
+        new["n_chars"] = F.when(F.col("n_removed") > 0, F.length(text).cast(docs.schema["n_chars"].dataType)).otherwise(F.col("row.n_chars"))
     return from_row(found.where((F.col("n_removed") == 0) | (F.col("n_removed") < F.col("n_words"))), docs, new)
 
 
