@@ -8,7 +8,10 @@ groups.  The join runs in three steps.
     differ.  At least one part is then the same in both, so documents that share
     no (size class, part, content) signature cannot link.  Signatures travel as
     packed arrays; each names a handful of shingles at once, so a common passage
-    alone rarely brings documents together.  Where chains of common passages
+    alone rarely brings documents together.  Near copies share most signatures, so
+    those with one of their few smallest in common are put together first; from
+    then on they count as one and add no further edges for every signature.  Where
+    chains of common passages
     still make a group too large for one tile, its signatures are compared once
     more, now with outlines: the numbers of shingles in each of some ranges.
     Outlines differ by no more than the sets do, so whoever is too far apart there
@@ -49,6 +52,12 @@ SEND_SHINGLES = 1_000_000
 BROADCAST_ROWS = 500_000
 #: Signatures a task gathers before it sends them.
 SEND_SIGNATURES = 500_000
+#: Smallest signatures by which near copies are put together first, and rows of them in one task.
+#: Documents that still stay apart share so few signatures that only a handful of edges between them is left.
+FIRST_SIGNATURES = 16
+FIRST_ROWS = 500_000
+#: Shingles of the documents whose signatures fill one bucket.
+BUCKET_SHINGLES = 1_500_000
 #: Fewest ranges of an outline (a power of two), and rows compared by outline in one task.
 OUTLINE = 64
 COMPARE_ROWS = 100_000
@@ -117,7 +126,7 @@ class Similarity:
         return 2 * size * (100 - self.percent) // (100 + self.percent)
 
 
-def size_classes(similarity: Similarity, largest: int) -> list[tuple[int, int, int]]:
+def size_classes(similarity: Similarity, largest: int = 1 << 31) -> list[tuple[int, int, int]]:
     """(first size, parts, empty parts allowed) of each class; linked sets lie at most one class apart."""
     step = max(SIZE_STEP, 100 / similarity.percent)
     classes, first = [], 1
@@ -232,9 +241,9 @@ def connect_likely(nodes: np.ndarray, sizes: np.ndarray, outlines: np.ndarray, s
     return (np.concatenate(a), np.concatenate(b)) if a else (nodes[:0], nodes[:0])
 
 
-def _packed_signatures(texts: DataFrame, similarity: Similarity, largest: int, buckets: int) -> DataFrame:
-    """Signatures of all texts and their nodes, by bucket of the signature."""
-    classes = size_classes(similarity, largest)
+def _packed_signatures(texts: DataFrame, similarity: Similarity, buckets: int) -> DataFrame:
+    """Signatures of all texts and their nodes, by bucket of the signature; a text with a ``name`` goes by that."""
+    classes = size_classes(similarity)
     starts = np.array([c[0] for c in classes])
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -254,12 +263,12 @@ def _packed_signatures(texts: DataFrame, similarity: Similarity, largest: int, b
             yield pa.RecordBatch.from_pylist([dict(zip(PACKED.names, row)) for row in rows], PACKED)
 
         for batch in batches:
-            for text in batch.column(0).to_pylist():
-                found = shingles(text)
+            for text, name in zip(batch.column(0), batch.column(1).to_pylist()):
+                found = shingles(text.as_py())
                 if not len(found) or (node := set_name(found)) in seen:
                     continue
                 seen.add(node)
-                nodes.append(node)
+                nodes.append(node if name is None else name)
                 held.append(signatures(found, classes, starts))
                 if len(held) % 256 == 0 and sum(map(len, held)) > SEND_SIGNATURES:
                     yield from packed()
@@ -268,7 +277,8 @@ def _packed_signatures(texts: DataFrame, similarity: Similarity, largest: int, b
             yield from packed()
         return_memory()
 
-    return texts.select("text").mapInArrow(send, "bucket int, nodes binary, keys binary, owners binary")
+    name = F.col("name") if "name" in texts.columns else F.lit(None).cast("long")
+    return texts.select("text", name.alias("name")).mapInArrow(send, "bucket int, nodes binary, keys binary, owners binary")
 
 
 def _by_signature(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
@@ -282,14 +292,31 @@ def _by_signature(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     return keys[order], nodes[order]
 
 
+def _connect_equal(keys: np.ndarray, nodes: np.ndarray) -> pa.Table:
+    """(src, dst) edges that connect all nodes with a common key; the keys are in order."""
+    at = runs(keys)
+    heads = np.repeat(nodes[at], np.diff(np.append(at, len(keys))))
+    return stars(nodes[nodes != heads], heads[nodes != heads])
+
+
+def _first_edges(nodes: DataFrame) -> DataFrame:
+    """(src, dst) edges that connect all nodes with a common signature among their smallest."""
+
+    def meet(table: pa.Table) -> pa.Table:
+        keys, names = np.array(table.column("signature")), np.array(table.column("node"))
+        order = np.lexsort((names, keys))
+        return _connect_equal(keys[order], names[order])
+
+    tasks = nodes.count() * FIRST_SIGNATURES // FIRST_ROWS + 1
+    rows = nodes.select("node", F.explode("smallest").alias("signature"))
+    return rows.withColumn("task", F.pmod("signature", F.lit(tasks))).groupBy("task").applyInArrow(meet, "src long, dst long")
+
+
 def _candidate_edges(packed: DataFrame) -> DataFrame:
     """(src, dst) edges that connect all nodes with a common signature."""
 
     def meet(table: pa.Table) -> pa.Table:
-        keys, nodes = _by_signature(table)
-        at = runs(keys)
-        heads = np.repeat(nodes[at], np.diff(np.append(at, len(keys))))
-        return stars(nodes[nodes != heads], heads[nodes != heads])
+        return _connect_equal(*_by_signature(table))
 
     return packed.groupBy("bucket").applyInArrow(meet, "src long, dst long")
 
@@ -382,22 +409,35 @@ def join_similar(docs: DataFrame, percent: int = 80, tile_docs: int = TILE_DOCS)
     ensure_checkpoint_dir(spark)
     similarity = Similarity(percent)
     texts = docs.select(F.xxhash64("doc_id", "text").alias("row"), "doc_id", "text")
+    classes = size_classes(similarity)
+    starts = np.array([c[0] for c in classes])
+
+    def about(text: str | None) -> tuple[int, int | None, bytes, np.ndarray]:
+        found = shingles(text)
+        if not len(found):
+            return 0, None, outline(found), np.zeros(0, np.int64)
+        return len(found), set_name(found), outline(found), np.sort(signatures(found, classes, starts))[:FIRST_SIGNATURES].view(np.int64)
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kinds = {"n_shingles": pa.int64(), "node": pa.int64(), "outline": pa.binary(), "smallest": pa.list_(pa.int64())}
         for batch in batches:
-            found = [(len(f), set_name(f) if len(f) else None, outline(f)) for f in map(shingles, batch.column(2).to_pylist())]
-            about = [pa.array(column, kind) for column, kind in zip(zip(*found), (pa.int64(), pa.int64(), pa.binary()))]
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), *about], ["row", "doc_id", "n_shingles", "node", "outline"])
+            found = zip(*(about(text.as_py()) for text in batch.column(2)))
+            columns = [pa.array(column, kind) for column, kind in zip(found, kinds.values())]
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), *columns], ["row", "doc_id", *kinds])
             return_memory()
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    measured = texts.mapInArrow(measure, f"row long, doc_id {id_type}, n_shingles long, node long, outline binary").checkpoint()
-    size = measured.agg(F.max("n_shingles"), F.sum("n_shingles")).first()
+    measured = texts.mapInArrow(measure, f"row long, doc_id {id_type}, n_shingles long, node long, outline binary, smallest array<long>").checkpoint()
+    n_shingles = measured.agg(F.sum("n_shingles")).first()[0]
 
     def packed(of: DataFrame, n_shingles: int) -> DataFrame:
-        return _packed_signatures(of, similarity, size[0] or 0, max(1, int(n_shingles or 0) // 1_500_000))
+        return _packed_signatures(of, similarity, max(1, int(n_shingles or 0) // BUCKET_SHINGLES))
 
-    near = _components(_candidate_edges(packed(texts, size[1])).checkpoint())
+    # Near copies go by the name of their smallest node.
+    alike = _components(_first_edges(measured.where("n_shingles > 0").dropDuplicates(["node"])).checkpoint()).where("node != component").checkpoint()
+    names = measured.join(alike, "node").select("row", F.col("component").alias("name")).distinct().checkpoint()
+    called = texts.join(F.broadcast(names) if names.count() <= BROADCAST_ROWS else names, "row", "left")
+    near = _components(_candidate_edges(packed(called, n_shingles)).union(alike.select("node", "component")).checkpoint())
     cuts = F.greatest(F.count("*") / F.lit(tile_docs), F.sum("n_shingles") / F.lit(TILE_SHINGLES))
     # One document of each node brings its text to the search.
     nodes = measured.where("n_shingles > 0").groupBy("node").agg(

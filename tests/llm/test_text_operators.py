@@ -127,6 +127,26 @@ def test_similar_documents_against_brute_force(spark, tile_docs):
         assert sorted(x.doc_id for x in kept.collect()) == sorted(set(group.values())) and "keys" in kept.columns
 
 
+def test_near_copies_add_no_edges_for_every_bucket(spark, monkeypatch):
+    r, counts, connect = random.Random(6), [], jaccard_join._candidate_edges
+
+    def counted(packed):
+        edges = connect(packed)
+        counts.append(edges.count())
+        return edges
+
+    monkeypatch.setattr(jaccard_join, "BUCKET_SHINGLES", 300)
+    monkeypatch.setattr(jaccard_join, "_candidate_edges", counted)
+    rows = []
+    for base in range(6):
+        words = [f"w{r.randrange(5000)}" for _ in range(200)]
+        for copy in range(10):
+            rows.append((10 * base + copy, " ".join(words[:copy] + [f"x{copy}"] + words[copy + 1 :])))
+    got = jaccard_join.join_similar(frame(spark, rows)).collect()
+    assert {x.doc_id: x.component_id for x in got} == {i: i // 10 * 10 for i, _ in rows}
+    assert len(counts) == 1 and counts[0] < len(rows)
+
+
 def test_contaminated_documents(spark):
     item = "the quick brown fox jumps over the lazy dog while seven wizards boldly box near the old stone bridge"
     filler = " ".join(f"f{i}" for i in range(3000))
