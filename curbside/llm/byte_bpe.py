@@ -23,6 +23,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from curbside.llm.texts import return_memory
+
 #: Split pattern that belongs to the rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Words whose encodings a worker remembers, in two generations, and pairs of tokens.
@@ -288,6 +290,7 @@ def _map_column(rows: DataFrame, source: str, target: str, convert, at_end=lambd
                     begin, out, size = begin + len(out), [], 0
             yield pa.RecordBatch.from_arrays([*(c.slice(begin) for c in others), pa.array(out, pa.binary())], [*kept, target])
         at_end()
+        return_memory()
 
     return rows.mapInArrow(run, schema)
 

@@ -38,7 +38,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbside.llm.rolling import bucket_slices, mix, pack, runs, unpack, windows, word_codes
-from curbside.llm.texts import return_memory
+from curbside.llm.texts import return_memory, returning_memory
 from curbside.operators.graph import connected_components
 from curbside.sources.stages import ensure_checkpoint_dir
 
@@ -165,13 +165,16 @@ def search_tile(sets: list[np.ndarray], similarity: Similarity) -> list[tuple[in
     """Links that connect every group of similar sets in a tile, found by DivideSkip."""
     sizes = np.array([len(s) for s in sets])
     keys = np.concatenate(sets)
-    owner = np.repeat(np.arange(len(sets)), sizes)
-    order = np.lexsort((owner, keys))
-    keys, owner = keys[order], owner[order]
+    order = np.argsort(keys, kind="stable")  # documents stay in order within a list
+    keys = keys[order]
+    owner = np.repeat(np.arange(len(sets), dtype=np.int32), sizes)[order]
+    del order
     at = runs(keys)
     lengths = np.diff(np.append(at, len(keys)))
     names = keys[at]
-    place = (np.repeat(np.arange(len(at)), lengths) * len(sets)) + owner  # sorted: (list, document)
+    del keys
+    place = np.repeat(np.arange(len(at)) * len(sets), lengths)  # sorted: (list, document)
+    place += owner
     group = list(range(len(sets)))
     asked = np.zeros(len(sets), bool)
     links = []
@@ -309,7 +312,7 @@ def _first_edges(nodes: DataFrame) -> DataFrame:
 
     tasks = nodes.count() * FIRST_SIGNATURES // FIRST_ROWS + 1
     rows = nodes.select("node", F.explode("smallest").alias("signature"))
-    return rows.withColumn("task", F.pmod("signature", F.lit(tasks))).groupBy("task").applyInArrow(meet, "src long, dst long")
+    return rows.withColumn("task", F.pmod("signature", F.lit(tasks))).groupBy("task").applyInArrow(returning_memory(meet), "src long, dst long")
 
 
 def _candidate_edges(packed: DataFrame) -> DataFrame:
@@ -318,7 +321,7 @@ def _candidate_edges(packed: DataFrame) -> DataFrame:
     def meet(table: pa.Table) -> pa.Table:
         return _connect_equal(*_by_signature(table))
 
-    return packed.groupBy("bucket").applyInArrow(meet, "src long, dst long")
+    return packed.groupBy("bucket").applyInArrow(returning_memory(meet), "src long, dst long")
 
 
 def _likely_edges(packed: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
@@ -347,10 +350,10 @@ def _likely_edges(packed: DataFrame, nodes: DataFrame, similarity: Similarity) -
         ]
         return stars(np.concatenate([a for a, _ in edges]), np.concatenate([b for _, b in edges]))
 
-    members = packed.groupBy("bucket").applyInArrow(meet, "group long, node long").distinct().checkpoint()
+    members = packed.groupBy("bucket").applyInArrow(returning_memory(meet), "group long, node long").distinct().checkpoint()
     tasks = members.count() // COMPARE_ROWS + 1
     members = members.join(nodes.select("node", "n_shingles", "outline"), "node").withColumn("task", F.pmod("group", F.lit(tasks)))
-    return members.groupBy("task").applyInArrow(compare, "src long, dst long")
+    return members.groupBy("task").applyInArrow(returning_memory(compare), "src long, dst long")
 
 
 def _search(texts: DataFrame, places: DataFrame, similarity: Similarity) -> DataFrame:
@@ -380,12 +383,12 @@ def _search(texts: DataFrame, places: DataFrame, similarity: Similarity) -> Data
 
     def search(table: pa.Table) -> pa.Table:
         nodes = np.array(table.column("node"))
-        sets = [np.frombuffer(found, np.uint64) for found in table.column("found").to_pylist()]
+        sets = [np.frombuffer(found.as_buffer(), np.uint64) for found in table.column("found")]
         links = np.array(search_tile(sets, similarity), np.int64).reshape(-1, 2)
         return stars(nodes[links[:, 0]], nodes[links[:, 1]])
 
     sets = placed.select("tile", "text").mapInArrow(to_sets, "tile string, node long, found binary")
-    return sets.groupBy("tile").applyInArrow(search, "src long, dst long")
+    return sets.groupBy("tile").applyInArrow(returning_memory(search), "src long, dst long")
 
 
 def _tile(*parts) -> F.Column:

@@ -9,6 +9,7 @@ import itertools
 import os
 import random
 import re
+import tracemalloc
 from array import array
 from collections import Counter
 
@@ -147,6 +148,16 @@ def test_near_copies_add_no_edges_for_every_bucket(spark, monkeypatch):
     assert len(counts) == 1 and counts[0] < len(rows)
 
 
+def test_search_of_a_tile_takes_little_memory():
+    rng = np.random.default_rng(7)
+    sets = [np.unique(rng.integers(0, 1 << 63, 300, dtype=np.uint64)) for _ in range(1000)]
+    tracemalloc.start()
+    jaccard_join.search_tile(sets, jaccard_join.Similarity(80))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 52 * sum(map(len, sets))
+
+
 def test_contaminated_documents(spark):
     item = "the quick brown fox jumps over the lazy dog while seven wizards boldly box near the old stone bridge"
     filler = " ".join(f"f{i}" for i in range(3000))
